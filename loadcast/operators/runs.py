@@ -5,7 +5,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from loadcast.functions.names import canonical_model, is_baseline, is_known_model
+from loadcast.functions.names import LEARNED, canonical_model, is_baseline, is_known_model
+
+LEARNED_MODELS = LEARNED
 
 # Training settings per preset: epochs, model width, layers, dropout, learning rate, patience.
 PRESETS = {
