@@ -26,7 +26,9 @@ def _neighbours(
     """Add ``_p_<v>`` and ``_q_<v>``: nearest known (t, v) at or before / at or after each row.
 
     Rows at the same time are peers (range frames), so a missing value sees a
-    known value recorded at its own time.
+    known value recorded at its own time. Ties are broken by value (the
+    largest before, the smallest after), so the fill does not depend on the
+    order of rows within equal times.
     """
     group = [*keys, bucket]
     up = Window.partitionBy(*group).orderBy(F.col(t)).rangeBetween(Window.unboundedPreceding, Window.currentRow)
@@ -35,8 +37,8 @@ def _neighbours(
     def known(v: str) -> Column:
         return F.when(F.col(v).isNotNull(), F.struct(F.col(t).alias("t"), F.col(v).alias("v")))
 
-    local = df.withColumns({f"_lp_{v}": F.last(known(v), ignorenulls=True).over(up) for v in values})
-    local = local.withColumns({f"_lq_{v}": F.last(known(v), ignorenulls=True).over(down) for v in values})
+    local = df.withColumns({f"_lp_{v}": F.max(known(v)).over(up) for v in values})
+    local = local.withColumns({f"_lq_{v}": F.min(known(v)).over(down) for v in values})
 
     anchors = df.groupBy(*group).agg(
         *[F.min(known(v)).alias(f"_first_{v}") for v in values],
