@@ -84,7 +84,8 @@ def rows_of_spark(df) -> list[tuple]:
 
 
 def rows_of_duck(con, sql: str, columns: list[str]) -> list[tuple]:
-    rel = con.execute(f"SELECT {', '.join(columns)} FROM ({sql})")
+    quoted = ", ".join(f'"{c}"' for c in columns)
+    rel = con.execute(f"SELECT {quoted} FROM ({sql})")
     return [tuple(_norm(x) for x in r) for r in rel.fetchall()]
 
 
