@@ -148,3 +148,11 @@ DAILY_FEATURES_CTE = (
 )
 
 DAILY_FEATURES = "WITH " + DAILY_FEATURES_CTE + " SELECT * FROM features"
+
+INGESTED_READINGS = "WITH " + PARSED_READINGS_CTE + " SELECT meter_id, datetime, date, " + ", ".join(MEASURES) + " FROM valid"
+
+STREAMED_DAILY_TOTALS = (
+    "WITH " + PARSED_READINGS_CTE + " SELECT meter_id, date, count(*) AS readings, "
+    + ", ".join(f"coalesce(sum({c}), 0) AS {c}" for c in ["global_active_power", "global_reactive_power", "sub_metering_1", "sub_metering_2", "sub_metering_3"])
+    + ", avg(voltage) AS voltage, avg(global_intensity) AS global_intensity FROM valid GROUP BY meter_id, date"
+)

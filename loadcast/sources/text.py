@@ -20,6 +20,9 @@ RAW_READING_COLUMNS = [
     "Sub_metering_3",
 ]
 
+# A null marker that cannot occur in text, so that no field value reads as missing.
+NO_MARKER = "\u0000"
+
 READING_SCHEMA = T.StructType(
     [T.StructField("meter_id", T.StringType())] + [T.StructField(c, T.StringType()) for c in RAW_READING_COLUMNS]
 )
@@ -76,12 +79,15 @@ def read_station_csv(spark: SparkSession, path: str | list[str]) -> DataFrame:
 
     Every column is read as text first, so a blank month key cannot change
     how the others are typed; the eight weather fields are then selected by
-    exact header name and the measures cast to double.
+    exact header name and the measures cast to double. No field text is a
+    missing marker: a quoted empty month key stays empty text, while an
+    empty unquoted field is missing.
     """
     df = (
         spark.read.option("sep", ";")
         .option("header", True)
         .option("inferSchema", False)
+        .option("nullValue", NO_MARKER)
         .option("emptyValue", "")
         .csv(path)
     )
