@@ -1,0 +1,9 @@
+"""The learned forecasters: NumPy forward and backward passes run inside Spark tasks.
+
+Each network maps a scaled ``[L, F]`` window straight to ``H`` scaled target
+values. They are trained one run per task by ``loadcast.operators.learned``.
+"""
+
+from loadcast.models.networks import build_model, MODEL_KINDS
+
+__all__ = ["build_model", "MODEL_KINDS"]

@@ -1,0 +1,292 @@
+"""Layers with explicit forward and backward passes, for the three forecaster networks.
+
+Arrays are float32 and batch-first. Each layer keeps what its backward pass
+needs from the last forward pass, accumulates parameter gradients, and
+returns the gradient with respect to its input.
+"""
+
+from __future__ import annotations
+
+import numpy as np
+
+DTYPE = np.float32
+
+
+class Param:
+    __slots__ = ("value", "grad")
+
+    def __init__(self, value: np.ndarray):
+        self.value = np.ascontiguousarray(value, dtype=DTYPE)
+        self.grad = np.zeros_like(self.value)
+
+
+class Module:
+    training = False
+
+    def children(self) -> dict[str, "Module"]:
+        return {k: v for k, v in vars(self).items() if isinstance(v, Module)}
+
+    def own_params(self) -> dict[str, Param]:
+        return {k: v for k, v in vars(self).items() if isinstance(v, Param)}
+
+    def named_params(self, prefix: str = "") -> list[tuple[str, Param]]:
+        out = [(prefix + k, p) for k, p in self.own_params().items()]
+        for k, child in self.children().items():
+            out += child.named_params(f"{prefix}{k}.")
+        for k, v in vars(self).items():
+            if isinstance(v, list):
+                for i, child in enumerate(v):
+                    if isinstance(child, Module):
+                        out += child.named_params(f"{prefix}{k}.{i}.")
+        return out
+
+    def train(self, mode: bool = True) -> None:
+        self.training = mode
+        for child in self.children().values():
+            child.train(mode)
+        for v in vars(self).values():
+            if isinstance(v, list):
+                for child in v:
+                    if isinstance(child, Module):
+                        child.train(mode)
+
+
+def _uniform(rng: np.random.Generator, bound: float, shape) -> np.ndarray:
+    return rng.uniform(-bound, bound, size=shape).astype(DTYPE)
+
+
+class Linear(Module):
+    def __init__(self, rng: np.random.Generator, n_in: int, n_out: int):
+        bound = 1.0 / np.sqrt(n_in)
+        self.w = Param(_uniform(rng, bound, (n_in, n_out)))
+        self.b = Param(_uniform(rng, bound, (n_out,)))
+
+    def forward(self, x: np.ndarray) -> np.ndarray:
+        self.x = x
+        return x @ self.w.value + self.b.value
+
+    def backward(self, g: np.ndarray) -> np.ndarray:
+        n_in, n_out = self.w.value.shape
+        self.w.grad += self.x.reshape(-1, n_in).T @ g.reshape(-1, n_out)
+        self.b.grad += g.reshape(-1, n_out).sum(axis=0)
+        return g @ self.w.value.T
+
+
+class LayerNorm(Module):
+    def __init__(self, d: int, eps: float = 1e-5):
+        self.gamma = Param(np.ones(d))
+        self.beta = Param(np.zeros(d))
+        self.eps = eps
+
+    def forward(self, x: np.ndarray) -> np.ndarray:
+        mu = x.mean(axis=-1, keepdims=True)
+        var = x.var(axis=-1, keepdims=True)
+        self.inv = 1.0 / np.sqrt(var + self.eps)
+        self.xhat = (x - mu) * self.inv
+        return self.xhat * self.gamma.value + self.beta.value
+
+    def backward(self, g: np.ndarray) -> np.ndarray:
+        d = g.shape[-1]
+        self.gamma.grad += (g * self.xhat).reshape(-1, d).sum(axis=0)
+        self.beta.grad += g.reshape(-1, d).sum(axis=0)
+        dx = g * self.gamma.value
+        return self.inv / d * (d * dx - dx.sum(axis=-1, keepdims=True) - self.xhat * (dx * self.xhat).sum(axis=-1, keepdims=True))
+
+
+_C = np.sqrt(2.0 / np.pi).astype(DTYPE)
+
+
+class GELU(Module):
+    """GELU, tanh form."""
+
+    def forward(self, x: np.ndarray) -> np.ndarray:
+        self.x = x
+        self.t = np.tanh(_C * (x + 0.044715 * x**3))
+        return 0.5 * x * (1.0 + self.t)
+
+    def backward(self, g: np.ndarray) -> np.ndarray:
+        x, t = self.x, self.t
+        return g * (0.5 * (1.0 + t) + 0.5 * x * (1.0 - t * t) * _C * (1.0 + 3 * 0.044715 * x * x))
+
+
+class Dropout(Module):
+    def __init__(self, rng: np.random.Generator, p: float):
+        self.rng, self.p = rng, p
+
+    def forward(self, x: np.ndarray) -> np.ndarray:
+        if not self.training or self.p <= 0:
+            self.mask = None
+            return x
+        self.mask = (self.rng.random(x.shape) >= self.p).astype(DTYPE) / (1.0 - self.p)
+        return x * self.mask
+
+    def backward(self, g: np.ndarray) -> np.ndarray:
+        return g if self.mask is None else g * self.mask
+
+
+class Sequential(Module):
+    def __init__(self, *layers: Module):
+        self.layers = list(layers)
+
+    def forward(self, x: np.ndarray) -> np.ndarray:
+        for layer in self.layers:
+            x = layer.forward(x)
+        return x
+
+    def backward(self, g: np.ndarray) -> np.ndarray:
+        for layer in reversed(self.layers):
+            g = layer.backward(g)
+        return g
+
+
+def _softmax(s: np.ndarray) -> np.ndarray:
+    s = s - s.max(axis=-1, keepdims=True)
+    e = np.exp(s)
+    return e / e.sum(axis=-1, keepdims=True)
+
+
+class SelfAttention(Module):
+    """Unmasked multi-head self-attention."""
+
+    def __init__(self, rng: np.random.Generator, d: int, heads: int):
+        if d % heads:
+            raise ValueError(f"model width {d} is not divisible by {heads} heads")
+        self.qkv = Linear(rng, d, 3 * d)
+        self.out = Linear(rng, d, d)
+        self.heads = heads
+
+    def forward(self, x: np.ndarray) -> np.ndarray:
+        b, t, d = x.shape
+        h, dh = self.heads, d // self.heads
+        qkv = self.qkv.forward(x).reshape(b, t, 3, h, dh).transpose(2, 0, 3, 1, 4)
+        self.q, self.k, self.v = qkv[0], qkv[1], qkv[2]
+        self.scale = 1.0 / np.sqrt(dh)
+        self.att = _softmax((self.q @ self.k.transpose(0, 1, 3, 2)) * self.scale)
+        ctx = (self.att @ self.v).transpose(0, 2, 1, 3).reshape(b, t, d)
+        return self.out.forward(ctx)
+
+    def backward(self, g: np.ndarray) -> np.ndarray:
+        b, t, d = g.shape
+        h, dh = self.heads, d // self.heads
+        dctx = self.out.backward(g).reshape(b, t, h, dh).transpose(0, 2, 1, 3)
+        datt = dctx @ self.v.transpose(0, 1, 3, 2)
+        dv = self.att.transpose(0, 1, 3, 2) @ dctx
+        ds = self.att * (datt - (datt * self.att).sum(axis=-1, keepdims=True)) * self.scale
+        dq = ds @ self.k
+        dk = ds.transpose(0, 1, 3, 2) @ self.q
+        dqkv = np.stack([dq, dk, dv]).transpose(1, 3, 0, 2, 4).reshape(b, t, 3 * d)
+        return self.qkv.backward(dqkv)
+
+
+class EncoderLayer(Module):
+    """Post-norm encoder layer: attention and a GELU feed-forward of width 4d, each with a residual."""
+
+    def __init__(self, rng: np.random.Generator, d: int, heads: int, dropout: float):
+        self.attn = SelfAttention(rng, d, heads)
+        self.drop1 = Dropout(rng, dropout)
+        self.norm1 = LayerNorm(d)
+        self.ff = Sequential(Linear(rng, d, 4 * d), GELU(), Dropout(rng, dropout), Linear(rng, 4 * d, d))
+        self.drop2 = Dropout(rng, dropout)
+        self.norm2 = LayerNorm(d)
+
+    def forward(self, x: np.ndarray) -> np.ndarray:
+        h = self.norm1.forward(x + self.drop1.forward(self.attn.forward(x)))
+        return self.norm2.forward(h + self.drop2.forward(self.ff.forward(h)))
+
+    def backward(self, g: np.ndarray) -> np.ndarray:
+        gh = self.norm2.backward(g)
+        gh = gh + self.ff.backward(self.drop2.backward(gh))
+        gx = self.norm1.backward(gh)
+        return gx + self.attn.backward(self.drop1.backward(gx))
+
+
+def _sigmoid(x: np.ndarray) -> np.ndarray:
+    return 1.0 / (1.0 + np.exp(-x))
+
+
+class LSTMLayer(Module):
+    """One-way LSTM layer (gates in input, forget, cell, output order), zero initial state."""
+
+    def __init__(self, rng: np.random.Generator, n_in: int, hidden: int):
+        bound = 1.0 / np.sqrt(hidden)
+        self.wx = Param(_uniform(rng, bound, (n_in, 4 * hidden)))
+        self.wh = Param(_uniform(rng, bound, (hidden, 4 * hidden)))
+        self.b = Param(_uniform(rng, bound, (4 * hidden,)))
+        self.hidden = hidden
+
+    def forward(self, x: np.ndarray) -> np.ndarray:
+        b, t, _ = x.shape
+        n = self.hidden
+        self.x = x
+        xw = x @ self.wx.value + self.b.value
+        h = np.zeros((b, n), DTYPE)
+        c = np.zeros((b, n), DTYPE)
+        self.cache = []
+        hs = np.empty((b, t, n), DTYPE)
+        for s in range(t):
+            z = xw[:, s] + h @ self.wh.value
+            i, f, gg, o = _sigmoid(z[:, :n]), _sigmoid(z[:, n : 2 * n]), np.tanh(z[:, 2 * n : 3 * n]), _sigmoid(z[:, 3 * n :])
+            c_prev, h_prev = c, h
+            c = f * c_prev + i * gg
+            tc = np.tanh(c)
+            h = o * tc
+            self.cache.append((i, f, gg, o, c_prev, h_prev, tc))
+            hs[:, s] = h
+        return hs
+
+    def backward(self, dhs: np.ndarray) -> np.ndarray:
+        b, t, n = dhs.shape
+        dxw = np.empty((b, t, 4 * n), DTYPE)
+        dh_next = np.zeros((b, n), DTYPE)
+        dc_next = np.zeros((b, n), DTYPE)
+        for s in reversed(range(t)):
+            i, f, gg, o, c_prev, h_prev, tc = self.cache[s]
+            dh = dhs[:, s] + dh_next
+            do = dh * tc
+            dc = dc_next + dh * o * (1.0 - tc * tc)
+            di, df, dg = dc * gg, dc * c_prev, dc * i
+            dz = np.concatenate([di * i * (1 - i), df * f * (1 - f), dg * (1 - gg * gg), do * o * (1 - o)], axis=1)
+            self.wh.grad += h_prev.T @ dz
+            dh_next = dz @ self.wh.value.T
+            dc_next = dc * f
+            dxw[:, s] = dz
+        self.wx.grad += self.x.reshape(-1, self.x.shape[-1]).T @ dxw.reshape(-1, 4 * n)
+        self.b.grad += dxw.reshape(-1, 4 * n).sum(axis=0)
+        return dxw @ self.wx.value.T
+
+
+def forecast_head(rng: np.random.Generator, d: int, horizon: int, dropout: float) -> Sequential:
+    """LayerNorm, Linear(d, d), GELU, Dropout, Linear(d, H)."""
+    return Sequential(LayerNorm(d), Linear(rng, d, d), GELU(), Dropout(rng, dropout), Linear(rng, d, horizon))
+
+
+class AdamW:
+    """AdamW with decoupled weight decay on every parameter, and global gradient-norm clipping."""
+
+    def __init__(self, params: list[Param], lr: float, weight_decay: float, clip: float = 1.0, betas=(0.9, 0.999), eps=1e-8):
+        self.params, self.lr, self.wd, self.clip = params, lr, weight_decay, clip
+        self.b1, self.b2, self.eps = betas[0], betas[1], eps
+        self.m = [np.zeros_like(p.value) for p in params]
+        self.v = [np.zeros_like(p.value) for p in params]
+        self.t = 0
+
+    def zero_grad(self) -> None:
+        for p in self.params:
+            p.grad.fill(0.0)
+
+    def step(self) -> None:
+        if self.clip > 0:
+            norm = float(np.sqrt(sum(float((p.grad.astype(np.float64) ** 2).sum()) for p in self.params)))
+            if norm > self.clip:
+                scale = self.clip / (norm + 1e-6)
+                for p in self.params:
+                    p.grad *= scale
+        self.t += 1
+        c1, c2 = 1 - self.b1**self.t, 1 - self.b2**self.t
+        for p, m, v in zip(self.params, self.m, self.v):
+            p.value *= 1 - self.lr * self.wd
+            m *= self.b1
+            m += (1 - self.b1) * p.grad
+            v *= self.b2
+            v += (1 - self.b2) * p.grad * p.grad
+            p.value -= self.lr * (m / c1) / (np.sqrt(v / c2) + self.eps)

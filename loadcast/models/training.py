@@ -1,0 +1,152 @@
+"""Fitting and scoring of one forecaster on one series' windows."""
+
+from __future__ import annotations
+
+import io
+import time
+import zlib
+from dataclasses import dataclass, field
+
+import numpy as np
+
+from loadcast.models.layers import DTYPE, AdamW, Module
+from loadcast.models.networks import build_model
+
+
+@dataclass
+class RunConfig:
+    model: str
+    horizon: int
+    seed: int
+    epochs: int
+    d_model: int
+    layers: int
+    heads: int
+    dropout: float
+    learning_rate: float
+    patience: int
+    batch_size: int
+    weight_decay: float = 1e-4
+    min_delta: float = 1e-5
+    grad_clip: float = 1.0
+    val_fraction: float = 0.2
+    input_len: int = 90
+
+
+@dataclass
+class FitResult:
+    model: Module
+    history: list = field(default_factory=list)
+    best_val_loss: float | None = None
+    best_epoch: int = 0
+    epochs_run: int = 0
+    seconds: float = 0.0
+    train_windows: int = 0
+    val_windows: int = 0
+
+
+def run_seed(key: str, cfg: RunConfig) -> int:
+    """Seed of a run's random streams, derived from its series key, model, horizon and seed."""
+    return zlib.crc32(f"{key}|{cfg.model}|{cfg.horizon}|{cfg.seed}".encode())
+
+
+def windows(values: np.ndarray, target: np.ndarray, input_len: int, horizon: int) -> tuple[np.ndarray, np.ndarray]:
+    """Stride-1 windows: x [N, L, F] from ``values`` and y [N, H] from ``target``."""
+    n = len(target) - input_len - horizon + 1
+    if n <= 0:
+        return np.zeros((0, input_len, values.shape[1]), DTYPE), np.zeros((0, horizon), DTYPE)
+    xv = np.lib.stride_tricks.sliding_window_view(values, input_len, axis=0)[:n].transpose(0, 2, 1)
+    yv = np.lib.stride_tricks.sliding_window_view(target[input_len:], horizon)[:n]
+    return np.ascontiguousarray(xv, DTYPE), np.ascontiguousarray(yv, DTYPE)
+
+
+def validation_count(n: int, fraction: float) -> int:
+    """Validation windows: max(1, round(n * f)), halves to even."""
+    return max(1, int(round(n * fraction)))
+
+
+def batch_loss(model: Module, x: np.ndarray, y: np.ndarray, batch_size: int) -> float:
+    """Unweighted mean of per-batch MSE, batches in window order."""
+    model.train(False)
+    losses = [float(((predict_batch(model, x[i : i + batch_size]) - y[i : i + batch_size]) ** 2).mean()) for i in range(0, len(x), batch_size)]
+    return float(np.mean(losses))
+
+
+def predict_batch(model: Module, x: np.ndarray) -> np.ndarray:
+    return model.forward(x)
+
+
+def predict(model: Module, x: np.ndarray, batch_size: int) -> np.ndarray:
+    """Scaled forecasts [N, H] with dropout off, in window order."""
+    model.train(False)
+    if len(x) == 0:
+        return np.zeros((0, 0), DTYPE)
+    return np.concatenate([model.forward(x[i : i + batch_size]) for i in range(0, len(x), batch_size)], axis=0)
+
+
+def fit(key: str, cfg: RunConfig, x: np.ndarray, y: np.ndarray, n_features: int) -> FitResult | None:
+    """Train on the first windows and validate on the newest; None if no training window is left.
+
+    Mini-batches are shuffled by a generator seeded from the run key; the
+    loss is MSE; AdamW with the gradient norm clipped; early stopping on
+    validation loss restores the best weights.
+    """
+    n_val = validation_count(len(x), cfg.val_fraction)
+    n_train = len(x) - n_val
+    if n_train < 1:
+        return None
+    start = time.perf_counter()
+    rng = np.random.default_rng(run_seed(key, cfg))
+    model = build_model(cfg.model, rng, n_features, cfg.horizon, cfg.input_len, cfg.d_model, cfg.layers, cfg.heads, cfg.dropout)
+    params = [p for _, p in model.named_params()]
+    opt = AdamW(params, cfg.learning_rate, cfg.weight_decay, cfg.grad_clip)
+    xt, yt, xv, yv = x[:n_train], y[:n_train], x[n_train:], y[n_train:]
+    result = FitResult(model=model, train_windows=n_train, val_windows=n_val)
+    best, best_state, misses = float("inf"), None, 0
+    for epoch in range(1, cfg.epochs + 1):
+        model.train(True)
+        order = rng.permutation(n_train)
+        losses = []
+        for i in range(0, n_train, cfg.batch_size):
+            idx = order[i : i + cfg.batch_size]
+            opt.zero_grad()
+            out = model.forward(xt[idx])
+            err = out - yt[idx]
+            losses.append(float((err**2).mean()))
+            model.backward((2.0 / err.size) * err)
+            opt.step()
+        val = batch_loss(model, xv, yv, cfg.batch_size)
+        result.history.append({"epoch": epoch, "train_loss": float(np.mean(losses)), "val_loss": val})
+        result.epochs_run = epoch
+        if val < best - cfg.min_delta:
+            best, result.best_epoch, misses = val, epoch, 0
+            best_state = [p.value.copy() for p in params]
+        else:
+            misses += 1
+        if misses >= cfg.patience:
+            break
+    if best_state is not None:
+        for p, v in zip(params, best_state):
+            p.value[...] = v
+    result.best_val_loss = best if best < float("inf") else None
+    result.seconds = time.perf_counter() - start
+    return result
+
+
+def dump_weights(model: Module) -> bytes:
+    buf = io.BytesIO()
+    np.savez(buf, **{name: p.value for name, p in model.named_params()})
+    return buf.getvalue()
+
+
+def load_weights(model: Module, blob: bytes) -> Module:
+    stored = np.load(io.BytesIO(blob))
+    for name, p in model.named_params():
+        p.value[...] = stored[name]
+    return model
+
+
+def rebuild(cfg: RunConfig, n_features: int, blob: bytes) -> Module:
+    """The trained network of a model-table row."""
+    model = build_model(cfg.model, np.random.default_rng(0), n_features, cfg.horizon, cfg.input_len, cfg.d_model, cfg.layers, cfg.heads, cfg.dropout)
+    return load_weights(model, blob)

@@ -1,0 +1,218 @@
+"""Fit and score jobs for the learned forecasters.
+
+Fitting runs per series: the scaled daily rows of a series (bounded by the
+days in its span) are grouped into one task with ``applyInArrow``, windows
+are cut there, and every requested run of that series is trained in turn.
+The run grid is a small, size-checked request table shipped with the task.
+Scoring co-groups the same daily rows with the series' rows of the model
+table and returns predictions in original units.
+"""
+
+from __future__ import annotations
+
+from dataclasses import asdict, fields
+
+import numpy as np
+import pyarrow as pa
+from pyspark.sql import DataFrame
+from pyspark.sql import types as T
+
+from loadcast.models.training import RunConfig, dump_weights, fit, predict, rebuild, windows
+from loadcast.session import ship_library
+
+MAX_RUNS = 10_000
+
+_CONFIG_TYPES = {"int": T.IntegerType(), "float": T.DoubleType(), "str": T.StringType()}
+CONFIG_TYPE = T.StructType([T.StructField(f.name, _CONFIG_TYPES[str(f.type)]) for f in fields(RunConfig)])
+HISTORY_TYPE = T.ArrayType(
+    T.StructType([T.StructField("epoch", T.IntegerType()), T.StructField("train_loss", T.DoubleType()), T.StructField("val_loss", T.DoubleType())])
+)
+
+
+def model_table_schema(keys: list[str]) -> T.StructType:
+    return T.StructType(
+        [T.StructField(k, T.StringType()) for k in keys]
+        + [
+            T.StructField("request_id", T.LongType()),
+            T.StructField("model", T.StringType()),
+            T.StructField("horizon", T.IntegerType()),
+            T.StructField("seed", T.IntegerType()),
+            T.StructField("config", CONFIG_TYPE),
+            T.StructField("weights", T.BinaryType()),
+            T.StructField("n_features", T.IntegerType()),
+            T.StructField("history", HISTORY_TYPE),
+            T.StructField("best_val_loss", T.DoubleType()),
+            T.StructField("best_epoch", T.IntegerType()),
+            T.StructField("epochs_run", T.IntegerType()),
+            T.StructField("seconds", T.DoubleType()),
+            T.StructField("train_windows", T.IntegerType()),
+            T.StructField("val_windows", T.IntegerType()),
+        ]
+    )
+
+
+def prediction_schema(keys: list[str]) -> T.StructType:
+    return T.StructType(
+        [T.StructField(k, T.StringType()) for k in keys]
+        + [
+            T.StructField("request_id", T.LongType()),
+            T.StructField("model", T.StringType()),
+            T.StructField("horizon", T.IntegerType()),
+            T.StructField("seed", T.IntegerType()),
+            T.StructField("sample_index", T.IntegerType()),
+            T.StructField("step", T.IntegerType()),
+            T.StructField("forecast_date", T.DateType()),
+            T.StructField("ground_truth", T.DoubleType()),
+            T.StructField("prediction", T.DoubleType()),
+            T.StructField("scaled_prediction", T.DoubleType()),
+        ]
+    )
+
+
+def _configs(grid: list[dict], input_len: int, val_fraction: float) -> list[tuple[int, RunConfig]]:
+    if len(grid) > MAX_RUNS:
+        raise ValueError(f"{len(grid)} runs exceed the bound of {MAX_RUNS} per job")
+    names = {f.name for f in fields(RunConfig)}
+    out = []
+    for row in grid:
+        cfg = RunConfig(**{k: row[k] for k in names if k in row and k not in ("input_len", "val_fraction")}, input_len=input_len, val_fraction=val_fraction)
+        out.append((int(row["request_id"]), cfg))
+    return out
+
+
+def fit_forecasters(
+    scaled: DataFrame,
+    grid: list[dict],
+    keys: list[str],
+    day_col: str,
+    features: list[str],
+    input_len: int = 90,
+    val_fraction: float = 0.2,
+) -> DataFrame:
+    """One model-table row per series and requested run with at least one training window.
+
+    ``scaled`` holds per series and day the scaled, gap-free ``features``,
+    the scaled ``target`` and an ``in_train`` flag. Windows are cut from the
+    training rows; the newest ``max(1, round(N * f))`` validate.
+    """
+    ship_library(scaled.sparkSession)
+    runs = _configs(grid, input_len, val_fraction)
+    schema = model_table_schema(keys)
+    cols = [*keys, day_col, "in_train", "target", *features]
+
+    def fit_group(table: pa.Table) -> pa.Table:
+        pdf = table.to_pandas().sort_values(day_col, kind="stable")
+        key = "|".join(str(pdf[k].iloc[0]) for k in keys)
+        train = pdf[pdf["in_train"]]
+        values = train[features].to_numpy(np.float32)
+        target = train["target"].to_numpy(np.float32)
+        rows = []
+        for request_id, cfg in runs:
+            x, y = windows(values, target, cfg.input_len, cfg.horizon)
+            result = fit(key, cfg, x, y, len(features))
+            if result is None:
+                continue
+            rows.append(
+                {
+                    **{k: pdf[k].iloc[0] for k in keys},
+                    "request_id": request_id,
+                    "model": cfg.model,
+                    "horizon": cfg.horizon,
+                    "seed": cfg.seed,
+                    "config": asdict(cfg),
+                    "weights": dump_weights(result.model),
+                    "n_features": len(features),
+                    "history": result.history,
+                    "best_val_loss": result.best_val_loss,
+                    "best_epoch": result.best_epoch,
+                    "epochs_run": result.epochs_run,
+                    "seconds": result.seconds,
+                    "train_windows": result.train_windows,
+                    "val_windows": result.val_windows,
+                }
+            )
+        return pa.Table.from_pylist(rows, schema=_arrow_schema(schema))
+
+    return spread(scaled.select(*cols), keys).groupBy(*keys).applyInArrow(fit_group, schema)
+
+
+def score_forecasters(
+    scaled: DataFrame,
+    models: DataFrame,
+    keys: list[str],
+    day_col: str,
+    features: list[str],
+) -> DataFrame:
+    """Predictions of every model-table run over every test window of its series, in original units.
+
+    ``scaled`` also holds ``in_test``, the raw target ``truth`` and the
+    target's ``target_mean`` and ``target_std``. Windows restart at 0 in the
+    test rows; ``ground_truth`` is the raw target, null where it was missing.
+    """
+    ship_library(scaled.sparkSession)
+    schema = prediction_schema(keys)
+    cols = [*keys, day_col, "in_test", "truth", "target_mean", "target_std", *features]
+
+    def score_group(left: pa.Table, right: pa.Table) -> pa.Table:
+        if left.num_rows == 0 or right.num_rows == 0:
+            return pa.Table.from_pylist([], schema=_arrow_schema(schema))
+        pdf = left.to_pandas().sort_values(day_col, kind="stable")
+        test = pdf[pdf["in_test"]]
+        values = test[features].to_numpy(np.float32)
+        truth = test["truth"].to_numpy(np.float64)
+        days = test[day_col].to_numpy()
+        mean, std = float(test["target_mean"].iloc[0]), float(test["target_std"].iloc[0])
+        out = []
+        for run in right.to_pylist():
+            cfg = RunConfig(**run["config"])
+            model = rebuild(cfg, run["n_features"], run["weights"])
+            x, _ = windows(values, np.zeros(len(values), np.float32), cfg.input_len, cfg.horizon)
+            if len(x) == 0:
+                continue
+            scaled_pred = predict(model, x, cfg.batch_size).astype(np.float64)
+            n, h = scaled_pred.shape
+            s = np.repeat(np.arange(n), h)
+            k = np.tile(np.arange(h), n)
+            pos = s + cfg.input_len + k
+            out.append(
+                pa.table(
+                    {
+                        **{kk: pa.array([run[kk]] * (n * h), pa.string()) for kk in keys},
+                        "request_id": pa.array([run["request_id"]] * (n * h), pa.int64()),
+                        "model": pa.array([run["model"]] * (n * h), pa.string()),
+                        "horizon": pa.array([run["horizon"]] * (n * h), pa.int32()),
+                        "seed": pa.array([run["seed"]] * (n * h), pa.int32()),
+                        "sample_index": pa.array(s, pa.int32()),
+                        "step": pa.array(k + 1, pa.int32()),
+                        "forecast_date": pa.array(days[pos]).cast(pa.date32()),
+                        "ground_truth": pa.array(truth[pos], pa.float64(), mask=np.isnan(truth[pos])),
+                        "prediction": pa.array(scaled_pred.reshape(-1) * std + mean, pa.float64()),
+                        "scaled_prediction": pa.array(scaled_pred.reshape(-1), pa.float64()),
+                    },
+                    schema=_arrow_schema(schema),
+                )
+            )
+        if not out:
+            return pa.Table.from_pylist([], schema=_arrow_schema(schema))
+        return pa.concat_tables(out)
+
+    left = spread(scaled.select(*cols), keys).groupBy(*keys)
+    right = spread(models, keys).groupBy(*keys)
+    return left.cogroup(right).applyInArrow(score_group, schema)
+
+
+def spread(df: DataFrame, keys: list[str]) -> DataFrame:
+    """Hash-partition by series into an explicit number of partitions.
+
+    The per-series groups are small in bytes but heavy in compute, so the
+    partition count is fixed explicitly: adaptive execution would otherwise
+    coalesce them into a few tasks and train the series one after another.
+    """
+    n = int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    return df.repartition(n, *keys)
+
+
+def _arrow_schema(schema: T.StructType) -> pa.Schema:
+    from pyspark.sql.pandas.types import to_arrow_schema
+
+    return to_arrow_schema(schema)

@@ -1,0 +1,209 @@
+"""Jobs for the learned forecasters: model table, scoring, learned backtest and the full suite.
+
+Training is deterministic for given inputs and seeds, so the model table is
+committed once per source, grid and window settings, and every later job
+(scoring, backtests, the suite) reuses the committed version instead of
+training again.
+"""
+
+from __future__ import annotations
+
+import json
+
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from loadcast.columns import MEASURES, METER, TARGET
+from loadcast.operators import evaluate, fill, report, scaling
+from loadcast.operators import learned as ops
+from loadcast.operators import runs as run_ops
+from loadcast.operators import split as split_ops
+from loadcast.plans.backtest import check_horizons, latest, naive_predictions, run_metrics
+from loadcast.session import job_dir
+from loadcast.sources.results import commit_version, committed_version, new_version, write_predictions, write_table
+from loadcast.sources.tables import read_table
+
+KEYS = [METER]
+T_DAYS, L_DAYS, VAL_FRACTION = 365, 90, 0.2
+GRID_COLUMNS = ["request_id", "model", "horizon", "seed", "epochs", "d_model", "layers", "heads", "dropout", "learning_rate", "patience", "batch_size"]
+
+
+def scaled_inputs(daily: DataFrame, test_days: int = T_DAYS, input_days: int = L_DAYS) -> DataFrame:
+    """Flagged daily rows with gap-free scaled features, the scaled ``target`` and the raw ``truth``.
+
+    Scaling statistics come from each meter's training rows. Missing values
+    are filled by row position before scaling (a measure never known for a
+    meter becomes 0, its scaled mean); ``truth`` keeps the raw target, so
+    missing truth is never scored.
+    """
+    flagged = split_ops.chronological_split(daily, KEYS, "day", test_days, input_days)
+    stats = scaling.fit_scaler(flagged.where("in_train"), KEYS, MEASURES, TARGET)
+    filled = fill.interpolate_rows(flagged.withColumn("truth", F.col(TARGET)), KEYS, "day", MEASURES)
+    scaled = scaling.standardize(filled, stats, KEYS, MEASURES, TARGET)
+    return scaled.fillna(0.0, subset=[*MEASURES, "target"])
+
+
+def requests(spark: SparkSession, base: str) -> DataFrame:
+    grid, _ = run_ops.run_grid(read_table(spark, base, "run_requests"))
+    return grid
+
+
+def learned_grid(spark: SparkSession, base: str) -> list[dict]:
+    """Accepted learned requests, one per model, horizon and seed (the lowest request id)."""
+    grid = requests(spark, base).where(~F.col("is_baseline"))
+    rows = grid.orderBy("request_id").select(*GRID_COLUMNS).limit(ops.MAX_RUNS + 1).collect()
+    if len(rows) > ops.MAX_RUNS:
+        raise ValueError(f"more than {ops.MAX_RUNS} learned runs requested")
+    seen, out = set(), []
+    for r in rows:
+        key = (r["model"], r["horizon"], r["seed"])
+        if key not in seen:
+            seen.add(key)
+            out.append(r.asDict())
+    return out
+
+
+def committed_models(spark: SparkSession, base: str, grid: list[dict], tag: str = "model_table") -> DataFrame:
+    """The model table for ``grid`` over ``base``: reused when committed, else trained and committed."""
+    root = job_dir(spark, tag, base)
+    params = json.dumps({"grid": grid, "input_days": L_DAYS, "test_days": T_DAYS, "val_fraction": VAL_FRACTION, "source": base.rstrip("/")}, sort_keys=True)
+    version = committed_version(spark, root, params)
+    schema = ops.model_table_schema(KEYS)
+    if version is None:
+        scaled = scaled_inputs(latest(spark, base))
+        table = ops.fit_forecasters(scaled, grid, KEYS, "day", MEASURES, L_DAYS, VAL_FRACTION)
+        version = new_version()
+        write_table(table, f"{root}/{version}")
+        commit_version(spark, root, version, params)
+    return spark.read.schema(schema).parquet(f"{root}/{version}")
+
+
+def fit_forecasters(spark: SparkSession, base: str) -> DataFrame:
+    """Training summary per meter and accepted learned run: epochs, best epoch and loss, history."""
+    models = committed_models(spark, base, learned_grid(spark, base))
+    return models.select(METER, "model", "horizon", "seed", "epochs_run", "best_epoch", "best_val_loss", "history")
+
+
+def model_table(spark: SparkSession, base: str) -> DataFrame:
+    """The persisted model table: best weights, settings, history, best epoch and loss per run."""
+    return committed_models(spark, base, learned_grid(spark, base))
+
+
+def score(spark: SparkSession, base: str, models: DataFrame) -> DataFrame:
+    scaled = scaled_inputs(latest(spark, base))
+    return ops.score_forecasters(scaled, models, KEYS, "day", MEASURES)
+
+
+def score_forecasters(spark: SparkSession, base: str) -> DataFrame:
+    """Predictions in original units of every trained run over every test window."""
+    preds = score(spark, base, committed_models(spark, base, learned_grid(spark, base)))
+    return preds.select(METER, "model", "horizon", "seed", "sample_index", "step", "forecast_date", "ground_truth", "prediction")
+
+
+def _single_kind(spark: SparkSession, base: str, kind: str) -> DataFrame:
+    """One smoke-preset run of ``kind`` per meter (horizon 90, seed 0); scaled forecasts per test window."""
+    epochs, d, layers, dropout, lr, patience = run_ops.PRESETS["smoke"]
+    grid = [{"request_id": 0, "model": kind, "horizon": 90, "seed": 0, "epochs": epochs, "d_model": d, "layers": layers,
+             "heads": run_ops.HEADS, "dropout": dropout, "learning_rate": lr, "patience": patience, "batch_size": 32}]
+    preds = score(spark, base, committed_models(spark, base, grid, tag=f"model_table_{kind}"))
+    cells = F.array_sort(F.collect_list(F.struct("step", "scaled_prediction")))
+    out = preds.groupBy(METER, "sample_index").agg(cells.alias("_c"))
+    return out.select(METER, "sample_index", F.transform("_c", lambda c: c["scaled_prediction"]).alias("prediction"))
+
+
+def forecast_lstm(spark: SparkSession, base: str) -> DataFrame:
+    """Stacked-LSTM forecasts (scaled) of every test window."""
+    return _single_kind(spark, base, "lstm")
+
+
+def forecast_transformer(spark: SparkSession, base: str) -> DataFrame:
+    """Attention-encoder forecasts (scaled) of every test window."""
+    return _single_kind(spark, base, "transformer")
+
+
+def forecast_patch_mixer(spark: SparkSession, base: str) -> DataFrame:
+    """Patch/channel/statistics mixer forecasts (scaled) of every test window."""
+    return _single_kind(spark, base, "patch_channel_mixer")
+
+
+LEARNED_METRICS = [METER, "model", "horizon", "seed", "windows", "cells", "mse", "mae", "best_val_loss", "best_epoch", "epochs_run"]
+
+
+def backtest_learned(spark: SparkSession, base: str) -> DataFrame:
+    """Fit once, score every test origin, write predictions and per-run metrics."""
+    out = job_dir(spark, "backtest_learned", base)
+    models = committed_models(spark, base, learned_grid(spark, base))
+    preds = score(spark, base, models).drop("scaled_prediction", "request_id")
+    write_predictions(preds, f"{out}/predictions")
+    written = spark.read.schema(preds.schema).parquet(f"{out}/predictions")
+    metrics = run_metrics(written, KEYS)
+    training = models.select(METER, "model", "horizon", "seed", "best_val_loss", "best_epoch", "epochs_run")
+    joined = metrics.join(training, on=[METER, "model", "horizon", "seed"], how="inner").select(*LEARNED_METRICS)
+    return write_table(joined, f"{out}/metrics")
+
+
+SUITE_COLUMNS = [METER, "request_id", "model", "horizon", "seed", "windows", "cells", "mse", "mae", "seconds"]
+
+
+def experiment_suite(spark: SparkSession, base: str) -> DataFrame:
+    """Run every accepted request, naive and learned; write runs, summary and predictions.
+
+    Work is done in units (all naive requests, then one unit per learned
+    request), each committed to the suite's manifest after its predictions
+    and metrics are written. A rerun after a stop skips committed units.
+    """
+    out = job_dir(spark, "experiment_suite", base)
+    grid_df = requests(spark, base)
+    grid = [r.asDict() for r in grid_df.orderBy("request_id").select(*GRID_COLUMNS, "is_baseline").limit(ops.MAX_RUNS + 1).collect()]
+    if len(grid) > ops.MAX_RUNS:
+        raise ValueError(f"more than {ops.MAX_RUNS} requests")
+    check_horizons([r["horizon"] for r in grid], T_DAYS)
+    units = [("naive", [r for r in grid if r["is_baseline"]])] + [(f"request-{r['request_id']}", [r]) for r in grid if not r["is_baseline"]]
+    models = None
+    for unit, rows in units:
+        if not rows:
+            continue
+        params = json.dumps({"unit": unit, "rows": rows, "source": base.rstrip("/")}, sort_keys=True)
+        if committed_version(spark, out, params) is not None:
+            continue
+        if unit == "naive":
+            preds = _naive_unit(spark, base, rows)
+        else:
+            if models is None:
+                models = committed_models(spark, base, learned_grid(spark, base))
+            r = rows[0]
+            chosen = models.where((F.col("model") == r["model"]) & (F.col("horizon") == r["horizon"]) & (F.col("seed") == r["seed"]))
+            preds = score(spark, base, chosen).withColumn("request_id", F.lit(r["request_id"]).cast("bigint")).drop("scaled_prediction")
+        version = new_version()
+        write_predictions(preds, f"{out}/{version}/predictions")
+        written = spark.read.schema(preds.schema).parquet(f"{out}/{version}/predictions")
+        metrics = written.groupBy(METER, "request_id", "model", "horizon", "seed").agg(
+            F.count(F.when(F.col("step") == 1, 1)).cast("int").alias("windows"), *evaluate.error_aggregates()
+        )
+        if unit == "naive":
+            metrics = metrics.withColumn("seconds", F.lit(None).cast("double"))
+        else:
+            secs = models.select(METER, "model", "horizon", "seed", "seconds")
+            metrics = metrics.join(secs, on=[METER, "model", "horizon", "seed"], how="left")
+        write_table(metrics.select(*SUITE_COLUMNS), f"{out}/{version}/metrics")
+        commit_version(spark, out, version, params)
+    versions = []
+    for unit, rows in units:
+        if rows:
+            params = json.dumps({"unit": unit, "rows": rows, "source": base.rstrip("/")}, sort_keys=True)
+            versions.append(committed_version(spark, out, params))
+    metrics = spark.read.parquet(*[f"{out}/{v}/metrics" for v in versions]).select(*SUITE_COLUMNS)
+    summary = report.metric_summary(metrics.withColumn("best_epoch", F.lit(None).cast("double")), KEYS)
+    write_table(summary, f"{out}/summary")
+    return metrics
+
+
+def _naive_unit(spark: SparkSession, base: str, rows: list[dict]) -> DataFrame:
+    """Naive predictions once per requested model and horizon, then attached to each request's seed."""
+    flagged = split_ops.chronological_split(latest(spark, base), KEYS, "day", T_DAYS, L_DAYS)
+    horizons = tuple(sorted({r["horizon"] for r in rows}))
+    preds = naive_predictions(flagged.where("in_test"), KEYS, "day", TARGET, horizons, L_DAYS)
+    req = spark.createDataFrame([(r["request_id"], r["model"], r["horizon"], r["seed"]) for r in rows], "request_id bigint, model string, horizon int, seed int")
+    return preds.join(F.broadcast(req), on=["model", "horizon"], how="inner").select(
+        METER, "request_id", "model", "horizon", "seed", "sample_index", "step", "forecast_date", "ground_truth", "prediction"
+    )
