@@ -1,0 +1,86 @@
+"""Learned forecasters: gradients, determinism, training laws and scoring.
+
+The series here are made up for the tests: a weekly cycle with noise.
+"""
+
+import datetime as dt
+
+import numpy as np
+import pytest
+from pyspark.sql import functions as F
+
+from loadcast.columns import MEASURES
+from loadcast.models import layers as ly
+from loadcast.models.networks import build_model
+from loadcast.models.training import RunConfig, fit, windows
+from loadcast.operators import learned
+from loadcast.operators.evaluate import replay_early_stopping
+
+
+@pytest.mark.parametrize("kind", ["lstm", "transformer", "patch_channel_mixer"])
+def test_gradients_match_finite_differences(kind, monkeypatch):
+    monkeypatch.setattr(ly, "DTYPE", np.float64)
+    rng = np.random.default_rng(0)
+    model = build_model(kind, rng, 3, 5, 20, 8, 2, 2, 0.0)
+    for _, p in model.named_params():
+        p.value = p.value.astype(np.float64)
+        p.grad = np.zeros_like(p.value)
+    x, y = rng.standard_normal((4, 20, 3)), rng.standard_normal((4, 5))
+
+    def loss():
+        return float(((model.forward(x) - y) ** 2).mean())
+
+    out = model.forward(x)
+    model.backward(2 * (out - y) / out.size)
+    for _, p in model.named_params():
+        flat, g = p.value.reshape(-1), p.grad.reshape(-1)
+        for i in rng.choice(flat.size, size=min(2, flat.size), replace=False):
+            old = flat[i]
+            flat[i] = old + 1e-5
+            up = loss()
+            flat[i] = old - 1e-5
+            down = loss()
+            flat[i] = old
+            num = (up - down) / 2e-5
+            assert abs(num - g[i]) <= 1e-4 * max(1.0, abs(num))
+
+
+def weekly(n, seed=0):
+    rng = np.random.default_rng(seed)
+    t = np.arange(n)
+    return (np.sin(2 * np.pi * t / 7) + 0.1 * rng.standard_normal(n)).astype(np.float32)
+
+
+def test_training_lowers_loss_and_is_repeatable():
+    v = weekly(200)
+    x, y = windows(v[:, None], v, 28, 7)
+    cfg = RunConfig(model="lstm", horizon=7, seed=1, epochs=6, d_model=8, layers=1, heads=2, dropout=0.0, learning_rate=1e-2, patience=6, batch_size=16, input_len=28)
+    a = fit("m", cfg, x, y, 1)
+    b = fit("m", cfg, x, y, 1)
+    assert [h["val_loss"] for h in a.history] == [h["val_loss"] for h in b.history]
+    assert a.history[-1]["train_loss"] < a.history[0]["train_loss"]
+    assert a.epochs_run <= cfg.epochs and a.best_epoch >= 1
+
+
+def test_fit_and_score_jobs(spark):
+    rows = []
+    for key, shift in (("a", 0.0), ("b", 5.0)):
+        v = weekly(260, seed=int(shift))
+        for i in range(260):
+            rows.append((key, dt.date(2020, 1, 1) + dt.timedelta(days=i), i < 200, i >= 180, float(v[i]) + shift, 0.0, 1.0, *[float(v[i])] * len(MEASURES)))
+    cols = ["meter_id", "day", "in_train", "in_test", "truth", "target_mean", "target_std", *MEASURES]
+    df = spark.createDataFrame(rows, cols).withColumn("target", F.col("global_active_power"))
+    grid = [{"request_id": 7, "model": m, "horizon": 14, "seed": 3, "epochs": 2, "d_model": 8, "layers": 1, "heads": 2, "dropout": 0.0,
+             "learning_rate": 1e-3, "patience": 2, "batch_size": 16} for m in ("lstm", "transformer", "patch_channel_mixer")]
+    models = learned.fit_forecasters(df, grid, ["meter_id"], "day", MEASURES, input_len=30)
+    first = sorted((r.meter_id, r.model, r.best_val_loss, r.epochs_run) for r in models.collect())
+    again = sorted((r.meter_id, r.model, r.best_val_loss, r.epochs_run) for r in models.collect())
+    assert first == again and len(first) == 6
+    replay = models.select(replay_early_stopping(F.col("history"), 1e-5, 2).alias("r"), "best_epoch", "best_val_loss", "epochs_run").collect()
+    for r in replay:
+        assert (r.r.best_epoch, r.r.epochs_run) == (r.best_epoch, r.epochs_run)
+        assert r.r.best_val_loss == pytest.approx(r.best_val_loss)
+    preds = learned.score_forecasters(df, models, ["meter_id"], "day", MEASURES)
+    n_windows = 80 - 30 - 14 + 1
+    assert preds.count() == 6 * n_windows * 14
+    assert preds.where(F.col("prediction").isNull()).count() == 0
