@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 READING_TIME_PATTERN = "d/M/yyyy H:m:s"
 
 # A plain decimal number: optional sign, digits, optional fraction, optional exponent.
-_NUMBER = r"^\s*([+-]?[0-9]+(?:\.[0-9]+)?(?:[eE][+-]?[0-9]+)?)\s*$"
+_NUMBER = r"^\s*[+-]?[0-9]+(?:\.[0-9]+)?(?:[eE][+-]?[0-9]+)?\s*$"
 
 
 def parse_reading_time(date_text: Column, time_text: Column) -> Column:
@@ -29,8 +29,7 @@ def to_number(text: Column) -> Column:
     thousands separators and spreadsheet errors all give null, and so does a
     number too large for a double: no NaN or infinity ever comes out.
     """
-    digits = F.regexp_extract(text, _NUMBER, 1)
-    value = F.when(digits != "", digits.try_cast("double"))
+    value = F.when(text.rlike(_NUMBER), F.trim(text, F.lit(" \t\n\r\f")).try_cast("double"))
     return F.when(F.abs(value) < F.lit(float("inf")), value)
 
 

@@ -43,18 +43,32 @@ def latest_versions(
     df: DataFrame,
     keys: list[str] = [METER, "day"],
     version_col: str = "received_at",
+    series_keys: list[str] | None = None,
 ) -> DataFrame:
     """Keep one row per key: the one with the greatest version.
 
     Rows tied on the version are interchangeable; among unequal ties the
-    choice is still deterministic (the greatest row by value), so applying
-    the same input twice, in any order or split, gives the same table. The
-    aggregate is partial before the shuffle, which collapses re-sent rows early.
+    choice is still deterministic (the greatest values win, nulls lowest), so
+    applying the same input twice, in any order or split, gives the same
+    table.
+
+    Without ``series_keys`` this is a grouped aggregate, partial before the
+    shuffle. With ``series_keys`` (a prefix of ``keys``, such as the meter)
+    it is a window over each series sorted by the remaining keys and then
+    newest version first, keeping the first row of every key: the shuffle
+    and sort by series are then shared with any later per-series window.
+    Use it for series of bounded length such as daily tables.
     """
     values = [c for c in df.columns if c not in keys]
     ordered = [version_col] + [c for c in values if c != version_col]
-    best = F.max(F.struct(*[F.col(c) for c in ordered])).alias("_best")
-    return df.groupBy(*keys).agg(best).select(*keys, *[F.col(f"_best.{c}").alias(c) for c in values])
+    if not series_keys:
+        best = F.max(F.struct(*[F.col(c) for c in ordered])).alias("_best")
+        return df.groupBy(*keys).agg(best).select(*keys, *[F.col(f"_best.{c}").alias(c) for c in values])
+    rest = [k for k in keys if k not in series_keys]
+    w = Window.partitionBy(*series_keys).orderBy(*[F.col(k).asc() for k in rest], *[F.col(c).desc_nulls_last() for c in ordered])
+    previous = F.lag(F.struct(*[F.col(k) for k in rest]), 1).over(w)
+    first = previous.isNull() | (previous != F.struct(*[F.col(k) for k in rest]))
+    return df.withColumn("_first", first).where("_first").select(*keys, *values)
 
 
 def add_calendar(df: DataFrame, day_col: str = "date") -> DataFrame:

@@ -121,7 +121,7 @@ def naive_backtest(
 
 def latest(spark: SparkSession, base: str) -> DataFrame:
     df = read_table(spark, base, "daily_usage").select(*USAGE_COLUMNS)
-    return latest_versions(df, [METER, "day"], "received_at").select(*USAGE_COLUMNS)
+    return latest_versions(df, [METER, "day"], "received_at", series_keys=[METER]).select(*USAGE_COLUMNS)
 
 
 def backtest_naive(spark: SparkSession, base: str, on_short: str = "drop") -> DataFrame:

@@ -26,7 +26,7 @@ T_DAYS, L_DAYS, H_DAYS = 365, 90, 90
 def latest_usage(spark: SparkSession, base: str) -> DataFrame:
     """daily_usage reduced to the latest received version per meter and day."""
     df = read_table(spark, base, "daily_usage").select(*USAGE_COLUMNS)
-    return daily_ops.latest_versions(df, [METER, "day"], "received_at").select(*USAGE_COLUMNS)
+    return daily_ops.latest_versions(df, [METER, "day"], "received_at", series_keys=[METER]).select(*USAGE_COLUMNS)
 
 
 def split_usage(spark: SparkSession, base: str, test_days: int = T_DAYS, input_days: int = L_DAYS, on_short: str = "drop") -> DataFrame:
