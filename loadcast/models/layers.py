@@ -62,14 +62,17 @@ class Linear(Module):
         self.b = Param(_uniform(rng, bound, (n_out,)))
 
     def forward(self, x: np.ndarray) -> np.ndarray:
-        self.x = x
-        return x @ self.w.value + self.b.value
+        # Leading dimensions are folded into one, so each product is a single GEMM.
+        n_in, n_out = self.w.value.shape
+        self.x = x.reshape(-1, n_in)
+        return (self.x @ self.w.value + self.b.value).reshape(*x.shape[:-1], n_out)
 
     def backward(self, g: np.ndarray) -> np.ndarray:
         n_in, n_out = self.w.value.shape
-        self.w.grad += self.x.reshape(-1, n_in).T @ g.reshape(-1, n_out)
-        self.b.grad += g.reshape(-1, n_out).sum(axis=0)
-        return g @ self.w.value.T
+        g2 = g.reshape(-1, n_out)
+        self.w.grad += self.x.T @ g2
+        self.b.grad += g2.sum(axis=0)
+        return (g2 @ self.w.value.T).reshape(*g.shape[:-1], n_in)
 
 
 class LayerNorm(Module):
@@ -94,6 +97,7 @@ class LayerNorm(Module):
 
 
 _C = np.sqrt(2.0 / np.pi).astype(DTYPE)
+_A = DTYPE(0.044715)
 
 
 class GELU(Module):
@@ -101,12 +105,13 @@ class GELU(Module):
 
     def forward(self, x: np.ndarray) -> np.ndarray:
         self.x = x
-        self.t = np.tanh(_C * (x + 0.044715 * x**3))
+        x2 = x * x
+        self.t = np.tanh(_C * x * (1.0 + _A * x2))
         return 0.5 * x * (1.0 + self.t)
 
     def backward(self, g: np.ndarray) -> np.ndarray:
         x, t = self.x, self.t
-        return g * (0.5 * (1.0 + t) + 0.5 * x * (1.0 - t * t) * _C * (1.0 + 3 * 0.044715 * x * x))
+        return g * (0.5 * (1.0 + t) + 0.5 * x * (1.0 - t * t) * _C * (1.0 + 3.0 * _A * x * x))
 
 
 class Dropout(Module):

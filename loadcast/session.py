@@ -45,6 +45,23 @@ def scratch_dir(spark: SparkSession, purpose: str) -> str:
 
 _SHIPPED: set[str] = set()
 
+# Thread-pool sizes of the numeric libraries NumPy may link against.
+THREAD_VARIABLES = ("OPENBLAS_NUM_THREADS", "OMP_NUM_THREADS", "MKL_NUM_THREADS")
+
+
+def one_thread_per_task(spark: SparkSession) -> None:
+    """Give Python workers started from now on single-threaded BLAS.
+
+    Each Spark task already owns one core; a BLAS pool per worker on top of
+    that oversubscribes the executor many times over and slows the learned
+    forecasters by close to an order of magnitude. A value the user set
+    through ``spark.executorEnv.*`` is kept.
+    """
+    sc = spark.sparkContext
+    for name in THREAD_VARIABLES:
+        if sc.getConf().get(f"spark.executorEnv.{name}", None) is None:
+            sc.environment.setdefault(name, "1")
+
 
 def ship_library(spark: SparkSession) -> None:
     """Make this package importable in Python workers, once per Spark application.
@@ -57,6 +74,7 @@ def ship_library(spark: SparkSession) -> None:
     import zipfile
 
     sc = spark.sparkContext
+    one_thread_per_task(spark)
     if sc.applicationId in _SHIPPED:
         return
     root = os.path.dirname(os.path.abspath(__file__))

@@ -84,3 +84,21 @@ def test_fit_and_score_jobs(spark):
     n_windows = 80 - 30 - 14 + 1
     assert preds.count() == 6 * n_windows * 14
     assert preds.where(F.col("prediction").isNull()).count() == 0
+
+
+def test_python_workers_get_single_threaded_blas(spark):
+    from loadcast.session import THREAD_VARIABLES, one_thread_per_task
+
+    one_thread_per_task(spark)
+
+    def read_env(batches):
+        import os
+
+        import pandas as pd
+
+        for _ in batches:
+            yield pd.DataFrame({name: [os.environ.get(name, "unset")] for name in THREAD_VARIABLES})
+
+    schema = ", ".join(f"{name} string" for name in THREAD_VARIABLES)
+    rows = spark.range(4).repartition(2).mapInPandas(read_env, schema).collect()
+    assert rows and all(v == "1" for row in rows for v in row)
