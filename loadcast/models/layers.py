@@ -122,7 +122,7 @@ class Dropout(Module):
         if not self.training or self.p <= 0:
             self.mask = None
             return x
-        self.mask = (self.rng.random(x.shape) >= self.p).astype(DTYPE) / (1.0 - self.p)
+        self.mask = (self.rng.random(x.shape, dtype=DTYPE) >= self.p) * DTYPE(1.0 / (1.0 - self.p))
         return x * self.mask
 
     def backward(self, g: np.ndarray) -> np.ndarray:
@@ -165,7 +165,7 @@ class SelfAttention(Module):
         h, dh = self.heads, d // self.heads
         qkv = self.qkv.forward(x).reshape(b, t, 3, h, dh).transpose(2, 0, 3, 1, 4)
         self.q, self.k, self.v = qkv[0], qkv[1], qkv[2]
-        self.scale = 1.0 / np.sqrt(dh)
+        self.scale = DTYPE(1.0 / np.sqrt(dh))
         self.att = _softmax((self.q @ self.k.transpose(0, 1, 3, 2)) * self.scale)
         ctx = (self.att @ self.v).transpose(0, 2, 1, 3).reshape(b, t, d)
         return self.out.forward(ctx)
