@@ -15,6 +15,7 @@ from dataclasses import asdict, fields
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from loadcast.models.training import RunConfig, dump_weights, fit, predict, rebuild, windows
@@ -94,46 +95,51 @@ def fit_forecasters(
     ``scaled`` holds per series and day the scaled, gap-free ``features``,
     the scaled ``target`` and an ``in_train`` flag. Windows are cut from the
     training rows; the newest ``max(1, round(N * f))`` validate.
+
+    Each (series, run) pair is its own group: the training rows of a series
+    are repeated once per requested run (the run list is bounded by
+    ``MAX_RUNS``), so the runs of one series train in parallel tasks.
     """
     ship_library(scaled.sparkSession)
     runs = _configs(grid, input_len, val_fraction)
     schema = model_table_schema(keys)
-    cols = [*keys, day_col, "in_train", "target", *features]
+    if not runs:
+        return scaled.sparkSession.createDataFrame([], schema)
+    cols = [*keys, day_col, "target", *features]
+    run_index = F.explode(F.sequence(F.lit(0), F.lit(len(runs) - 1)))
+    rows_per_run = scaled.where(F.col("in_train")).select(*cols).withColumn("_run", run_index)
 
     def fit_group(table: pa.Table) -> pa.Table:
-        pdf = table.to_pandas().sort_values(day_col, kind="stable")
-        key = "|".join(str(pdf[k].iloc[0]) for k in keys)
-        train = pdf[pdf["in_train"]]
+        train = table.to_pandas().sort_values(day_col, kind="stable")
+        key = "|".join(str(train[k].iloc[0]) for k in keys)
+        request_id, cfg = runs[int(train["_run"].iloc[0])]
         values = train[features].to_numpy(np.float32)
         target = train["target"].to_numpy(np.float32)
-        rows = []
-        for request_id, cfg in runs:
-            x, y = windows(values, target, cfg.input_len, cfg.horizon)
-            result = fit(key, cfg, x, y, len(features))
-            if result is None:
-                continue
-            rows.append(
-                {
-                    **{k: pdf[k].iloc[0] for k in keys},
-                    "request_id": request_id,
-                    "model": cfg.model,
-                    "horizon": cfg.horizon,
-                    "seed": cfg.seed,
-                    "config": asdict(cfg),
-                    "weights": dump_weights(result.model),
-                    "n_features": len(features),
-                    "history": result.history,
-                    "best_val_loss": result.best_val_loss,
-                    "best_epoch": result.best_epoch,
-                    "epochs_run": result.epochs_run,
-                    "seconds": result.seconds,
-                    "train_windows": result.train_windows,
-                    "val_windows": result.val_windows,
-                }
-            )
-        return pa.Table.from_pylist(rows, schema=_arrow_schema(schema))
-
-    return spread(scaled.select(*cols), keys).groupBy(*keys).applyInArrow(fit_group, schema)
+        x, y = windows(values, target, cfg.input_len, cfg.horizon)
+        result = fit(key, cfg, x, y, len(features))
+        if result is None:
+            return pa.Table.from_pylist([], schema=_arrow_schema(schema))
+        row = {
+            **{k: train[k].iloc[0] for k in keys},
+            "request_id": request_id,
+            "model": cfg.model,
+            "horizon": cfg.horizon,
+            "seed": cfg.seed,
+            "config": asdict(cfg),
+            "weights": dump_weights(result.model),
+            "n_features": len(features),
+            "history": result.history,
+            "best_val_loss": result.best_val_loss,
+            "best_epoch": result.best_epoch,
+            "epochs_run": result.epochs_run,
+            "seconds": result.seconds,
+            "train_windows": result.train_windows,
+            "val_windows": result.val_windows,
+        }
+        return pa.Table.from_pylist([row], schema=_arrow_schema(schema))
+
+    group = [*keys, "_run"]
+    return spread(rows_per_run, group).groupBy(*group).applyInArrow(fit_group, schema)
 
 
 def score_forecasters(
