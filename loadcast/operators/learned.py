@@ -1,9 +1,10 @@
 """Fit and score jobs for the learned forecasters.
 
-Fitting runs per series: the scaled daily rows of a series (bounded by the
-days in its span) are grouped into one task with ``applyInArrow``, windows
-are cut there, and every requested run of that series is trained in turn.
-The run grid is a small, size-checked request table shipped with the task.
+Fitting runs per series and requested run: the scaled training rows of a
+series (bounded by the days in its span) are repeated once per run of the
+small, size-checked request grid, and each (series, run) pair is one
+``applyInArrow`` group, so the runs of a series train in parallel tasks.
+Windows are cut inside the group.
 Scoring co-groups the same daily rows with the series' rows of the model
 table and returns predictions in original units.
 """
