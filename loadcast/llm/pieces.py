@@ -20,6 +20,7 @@ from loadcast.sources.tables import read_table
 MARK = "▁"  # stands for a blank in the vocabulary
 VARIANTS = 4  # ways a seed has to split a word; a text uses one of them throughout
 LONG = 64  # symbols of a unit that gets an agenda of its own
+TOGETHER = 1 << 14  # units merged in step, few enough to stay in a processor's cache
 SLICE_CHARS = 1 << 21  # texts encoded together; a longer text forms its own slice
 _NEVER = 1 << 30  # rank of neighbours that don't merge
 
@@ -186,12 +187,16 @@ def encode(pieces: Pieces, texts: list[str], seed: int = 0, dropout: float = 0.1
 
     spelled, long_ = symbols[begin] < 0, size > LONG
     short = np.flatnonzero(~spelled & ~long_)
-    flat, counts = merge_all(pieces, _ragged(symbols, begin[short], size[short]), size[short], keys[short], dropout)
+    short = short[np.argsort(size[short], kind="stable")]  # units of one size take about as many steps
+    parts = [short[i : i + TOGETHER] for i in range(0, len(short), TOGETHER)]
+    merged = [merge_all(pieces, _ragged(symbols, begin[p], size[p]), size[p], keys[p], dropout) for p in parts]
     others = np.flatnonzero(spelled | long_)
     rest = [[pieces.first_byte + b for b in chr(chars[begin[i]]).encode()] if spelled[i] else merge_one(pieces, symbols[begin[i] : begin[i] + size[i]], int(keys[i]), dropout) for i in others]
-    flat = np.concatenate([flat, np.array([i for r in rest for i in r], np.int64)])
+    flat = np.concatenate([*(ids for ids, _ in merged), np.array([i for r in rest for i in r], np.int64)])
     n = np.zeros(len(keys), np.int64)
-    n[short], n[others] = counts, [len(r) for r in rest]
+    n[others] = [len(r) for r in rest]
+    for p, (_, counts) in zip(parts, merged):
+        n[p] = counts
     order = np.concatenate([short, others])
     offset = np.zeros(len(keys), np.int64)
     offset[order] = np.cumsum(n[order]) - n[order]
