@@ -14,12 +14,13 @@ MIN_DOCUMENTS = 3
 
 
 def _lines(docs: DataFrame, id_col: str, text_col: str) -> DataFrame:
-    """Every line with words: its document, place, tokens with numbers masked, and leaf."""
+    """Every line with words: its document, place, words with numbers masked, and a hash of its leading tokens."""
     lines = docs.select(F.col(id_col).alias("id"), F.xxhash64(text_col).alias("h"), F.posexplode(F.split(text_col, "\n")).alias("pos", "line"))
     number = r"[^ \t-\r0-9]*+[0-9][^ \t-\r]*+"
     masked = F.when(F.col("line").rlike("[0-9]"), F.regexp_replace("line", number, "<*>")).otherwise(F.col("line"))
-    lines = lines.select("id", "h", "pos", F.array_remove(F.split(masked, WORD), "").alias("tokens")).where(F.size("tokens") > 0)
-    return lines.withColumn("leaf", F.xxhash64(F.size("tokens"), F.slice("tokens", 1, LEADING)))
+    first = F.split(F.concat(F.lit(" "), "line"), WORD, LEADING + 2)  # nothing, the leading tokens, the rest
+    lines = lines.withColumn("line", masked).withColumn("first", first).where("first[1] != ''")
+    return lines.select("id", "h", "pos", "line", F.xxhash64(F.slice("first", 2, LEADING)).alias("lead"))
 
 
 def drop_recurring_lines(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", min_documents: int = MIN_DOCUMENTS) -> DataFrame:
@@ -36,9 +37,12 @@ def drop_recurring_lines(docs: DataFrame, id_col: str = "doc_id", text_col: str
     null and blank lines stay. Rows with one id are one document. Rows with a
     null id don't count as documents and keep no recurring line.
     """
-    leaves = _lines(docs, id_col, text_col).select(F.col("leaf").alias("h"), "id").where("id is not null").distinct()
-    shared = maybe_repeated(_lines(docs, id_col, text_col), "leaf", stored(repeat_filter(leaves), "lines"))
-    lines = stored(shared.where("maybe").select("id", "h", "pos", "leaf", F.array_join("tokens", " ").alias("line")).withColumn("line_hash", F.xxhash64("line")), "lines")
+    leads = _lines(docs, id_col, text_col).select(F.col("lead").alias("h"), "id").where("id is not null").distinct()
+    shared = maybe_repeated(_lines(docs, id_col, text_col), "lead", stored(repeat_filter(leads), "lines")).where("maybe")
+    tokens = shared.withColumn("tokens", F.array_remove(F.split("line", WORD), ""))
+    leaf = F.xxhash64(F.size("tokens"), F.slice("tokens", 1, LEADING))
+    lines = tokens.select("id", "h", "pos", leaf.alias("leaf"), F.array_join("tokens", " ").alias("line"))
+    lines = stored(lines.withColumn("line_hash", F.xxhash64("line")), "lines")
 
     kinds = lines.groupBy("leaf", "line_hash").agg(F.count("*").alias("n"), F.first("line").alias("line"))
     heads = kinds.groupBy("leaf").agg(F.max(F.struct("n", "line_hash", "line")).alias("head"))
