@@ -23,14 +23,14 @@ def stored(df: DataFrame, purpose: str) -> DataFrame:
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
-def spread(summary: DataFrame, by: str) -> DataFrame:
-    """Deal an aggregate's rows out by another column than its key.
+def spread(summary: DataFrame, *keys: str) -> DataFrame:
+    """Deal an aggregate's rows out by a hash of its keys instead of the keys themselves.
 
-    A join on the key then shuffles both sides for itself, and adaptive
+    A join on the keys then shuffles both sides for itself, and adaptive
     execution may split the other side's hot keys. Directly on the aggregate it
     could not, because the join would reuse the aggregate's own partitions.
     """
-    return summary.repartition(F.col(by))
+    return summary.repartition(F.xxhash64(*keys))
 
 
 def word_count(text: str | Column) -> Column:

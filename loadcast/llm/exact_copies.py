@@ -33,7 +33,7 @@ def mark_exact_copies(docs: DataFrame, id_col: str = "doc_id", text_col: str = "
     single = marked.where("not maybe").select("id", F.col("id").alias("keep_id"), F.lit(1).cast("long").alias("group_size"), F.lit(True).alias("kept"), "sha")
     several = marked.where("maybe").select("id", "row", "sha")
     groups = several.groupBy("sha").agg(F.max(F.struct("id", "row")).alias("keep"), F.count("*").alias("group_size"))
-    grouped = several.join(spread(groups, "keep"), "sha").select("id", F.col("keep.id").alias("keep_id"), "group_size", (F.col("row") == F.col("keep.row")).alias("kept"), "sha")
+    grouped = several.join(spread(groups, "sha"), "sha").select("id", F.col("keep.id").alias("keep_id"), "group_size", (F.col("row") == F.col("keep.row")).alias("kept"), "sha")
     return single.unionByName(grouped).withColumnsRenamed({"id": id_col, "sha": "text_sha256"})
 
 

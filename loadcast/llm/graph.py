@@ -11,7 +11,7 @@ from loadcast.llm.common import spread, stored
 def _towards_smallest(links: DataFrame, larger_only: bool) -> DataFrame:
     """Point the far ends of each node ``a``'s links at the smallest node among them and ``a``."""
     smallest = links.groupBy("a").agg(F.min("b").alias("m")).select("a", F.least("a", "m").alias("m"))
-    met = links.join(spread(smallest, "m"), "a")
+    met = links.join(spread(smallest, "a"), "a")
     ends = met.where("b > a").select(F.col("b").alias("a"), F.col("m").alias("b"))
     if not larger_only:
         ends = met.select(F.col("b").alias("a"), F.col("m").alias("b")).unionByName(smallest.withColumnRenamed("m", "b"))

@@ -138,13 +138,13 @@ def near_copies(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text",
 
     banded = filled.join(classes.select(F.col("node").alias("row")), "row", "left_semi").select("row", F.explode("bands").alias("band"))
     hubs = banded.groupBy("band").agg(F.min("row").alias("hub"), F.count("*").alias("size")).where("size > 1")
-    clusters = connected_components(banded.join(spread(hubs, "hub"), "band").select(F.col("row").alias("a"), F.col("hub").alias("b")))
+    clusters = connected_components(banded.join(spread(hubs, "band"), "band").select(F.col("row").alias("a"), F.col("hub").alias("b")))
     compared = _compare(source, filled, classes, clusters, words, percent)
     components = connected_components(compared)
 
     named = classes.join(components, "node", "left").withColumn("component", F.coalesce("component", "node"))
     names = named.groupBy("component").agg(F.min("least_id").alias("component_id"))
-    named = stored(named.join(spread(names, "component_id"), "component").select("k1", "k2", "component_id"), "near-copies")
+    named = stored(named.join(spread(names, "component"), "component").select("k1", "k2", "component_id"), "near-copies")
     grouped = filled.join(named, ["k1", "k2"]).select("id", "n", "component_id")
     out = grouped.unionByName(rows.where("n = 0").select("id", "n", F.col("id").alias("component_id")))
     return out.select(F.col("id").alias(id_col), F.col("n").alias("n_shingles"), "component_id", F.col("id").eqNullSafe(F.col("component_id")).alias("kept"))
@@ -154,7 +154,7 @@ def _compare(source: DataFrame, rows: DataFrame, classes: DataFrame, clusters: D
     """Links (``a``, ``b``) that connect what belongs together in each cluster of classes."""
     members = clusters.join(classes.select("node", "n"), "node")
     blocks = members.groupBy("component").agg(F.ceil(F.sum("n") / BLOCK_SHINGLES).cast("int").alias("blocks"))
-    members = members.join(spread(blocks, "blocks"), "component").withColumn("block", F.pmod(F.xxhash64("node"), F.col("blocks")).cast("int"))
+    members = members.join(spread(blocks, "component"), "component").withColumn("block", F.pmod(F.xxhash64("node"), F.col("blocks")).cast("int"))
     members = members.join(rows.select(F.col("row").alias("node"), "id", "h"), "node").select("node", "component", "blocks", "block", F.col("id").alias("own_id"), F.col("h").alias("own_h"))
     texts = source.join(members, (F.col("h") == F.col("own_h")) & F.col("id").eqNullSafe(F.col("own_id")))
     sides = texts.select("node", "text", "component", "block", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)).alias("other")).select(

@@ -48,7 +48,7 @@ def drop_recurring_lines(docs: DataFrame, id_col: str = "doc_id", text_col: str
     heads = kinds.groupBy("leaf").agg(F.max(F.struct("n", "line_hash", "line")).alias("head"))
     equal = F.size(F.filter(F.zip_with(F.split("line", " "), F.split("head.line", " "), lambda a, b: a == b), lambda same: same))
     as_head = equal >= SIMILAR * F.size(F.split("line", " "))
-    kinds = kinds.join(spread(heads, "head"), "leaf").select("leaf", "line_hash", F.when(as_head, F.col("head.line_hash")).otherwise(F.col("line_hash")).alias("template"))
+    kinds = kinds.join(spread(heads, "leaf"), "leaf").select("leaf", "line_hash", F.when(as_head, F.col("head.line_hash")).otherwise(F.col("line_hash")).alias("template"))
     kinds = stored(kinds, "lines")
 
     placed = lines.select("id", "leaf", "line_hash").distinct().join(kinds, ["leaf", "line_hash"])

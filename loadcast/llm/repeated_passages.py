@@ -60,7 +60,7 @@ def window_runs(codes: np.ndarray, rows: np.ndarray, window: int) -> dict[str, n
 def _repeated(runs: DataFrame, length: str) -> DataFrame:
     """Those distinct runs whose gram of one length occurs at more than one place."""
     counts = runs.groupBy(length).agg(F.sum("times").alias("all_times"), F.count("*").alias("kinds")).where("all_times > 1")
-    return runs.drop("kinds").join(spread(counts, "all_times"), length).drop("all_times")
+    return runs.drop("kinds").join(spread(counts, length), length).drop("all_times")
 
 
 def remove_repeated_passages(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", window: int = 35, keep_text: bool = True) -> DataFrame:
@@ -116,10 +116,10 @@ def remove_repeated_passages(docs: DataFrame, id_col: str = "doc_id", text_col:
                 yield pa.RecordBatch.from_arrays([pa.array(x) for x in (half[which], run[which], times[which], place.astype(np.int32), full)],
                                                  ["half", "run", "times", "place", "full"])
 
-    texts = source.join(spread(unsure, "runs"), ["h", "size"]).select("text", "runs")
+    texts = source.join(spread(unsure, "h", "size"), ["h", "size"]).select("text", "runs")
     windows = stored(texts.mapInArrow(hash_windows, "half long, run long, times long, place int, full long").distinct(), "passages")
     again = windows.groupBy("half", "full").agg(F.sum("times").alias("all_times")).where("all_times > 1")
-    some = windows.join(spread(again, "all_times"), ["half", "full"], "left_semi").groupBy("half", "run").agg(F.collect_list("place").alias("some"))
+    some = windows.join(spread(again, "half", "full"), ["half", "full"], "left_semi").groupBy("half", "run").agg(F.collect_list("place").alias("some"))
     found = stored(whole.unionByName(some), "passages")
     marks = stored(runs.join(found, ["half", "run"]).groupBy("h", "size").agg(F.collect_set(F.struct("start", "n", "some")).alias("marks")), "passages")
 
