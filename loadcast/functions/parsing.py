@@ -4,22 +4,32 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 # Day-first date and 24-hour time; day, month and hour may lack a leading zero.
-READING_TIME_PATTERN = "d/M/yyyy H:m:s"
+_DATE = r"\A([0-9]{1,2})/([0-9]{1,2})/([0-9]{4})\z"
+_TIME = r"\A([01]?[0-9]|2[0-3]):[0-5][0-9]:[0-5][0-9]\z"
 
 # A plain decimal number: optional sign, digits, optional fraction, optional exponent.
 _NUMBER = r"^\s*[+-]?[0-9]+(?:\.[0-9]+)?(?:[eE][+-]?[0-9]+)?\s*$"
 
 
+def reading_day(date_text: Column) -> Column:
+    """Calendar day of a day-first date text, or null if there is no such day."""
+    return F.when(date_text.rlike(_DATE), F.regexp_replace(date_text, _DATE, "$3-$2-$1").try_cast("date"))
+
+
+def is_reading_time(time_text: Column) -> Column:
+    """Whether a text is a time of day, from 0:00:00 to 23:59:59; false for null."""
+    return F.coalesce(time_text.rlike(_TIME), F.lit(False))
+
+
 def parse_reading_time(date_text: Column, time_text: Column) -> Column:
     """Wall-clock timestamp of a reading, or null when the text does not parse.
 
-    Date and time are joined by one space and parsed strictly, so impossible
-    days (31/02) and times (24:00:00, 12:61:00) give null instead of rolling
-    over. The result is zone-less (``timestamp_ntz``); the session time zone
-    should be UTC so that no local clock change can shift a parsed value.
+    Impossible days (31/02) and times (24:00:00, 12:61:00) give null instead of
+    rolling over. The result is zone-less (``timestamp_ntz``) and never passes
+    through the session's time zone, so no clock change can shift it.
     """
-    text = F.concat(date_text, F.lit(" "), time_text)
-    return F.try_to_timestamp(text, F.lit(READING_TIME_PATTERN)).cast("timestamp_ntz")
+    text = F.concat(reading_day(date_text).cast("string"), F.lit(" "), time_text)
+    return F.when(is_reading_time(time_text), text.try_cast("timestamp_ntz"))
 
 
 def to_number(text: Column) -> Column:

@@ -84,6 +84,9 @@ def prepare_dataset(
     return tables["daily"]
 
 
+SPLIT_TABLES = ["daily", "train", "test"]
+
+
 def load_or_prepare_splits(
     spark: SparkSession, base: str, test_days: int = 365, input_days: int = 90, out: str | None = None
 ) -> DataFrame:
@@ -91,12 +94,13 @@ def load_or_prepare_splits(
 
     Each build writes a fresh version folder and is committed by appending
     one manifest row after all three tables are written, so a stop at any
-    point leaves no half table in use: partial versions are never listed.
+    point leaves no half table in use: partial versions are never listed. A
+    version that has since lost a table, or part of one, is built anew.
     Returns the full flagged table (weather mode none).
     """
     root = out or job_dir(spark, "load_or_prepare_splits", base)
     params = json.dumps({"test_days": test_days, "input_days": input_days, "weather": "none", "source": base.rstrip("/")}, sort_keys=True)
-    version = committed_version(spark, root, params)
+    version = committed_version(spark, root, params, SPLIT_TABLES)
     if version is not None:
         return spark.read.parquet(f"{root}/{version}/daily")
     flagged = prepare(raw_readings(spark, base), test_days=test_days, input_days=input_days)
@@ -105,5 +109,5 @@ def load_or_prepare_splits(
     full = write_table(flagged, f"{root}/{version}/daily")
     write_table(full.where("in_train").select(*columns), f"{root}/{version}/train")
     write_table(full.where("in_test").select(*columns), f"{root}/{version}/test")
-    commit_version(spark, root, version, params)
+    commit_version(spark, root, version, params, SPLIT_TABLES)
     return spark.read.schema(flagged.schema).parquet(f"{root}/{version}/daily")

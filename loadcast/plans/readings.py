@@ -6,11 +6,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from loadcast.columns import CALENDAR, DAILY_MEASURES, MEASURES, METER
+from loadcast.functions.parsing import is_reading_time, reading_day
 from loadcast.operators import daily as daily_ops
 from loadcast.operators import fill
 from loadcast.operators import readings as ops
 from loadcast.session import job_dir
-from loadcast.sources.tables import raw_readings, stored_readings
+from loadcast.sources.tables import raw_readings, read_table, stored_readings
 
 CLEAN_COLUMNS = [METER, "datetime", "date", "date_raw", "time_raw", *MEASURES]
 
@@ -82,6 +83,14 @@ def first_rows(stored: DataFrame, n: int) -> DataFrame:
     return out.select("file_row", *cols)
 
 
+def quarantine_readings(spark: SparkSession, base: str) -> DataFrame:
+    """Raw reading rows that timestamp parsing drops, unchanged, with the field that ``failed``: Date, Time or both."""
+    df = read_table(spark, base, "meter_readings")
+    bad_date, bad_time = reading_day(F.col("Date")).isNull(), ~is_reading_time(F.col("Time"))
+    failed = F.when(bad_date & bad_time, "both").when(bad_date, "Date").when(bad_time, "Time")
+    return df.withColumn("failed", failed).where("failed is not null")
+
+
 def order_series(spark: SparkSession, base: str) -> DataFrame:
     """Valid readings numbered per meter in ascending time."""
     df = parsed_readings(raw_readings(spark, base))
@@ -107,15 +116,17 @@ def day_bucket(spark: SparkSession, base: str) -> DataFrame:
     return parsed_readings(raw_readings(spark, base)).select(METER, "datetime", "date")
 
 
+METER_GROUPS = 4  # files of a day in the clean reading table
+
+
 def write_clean(df: DataFrame, path: str) -> DataFrame:
     """Write the clean reading table partitioned by day and read it back.
 
-    Rows are range-partitioned by (date, meter) first, so each task writes
-    a few consecutive days and a busy day is split across tasks by meter.
+    Rows are dealt out by day and one of a few groups of meters first, so a day
+    has a few files and a busy day is split across tasks.
     """
     spark = df.sparkSession
-    n = int(spark.conf.get("spark.sql.shuffle.partitions"))
-    df.repartitionByRange(n, "date", METER).write.mode("overwrite").partitionBy("date").parquet(path)
+    df.repartition("date", F.pmod(F.xxhash64(METER), F.lit(METER_GROUPS))).write.mode("overwrite").partitionBy("date").parquet(path)
     return spark.read.schema(df.schema).parquet(path).select(*CLEAN_COLUMNS)
 
 

@@ -41,53 +41,3 @@ def job_dir(spark: SparkSession, job: str, source: str) -> str:
 def scratch_dir(spark: SparkSession, purpose: str) -> str:
     """A new, unique folder in the shared one, for staging a single run."""
     return f"{shared_dir(spark)}/loadcast-scratch/{purpose}-{uuid.uuid4().hex}"
-
-
-_SHIPPED: set[str] = set()
-
-# Thread-pool sizes of the numeric libraries NumPy may link against.
-THREAD_VARIABLES = ("OPENBLAS_NUM_THREADS", "OMP_NUM_THREADS", "MKL_NUM_THREADS")
-
-
-def one_thread_per_task(spark: SparkSession) -> None:
-    """Give Python workers started from now on single-threaded BLAS.
-
-    Each Spark task already owns one core; a BLAS pool per worker on top of
-    that oversubscribes the executor many times over and slows the learned
-    forecasters by close to an order of magnitude. A value the user set
-    through ``spark.executorEnv.*`` is kept.
-    """
-    sc = spark.sparkContext
-    for name in THREAD_VARIABLES:
-        if sc.getConf().get(f"spark.executorEnv.{name}", None) is None:
-            sc.environment.setdefault(name, "1")
-
-
-def ship_library(spark: SparkSession) -> None:
-    """Make this package importable in Python workers, once per Spark application.
-
-    Jobs that run Python code on executors (the learned forecasters) call
-    this first. The package is zipped into the shared folder and added with
-    ``addPyFile``, which also reaches executors on other machines.
-    """
-    import os
-    import zipfile
-
-    sc = spark.sparkContext
-    one_thread_per_task(spark)
-    if sc.applicationId in _SHIPPED:
-        return
-    root = os.path.dirname(os.path.abspath(__file__))
-    target = scratch_dir(spark, "library")
-    if target.startswith("file:"):
-        target = target[len("file:") :]
-    os.makedirs(target, exist_ok=True)
-    archive = os.path.join(target, "loadcast.zip")
-    with zipfile.ZipFile(archive, "w", zipfile.ZIP_DEFLATED) as zf:
-        for folder, _, files in os.walk(root):
-            for name in files:
-                if name.endswith(".py"):
-                    full = os.path.join(folder, name)
-                    zf.write(full, os.path.join("loadcast", os.path.relpath(full, root)))
-    sc.addPyFile(archive)
-    _SHIPPED.add(sc.applicationId)

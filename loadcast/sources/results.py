@@ -40,28 +40,40 @@ MANIFEST_SCHEMA = T.StructType(
     [
         T.StructField("version", T.StringType()),
         T.StructField("params", T.StringType()),
+        T.StructField("rows", T.LongType()),
         T.StructField("committed_at", T.TimestampType()),
     ]
 )
 
 
-def committed_version(spark: SparkSession, root: str, params: str) -> str | None:
-    """The newest committed version under ``root`` written with exactly ``params``, if any."""
+def count_rows(spark: SparkSession, folders: list[str]) -> int:
+    """Rows of several Parquet tables together."""
+    return sum(spark.read.parquet(f).count() for f in folders)
+
+
+def committed_version(spark: SparkSession, root: str, params: str, tables: list[str]) -> str | None:
+    """The newest committed version under ``root`` written with exactly ``params``, if it is still whole.
+
+    A version is whole while its ``tables`` can be read and have as many rows as when it was committed.
+    """
     try:
         manifest = spark.read.schema(MANIFEST_SCHEMA).json(f"{root}/_manifest")
-        row = manifest.where(F.col("params") == params).orderBy(F.col("committed_at").desc()).select("version").first()
+        row = manifest.where(F.col("params") == params).orderBy(F.col("committed_at").desc()).select("version", "rows").first()
+        if row is None or count_rows(spark, [f"{root}/{row['version']}/{t}" for t in tables]) != row["rows"]:
+            return None
     except AnalysisException:
         return None
-    return None if row is None else row["version"]
+    return row["version"]
 
 
 def new_version() -> str:
     return f"v-{dt.datetime.now(dt.timezone.utc).strftime('%Y%m%dT%H%M%S')}-{uuid.uuid4().hex[:8]}"
 
 
-def commit_version(spark: SparkSession, root: str, version: str, params: str) -> None:
+def commit_version(spark: SparkSession, root: str, version: str, params: str, tables: list[str]) -> None:
     """Record a fully written version. Until this append commits, the version is never read."""
-    row = [(version, params, dt.datetime.now(dt.timezone.utc).replace(tzinfo=None))]
+    rows = count_rows(spark, [f"{root}/{version}/{t}" for t in tables])
+    row = [(version, params, rows, dt.datetime.now(dt.timezone.utc).replace(tzinfo=None))]
     spark.createDataFrame(row, MANIFEST_SCHEMA).coalesce(1).write.mode("append").json(f"{root}/_manifest")
 
 
@@ -81,10 +93,14 @@ PREDICTION_SCHEMA = T.StructType(
 
 
 def write_predictions(predictions: DataFrame, path: str) -> None:
-    """Overwrite the prediction table, one folder per horizon and model, days sorted in each file."""
+    """Overwrite the prediction table, one folder per horizon and model, days sorted in each file.
+
+    The rows of one horizon and model are shared out over tasks by series and run.
+    """
+    series = [c for c in ("meter_id", "run_id") if c in predictions.columns]
     (
-        predictions.repartition("horizon", "model")
-        .sortWithinPartitions("horizon", "model", *[c for c in ("meter_id", "run_id") if c in predictions.columns], "sample_index", "step")
+        predictions.repartition("horizon", "model", *series)
+        .sortWithinPartitions("horizon", "model", *series, "sample_index", "step")
         .write.mode("overwrite")
         .partitionBy("horizon", "model")
         .parquet(path)

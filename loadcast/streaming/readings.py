@@ -15,7 +15,7 @@ READING_COLUMNS = [METER, "datetime", "date", *MEASURES]
 DAILY_SUMS = ["global_active_power", "global_reactive_power", "sub_metering_1", "sub_metering_2", "sub_metering_3"]
 
 
-def reading_stream(spark: SparkSession, landing: str, files_per_batch: int = 1) -> DataFrame:
+def reading_stream(spark: SparkSession, landing: str, files_per_batch: int | None = None) -> DataFrame:
     """Raw reading text files as they land in ``landing`` (any depth), fixed schema, '?' as missing."""
     return (
         spark.readStream.schema(READING_SCHEMA)
@@ -23,7 +23,7 @@ def reading_stream(spark: SparkSession, landing: str, files_per_batch: int = 1)
         .option("header", True)
         .option("nullValue", "?")
         .option("emptyValue", "")
-        .option("maxFilesPerTrigger", files_per_batch)
+        .options(**({"maxFilesPerTrigger": files_per_batch} if files_per_batch else {}))
         .option("recursiveFileLookup", True)
         .csv(landing)
     )

@@ -18,12 +18,13 @@ USAGE_SCHEMA = T.StructType(
 )
 
 
-def upsert_usage(spark: SparkSession, landing: str, out: str, checkpoints: str, trigger_once: bool = True) -> DataFrame:
+def upsert_usage(spark: SparkSession, landing: str, out: str, checkpoints: str, trigger_once: bool = True, files_per_batch: int | None = None) -> DataFrame:
     """Merge each landed batch of daily reads into a table keyed by meter and day.
 
     The later ``received_at`` wins, so a version arriving after a newer one
     does not replace it. Merges are idempotent, so a batch replayed after a
-    restart from ``checkpoints`` leaves the table unchanged.
+    restart from ``checkpoints`` leaves the table unchanged. A batch takes all
+    files that have landed, or at most ``files_per_batch``.
     """
     table = KeyedTable(f"{out}/usage", [METER, "day"], "received_at", "day")
     table.schema = USAGE_SCHEMA
@@ -33,7 +34,7 @@ def upsert_usage(spark: SparkSession, landing: str, out: str, checkpoints: str,
 
     stream = (
         spark.readStream.schema(USAGE_SCHEMA)
-        .option("maxFilesPerTrigger", 1)
+        .options(**({"maxFilesPerTrigger": files_per_batch} if files_per_batch else {}))
         .option("recursiveFileLookup", True)
         .parquet(landing)
     )

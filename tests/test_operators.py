@@ -22,22 +22,21 @@ def test_daily_rollup_sums_means_and_remainder(spark):
     from loadcast.plans.readings import clean, daily_table
 
     rows = [
-        ("a", "01/01/2010", "00:00:00", "1", "0.1", "230", "4", "1", "2", "3"),
-        ("a", "01/01/2010", "00:01:00", "2", "0.2", "232", "5", "2", "3", "4"),
-        ("a", "02/01/2010", "00:00:00", "3", "0.3", "234", "6", "3", "4", "5"),
-        ("a", "02/01/2010", "00:01:00", "4", "0.4", "236", "7", "4", "5", "6"),
-        ("b", "1/1/2010", "00:00:00", "10", "?", "NaN", "x", "", " ", "1,250"),
+        ("a", "5/3/2021", "7:15:00", "6", "0.5", "240", "25", "10", "0", "30"),
+        ("a", "5/3/2021", "19:40:30", "3", "0.25", "236", "13", "0", "20", "0"),
+        ("a", "6/3/2021", "0:00:00", "1.5", "0", "238", "6", "0", "5", "12"),
+        ("b", "05/03/2021", "00:00:00", "10", "?", "NaN", "x", "", " ", "1,250"),
     ]
     cols = "meter_id Date Time Global_active_power Global_reactive_power Voltage Global_intensity Sub_metering_1 Sub_metering_2 Sub_metering_3".split()
     raw = spark.createDataFrame(rows, cols).withColumn("Global_reactive_power", F.when(F.col("Global_reactive_power") != "?", F.col("Global_reactive_power")))
     out = {(r.meter_id, r.date): r for r in daily_table(clean(raw)).collect()}
-    d1 = out[("a", dt.date(2010, 1, 1))]
-    assert (d1.global_active_power, d1.sub_metering_1, d1.sub_metering_2, d1.sub_metering_3) == (3, 3, 5, 7)
-    assert d1.sub_metering_remainder == pytest.approx(35.0)
-    assert (d1.voltage, d1.global_intensity) == (231, 4.5)
-    d2 = out[("a", dt.date(2010, 1, 2))]
-    assert d2.sub_metering_remainder == pytest.approx(89.666667, abs=1e-5)
-    b = out[("b", dt.date(2010, 1, 1))]
+    d1 = out[("a", dt.date(2021, 3, 5))]
+    assert (d1.global_active_power, d1.sub_metering_1, d1.sub_metering_2, d1.sub_metering_3) == (9, 10, 20, 30)
+    assert d1.sub_metering_remainder == pytest.approx(90.0)  # 9 kW-minutes are 150 Wh, less 60 metered
+    assert (d1.voltage, d1.global_intensity) == (238, 19)
+    d2 = out[("a", dt.date(2021, 3, 6))]
+    assert d2.sub_metering_remainder == pytest.approx(8.0)
+    b = out[("b", dt.date(2021, 3, 5))]
     assert b.global_reactive_power == 0 and b.voltage is None and b.sub_metering_remainder == 0
     assert d1.dayofweek_sin == pytest.approx(math.sin(2 * math.pi * 4 / 7))
 
