@@ -57,12 +57,6 @@ def window_runs(codes: np.ndarray, rows: np.ndarray, window: int) -> dict[str, n
             "half": range_hashes(codes, middle, middle + half).view(np.int64), "run": range_hashes(codes, start, start + n + window - 1).view(np.int64)}
 
 
-def _repeated(runs: DataFrame, length: str) -> DataFrame:
-    """Those distinct runs whose gram of one length occurs at more than one place."""
-    counts = runs.groupBy(length).agg(F.sum("times").alias("all_times"), F.count("*").alias("kinds")).where("all_times > 1")
-    return runs.drop("kinds").join(spread(counts, length), length).drop("all_times")
-
-
 def remove_repeated_passages(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", window: int = 35, keep_text: bool = True) -> DataFrame:
     """Drop every word covered by a window of ``window`` words that also starts anywhere else.
 
@@ -90,10 +84,12 @@ def remove_repeated_passages(docs: DataFrame, id_col: str = "doc_id", text_col:
                 own = keys.take(pa.array(runs.pop("doc") + at))
                 yield pa.RecordBatch.from_arrays([*own.columns, *(pa.array(x) for x in runs.values())], ["h", "size", *runs])
 
-    runs = stored(source.select("text", "h", "size").mapInArrow(find_runs, "h long, size int, start long, n long, short long, half long, run long")
-                  .withColumn("row", F.monotonically_increasing_id()), "passages")
-    kinds = runs.groupBy("short", "half", "run").agg(F.count("*").alias("times"), F.min("row").alias("row"))
-    kinds = stored(_repeated(_repeated(stored(kinds, "passages"), "short"), "half"), "passages")
+    runs = stored(source.select("text", "h", "size").mapInArrow(find_runs, "h long, size int, start long, n long, short long, half long, run long"), "passages")
+    several = runs.groupBy("short").count().where("count > 1")
+    runs = stored(runs.join(spread(several, "short"), "short", "left_semi").drop("short").withColumn("row", F.monotonically_increasing_id()), "passages")
+    kinds = stored(runs.groupBy("half", "run").agg(F.count("*").alias("times"), F.min("row").alias("row")), "passages")
+    around = kinds.groupBy("half").agg(F.sum("times").alias("all_times"), F.count("*").alias("kinds")).where("all_times > 1")
+    kinds = stored(kinds.join(spread(around, "half"), "half"), "passages")
 
     # A run that is the only kind around its gram is repeated as a whole; of the others each window is looked up.
     whole = kinds.where("kinds = 1").select("half", "run", F.lit(None).cast("array<int>").alias("some"))
