@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from loadcast.session import scratch_dir
@@ -23,6 +23,24 @@ def stored(df: DataFrame, purpose: str) -> DataFrame:
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
+class Steps:
+    """Tables that one job writes on its way, each removed once no later step reads it."""
+
+    def __init__(self, spark: SparkSession, purpose: str):
+        self.spark, self.purpose = spark, purpose
+        self._made: dict[str, str] = {}
+
+    def stored(self, name: str, df: DataFrame, last_use_of: tuple[str, ...] = ()) -> DataFrame:
+        """``df`` written and read back as ``stored`` does; it was the last to read the named earlier tables."""
+        path = scratch_dir(self.spark, self.purpose)
+        df.write.parquet(path)
+        self._made[name] = path
+        for old in last_use_of:
+            folder = self.spark._jvm.org.apache.hadoop.fs.Path(self._made.pop(old))
+            folder.getFileSystem(self.spark._jsc.hadoopConfiguration()).delete(folder, True)
+        return self.spark.read.schema(df.schema).parquet(path)
+
+
 def spread(summary: DataFrame, *keys: str) -> DataFrame:
     """Deal an aggregate's rows out by a hash of its keys instead of the keys themselves.
 

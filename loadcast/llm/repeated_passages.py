@@ -10,7 +10,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from loadcast.llm.common import spread, stored
+from loadcast.llm.common import Steps, spread
 from loadcast.llm.rolling import column_bytes, range_hashes, slices, word_hashes
 from loadcast.sources.tables import read_table
 
@@ -84,12 +84,14 @@ def remove_repeated_passages(docs: DataFrame, id_col: str = "doc_id", text_col:
                 own = keys.take(pa.array(runs.pop("doc") + at))
                 yield pa.RecordBatch.from_arrays([*own.columns, *(pa.array(x) for x in runs.values())], ["h", "size", *runs])
 
-    runs = stored(source.select("text", "h", "size").mapInArrow(find_runs, "h long, size int, start long, n long, short long, half long, run long"), "passages")
+    steps = Steps(docs.sparkSession, "passages")
+    runs = steps.stored("all runs", source.select("text", "h", "size").mapInArrow(find_runs, "h long, size int, start long, n long, short long, half long, run long"))
     several = runs.groupBy("short").count().where("count > 1")
-    runs = stored(runs.join(spread(several, "short"), "short", "left_semi").drop("short").withColumn("row", F.monotonically_increasing_id()), "passages")
-    kinds = stored(runs.groupBy("half", "run").agg(F.count("*").alias("times"), F.min("row").alias("row")), "passages")
+    runs = runs.join(spread(several, "short"), "short", "left_semi").drop("short").withColumn("row", F.monotonically_increasing_id())
+    runs = steps.stored("runs", runs, last_use_of=("all runs",))
+    kinds = steps.stored("all kinds", runs.groupBy("half", "run").agg(F.count("*").alias("times"), F.min("row").alias("row")))
     around = kinds.groupBy("half").agg(F.sum("times").alias("all_times"), F.count("*").alias("kinds")).where("all_times > 1")
-    kinds = stored(kinds.join(spread(around, "half"), "half"), "passages")
+    kinds = steps.stored("kinds", kinds.join(spread(around, "half"), "half"), last_use_of=("all kinds",))
 
     # A run that is the only kind around its gram is repeated as a whole; of the others each window is looked up.
     whole = kinds.where("kinds = 1").select("half", "run", F.lit(None).cast("array<int>").alias("some"))
@@ -113,11 +115,12 @@ def remove_repeated_passages(docs: DataFrame, id_col: str = "doc_id", text_col:
                                                  ["half", "run", "times", "place", "full"])
 
     texts = source.join(spread(unsure, "h", "size"), ["h", "size"]).select("text", "runs")
-    windows = stored(texts.mapInArrow(hash_windows, "half long, run long, times long, place int, full long").distinct(), "passages")
+    windows = steps.stored("windows", texts.mapInArrow(hash_windows, "half long, run long, times long, place int, full long").distinct())
     again = windows.groupBy("half", "full").agg(F.sum("times").alias("all_times")).where("all_times > 1")
     some = windows.join(spread(again, "half", "full"), ["half", "full"], "left_semi").groupBy("half", "run").agg(F.collect_list("place").alias("some"))
-    found = stored(whole.unionByName(some), "passages")
-    marks = stored(runs.join(found, ["half", "run"]).groupBy("h", "size").agg(F.collect_set(F.struct("start", "n", "some")).alias("marks")), "passages")
+    found = steps.stored("found", whole.unionByName(some), last_use_of=("kinds", "windows"))
+    marks = runs.join(found, ["half", "run"]).groupBy("h", "size").agg(F.collect_set(F.struct("start", "n", "some")).alias("marks"))
+    marks = steps.stored("marks", marks, last_use_of=("runs", "found"))
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
