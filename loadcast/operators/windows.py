@@ -85,7 +85,8 @@ def target_windows(
 
     Per window: ``last`` (newest target), ``mean`` (mean of the L targets,
     nulls ignored), ``recent`` (the last min(season, L) targets, nulls in
-    place), and the output ``y`` and ``forecast_dates``. These come from
+    place), ``origin`` (the last input day), and the output ``y`` and
+    ``forecast_dates``. These come from
     running window aggregates, so the L x F input matrix is never built.
     """
     _check_sizes(input_len, horizon, stride)
@@ -97,6 +98,7 @@ def target_windows(
         *keys,
         "rn",
         "n",
+        F.col(order_col).alias("origin"),
         v.alias("last"),
         F.avg(v).over(inp).alias("mean"),
         _nullable_list(v, recent).alias("recent"),

@@ -20,7 +20,8 @@ from loadcast.operators import report
 from loadcast.operators import runs as run_ops
 from loadcast.operators import split as split_ops
 from loadcast.operators import windows as win
-from loadcast.operators.daily import latest_versions
+from loadcast.operators.daily import latest_versions, series_positions
+from loadcast.operators.fill import interpolate_rows
 from loadcast.operators.weather import monthly_weather
 from loadcast.plans.usage import USAGE_COLUMNS
 from loadcast.plans.weather import site_weather_days, sites, stations
@@ -44,14 +45,14 @@ def naive_predictions(
 ) -> DataFrame:
     """Long prediction rows of the naive models over every test window and horizon.
 
-    Columns: keys, model, horizon, sample_index, step, forecast_date,
-    ground_truth, prediction (original units).
+    Columns: keys, model, horizon, sample_index, origin (the last input day),
+    step, forecast_date, ground_truth, prediction (original units).
     """
     per_horizon = []
     for h in horizons:
         w = win.target_windows(test, keys, day_col, target, input_len, h, 1)
         cells = F.arrays_zip(F.col("forecast_dates").alias("forecast_date"), F.col("y").alias("ground_truth"))
-        steps = w.select(*keys, "sample_index", "last", "mean", "recent", F.posexplode(cells).alias("_pos", "_cell"))
+        steps = w.select(*keys, "sample_index", "origin", "last", "mean", "recent", F.posexplode(cells).alias("_pos", "_cell"))
         step = (F.col("_pos") + 1).cast("int")
         preds = F.array(
             *[F.struct(F.lit(m).alias("model"), naive.naive_step(m, F.col("last"), F.col("mean"), F.col("recent"), step).alias("prediction")) for m in models]
@@ -60,13 +61,14 @@ def naive_predictions(
             *keys,
             F.lit(h).cast("int").alias("horizon"),
             "sample_index",
+            "origin",
             step.alias("step"),
             F.col("_cell.forecast_date").alias("forecast_date"),
             F.col("_cell.ground_truth").alias("ground_truth"),
             F.explode(preds).alias("_p"),
         )
         per_horizon.append(
-            rows.select(*keys, "_p.model", "horizon", "sample_index", "step", "forecast_date", "ground_truth", "_p.prediction")
+            rows.select(*keys, "_p.model", "horizon", "sample_index", "origin", "step", "forecast_date", "ground_truth", "_p.prediction")
         )
     out = per_horizon[0]
     for more in per_horizon[1:]:
@@ -130,6 +132,52 @@ def backtest_naive(spark: SparkSession, base: str, on_short: str = "drop") -> Da
     return naive_backtest(latest(spark, base), out, on_short=on_short).select(*METRIC_COLUMNS)
 
 
+def backtest_naive_by_origin(spark: SparkSession, base: str) -> DataFrame:
+    """Errors of the naive backtest per model, horizon, origin and step, pooled over all meters.
+
+    ``origin`` is the last day a forecast knows. Steps count a meter's rows after it.
+    """
+    test = split_ops.chronological_split(latest(spark, base), KEYS, "day").where("in_test")
+    rows = naive_predictions(test, KEYS, "day", TARGET, HORIZONS, 90)
+    errors = rows.groupBy("model", "horizon", "origin", "step").agg(*evaluate.error_aggregates())
+    return errors.select("model", "horizon", "origin", "step", "cells", "mse", "mae")
+
+
+def next_days(daily: DataFrame, metrics: DataFrame, input_days: int = 90) -> DataFrame:
+    """Forecast each meter past its newest day with its best naive model of each horizon in ``metrics``.
+
+    The best model has the lowest ``mse``; ties go to the first in the usual
+    order of models. Gaps in the target are filled first, so every forecast has
+    a value. A meter without any ``mse`` at a horizon has no forecast there.
+    """
+    order = F.array_position(F.array(*[F.lit(m) for m in BASELINES]), F.col("model"))
+    best = metrics.where("mse is not null").groupBy(METER, "horizon").agg(F.min(F.struct("mse", order.alias("place"), "model")).alias("best"))
+
+    filled = series_positions(interpolate_rows(daily.select(METER, "day", TARGET), KEYS, "day", [TARGET]), KEYS, "day")
+    value = F.col(TARGET).cast("double")
+    newest = filled.where(F.col("rn") > F.col("n") - input_days).groupBy(METER).agg(
+        F.max("day").alias("newest"), F.max_by(value, "day").alias("last"), F.avg(value).alias("mean"),
+        F.array_sort(F.collect_list(F.when(F.col("rn") > F.col("n") - 7, F.struct("day", value.alias("value"))))).alias("week"))
+
+    steps = newest.join(best, METER).withColumn("recent", F.col("week.value")).withColumn("step", F.explode(F.sequence(F.lit(1), F.col("horizon").cast("int"))))
+    prediction = F.coalesce(*[F.when(F.col("best.model") == m, naive.naive_step(m, F.col("last"), F.col("mean"), F.col("recent"), F.col("step"))) for m in BASELINES])
+    return steps.select(METER, "horizon", "step", F.date_add("newest", F.col("step")).alias("forecast_date"), F.col("best.model").alias("model"),
+                        prediction.alias("prediction"), F.col("best.mse").alias("backtest_mse"))
+
+
+def forecast_next_days(spark: SparkSession, base: str) -> DataFrame:
+    """Forecast every meter's use for the 90 and 365 days after its newest read.
+
+    Writes the forecasts, and beside them the meters and horizons ``without_forecast``.
+    """
+    out = job_dir(spark, "forecast_next_days", base)
+    daily = latest(spark, base)
+    forecasts = write_table(next_days(daily, backtest_naive(spark, base)), f"{out}/forecasts")
+    wanted = daily.select(METER).distinct().withColumn("horizon", F.explode(F.array(*[F.lit(h) for h in HORIZONS])))
+    write_table(wanted.join(forecasts.where("step = 1"), [METER, "horizon"], "left_anti"), f"{out}/without_forecast")
+    return forecasts
+
+
 def backtest_weather_lagged(spark: SparkSession, base: str) -> DataFrame:
     """Naive backtest over daily reads enriched with the previous month's site weather.
 

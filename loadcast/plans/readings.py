@@ -2,6 +2,9 @@
 
 from __future__ import annotations
 
+import datetime as dt
+
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -132,8 +135,11 @@ def write_clean(df: DataFrame, path: str) -> DataFrame:
 
 def clean_readings(spark: SparkSession, base: str) -> DataFrame:
     """Clean reading table, written partitioned by day; returns the table as read back."""
-    out = f"{job_dir(spark, 'clean_readings', base)}/readings"
-    return write_clean(clean(raw_readings(spark, base)), out)
+    return write_clean(clean(raw_readings(spark, base)), _clean_path(spark, base))
+
+
+def _clean_path(spark: SparkSession, base: str) -> str:
+    return f"{job_dir(spark, 'clean_readings', base)}/readings"
 
 
 def unmetered_energy(spark: SparkSession, base: str) -> DataFrame:
@@ -165,3 +171,20 @@ def daily_features(spark: SparkSession, base: str) -> DataFrame:
     """Complete, filled daily table with calendar columns; written partitioned by meter."""
     out = f"{job_dir(spark, 'daily_features', base)}/daily"
     return write_daily(daily_table(clean(raw_readings(spark, base))), out)
+
+
+def daily_features_from_clean(spark: SparkSession, base: str, first_day: dt.date | None = None, last_day: dt.date | None = None) -> DataFrame:
+    """Daily features of the given days (all by default) from the table that ``clean_readings`` wrote.
+
+    That table is stored by day, so no other day is read, and none has a
+    bearing on how gaps are filled. It is written first if it isn't there yet.
+    """
+    try:
+        readings = spark.read.parquet(_clean_path(spark, base))
+    except AnalysisException:
+        readings = clean_readings(spark, base)
+    if first_day is not None:
+        readings = readings.where(F.col("date") >= F.lit(first_day))
+    if last_day is not None:
+        readings = readings.where(F.col("date") <= F.lit(last_day))
+    return write_daily(daily_table(readings), f"{job_dir(spark, 'daily_features_from_clean', base)}/daily")
