@@ -5,8 +5,10 @@ from __future__ import annotations
 import json
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from loadcast.columns import CALENDAR, DAILY_MEASURES, METER, WEATHER
+from loadcast.operators import readings as ops
 from loadcast.operators import split as split_ops
 from loadcast.operators.weather import monthly_weather
 from loadcast.plans.readings import clean, daily_table
@@ -25,6 +27,13 @@ def weather_lag(mode: str) -> int | None:
     return WEATHER_LAGS[mode]
 
 
+def of_long_series(raw: DataFrame, more_than_days: int) -> DataFrame:
+    """Raw readings of the meters whose valid readings span more than the given number of days."""
+    days = ops.day_bucket(ops.parse_timestamps(ops.canonical_columns(raw)))
+    spans = days.groupBy(METER).agg((F.datediff(F.max("date"), F.min("date")) + 1).alias("days"))
+    return raw.join(spans.where(F.col("days") > more_than_days), METER, "left_semi")
+
+
 def prepare(
     raw: DataFrame,
     stations: DataFrame | None = None,
@@ -38,8 +47,11 @@ def prepare(
 
     Weather needs both a station table and a lag; a station table without a
     lag, or a negative lag, is an error. Meters with no more than T + L days
-    are left out (or fail the job with ``on_short="error"``).
+    are left out, before their gaps are filled (or fail the job with
+    ``on_short="error"``).
     """
+    if on_short == "drop":
+        raw = of_long_series(raw, test_days + input_days)
     daily = daily_table(clean(raw))
     columns = [METER, "date", *DAILY_MEASURES, *CALENDAR]
     if stations is not None:
