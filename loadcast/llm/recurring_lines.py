@@ -9,7 +9,7 @@ from loadcast.llm.common import WORD, maybe_repeated, repeat_filter, spread, sto
 from loadcast.sources.tables import read_table
 
 LEADING = 3  # tokens that, after the token count, choose a line's leaf
-SIMILAR = 0.8  # share of tokens a line has in common with its leaf's most frequent line
+SIMILAR = 0.8  # share of its tokens that a line has in common with its template
 MIN_DOCUMENTS = 3
 
 
@@ -23,14 +23,74 @@ def _lines(docs: DataFrame, id_col: str, text_col: str) -> DataFrame:
     return lines.select("id", "h", "pos", "line", F.xxhash64(F.slice("first", 2, LEADING)).alias("lead"))
 
 
+def _rare_places(kinds: DataFrame, min_documents: int) -> DataFrame:
+    """Sets of two or more places per leaf that vary in a template of these lines.
+
+    What varies is rarer at its place than what a template's lines share. So
+    each line proposes its two rarest places, its three rarest and so on; a set
+    counts if different lines are equal without it.
+    """
+    tokens = kinds.select("leaf", "line_hash", "docs", "spare", "total", F.posexplode("codes").alias("place", "code")).where(F.col("place") >= LEADING)
+    often = tokens.groupBy("leaf", "code").agg(F.sum("docs").alias("often"))
+    rare = tokens.join(spread(often, "leaf", "code"), ["leaf", "code"]).groupBy("leaf", "line_hash", "docs", "spare", "total").agg(
+        F.array_sort(F.collect_list(F.struct("often", "place", "code"))).alias("rare"))
+    rare = rare.withColumn("rare", F.expr("slice(rare, 1, spare)")).where("size(rare) > 1")
+    sets = rare.select("leaf", "docs", "total", "rare", F.explode(F.expr("sequence(2, size(rare))")).alias("m")).withColumn("rare", F.expr("slice(rare, 1, m)"))
+    sets = sets.select("leaf", "docs", F.array_sort("rare.place").alias("places"), F.expr("aggregate(rare, total, (rest, r) -> rest ^ r.code)").alias("rest"))
+    shared = sets.groupBy("leaf", "places", "rest").agg(F.sum("docs").alias("docs"), F.count("*").alias("kinds"))
+    return shared.where((F.col("docs") >= min_documents) & (F.col("kinds") > 1)).select("leaf", "places").distinct()
+
+
+def _recurring_templates(placed: DataFrame, min_documents: int) -> DataFrame:
+    """The ``template`` of each different line that has one in enough documents.
+
+    ``placed`` has each leaf's different lines once per document. Every token
+    with its place has a code; a template is known by the codes of the places
+    that don't vary, combined by exclusive or.
+    """
+    kinds = placed.groupBy("leaf", "line_hash").agg(F.sum("n").alias("n"), F.count("id").alias("docs"), F.min("id").alias("first_id"), F.first("line").alias("line"))
+    kinds = kinds.withColumn("codes", F.transform(F.split("line", " "), lambda w, i: F.xxhash64(w, i)))
+    kinds = kinds.withColumn("total", F.expr("aggregate(codes, 0L, (rest, code) -> rest ^ code)"))
+    kinds = kinds.withColumn("spare", F.size("codes") - F.ceil(SIMILAR * F.size("codes")).cast("int"))
+    kinds = stored(kinds.select("leaf", "line_hash", "n", "docs", "first_id", "codes", "total", "spare"), "lines")
+
+    heads = kinds.groupBy("leaf").agg(F.max(F.struct("n", "line_hash", "codes")).alias("head"))
+    equal = F.size(F.filter(F.zip_with("codes", "head.codes", lambda a, b: a == b), lambda same: same))
+    kinds = kinds.join(spread(heads, "leaf"), "leaf").withColumn("as_head", equal >= F.size("codes") - F.col("spare")).drop("head")
+    kinds = stored(kinds, "lines")
+    as_head = kinds.where("as_head").select("leaf", "line_hash", "docs", F.xxhash64("leaf", F.lit("head")).alias("template"))
+    # At least so many documents have the head's template; where that is enough, its lines need no other.
+    surely = kinds.where("as_head and first_id is not null").groupBy("leaf", "first_id").agg(F.max("docs").alias("docs")).groupBy("leaf").agg(
+        F.greatest(F.count("*"), F.max("docs")).alias("documents")).where(F.col("documents") >= min_documents)
+    others = kinds.where("spare > 1 and not as_head").unionByName(kinds.where("spare > 1 and as_head").join(spread(surely, "leaf"), "leaf", "left_anti"))
+    one = F.expr(f"if(spare > 0, transform(slice(codes, {LEADING + 1}, size(codes)), code -> total ^ code), array())")
+    alike = kinds.select("leaf", "line_hash", "docs", F.explode(F.concat(F.array("total"), one)).alias("rest"))
+    more = kinds.join(stored(_rare_places(others, min_documents), "lines"), "leaf")
+    more = more.select("leaf", "line_hash", "docs", F.expr("aggregate(places, total, (rest, place) -> rest ^ codes[place])").alias("rest"))
+    alike = alike.union(more).select("leaf", "line_hash", "docs", F.xxhash64("leaf", "rest").alias("template"))
+    matches = as_head.union(alike)
+    enough = matches.groupBy("template").agg(F.sum("docs").alias("at_most")).where(F.col("at_most") >= min_documents)
+    matches = stored(matches.join(spread(enough, "template"), "template").drop("at_most"), "lines")
+
+    # A line in enough documents by itself settles its templates; only for the others do documents have to be told apart.
+    ids = placed.where("id is not null").select("leaf", "line_hash", "id")
+    few = matches.where(F.col("docs") < min_documents).join(ids, ["leaf", "line_hash"]).select("template", "id").distinct().groupBy("template").agg(F.count("*").alias("documents"))
+    many = matches.where(F.col("docs") >= min_documents).groupBy("template").agg(F.sum("docs").alias("documents"))
+    documents = few.union(many).groupBy("template").agg(F.sum("documents").alias("documents")).where(F.col("documents") >= min_documents)
+    best = matches.join(spread(documents, "template"), "template").groupBy("leaf", "line_hash").agg(F.max(F.struct("documents", "template")).alias("best"))
+    return stored(best.select("leaf", "line_hash", "best.template"), "lines")
+
+
 def drop_recurring_lines(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", min_documents: int = MIN_DOCUMENTS) -> DataFrame:
     """Remove lines whose template occurs in at least ``min_documents`` documents, but for its first document.
 
     Tokens with a digit are variable fields. The tree leads a line by its token
-    count and leading tokens to a leaf. There, lines that share most tokens
-    with the leaf's most frequent line are of one template, whatever stands in
-    the other places; any other line is a template of its own. The document
-    with the smallest id keeps its lines, so no content is lost altogether.
+    count and leading tokens to a leaf, which holds any number of templates.
+    Lines are of one template if they are equal but for the same few places,
+    or if they share most tokens with the leaf's most frequent line. A line of
+    several templates counts for each and goes with the one in most documents.
+    The document with the smallest id keeps its lines, so no content is lost
+    altogether.
 
     Returns all columns of ``docs`` with the text's recurring lines removed,
     and ``lines_dropped``, which replaces a column of that name. Null texts stay
@@ -44,20 +104,14 @@ def drop_recurring_lines(docs: DataFrame, id_col: str = "doc_id", text_col: str
     lines = tokens.select("id", "h", "pos", leaf.alias("leaf"), F.array_join("tokens", " ").alias("line"))
     lines = stored(lines.withColumn("line_hash", F.xxhash64("line")), "lines")
 
-    kinds = lines.groupBy("leaf", "line_hash").agg(F.count("*").alias("n"), F.first("line").alias("line"))
-    heads = kinds.groupBy("leaf").agg(F.max(F.struct("n", "line_hash", "line")).alias("head"))
-    equal = F.size(F.filter(F.zip_with(F.split("line", " "), F.split("head.line", " "), lambda a, b: a == b), lambda same: same))
-    as_head = equal >= SIMILAR * F.size(F.split("line", " "))
-    kinds = kinds.join(spread(heads, "leaf"), "leaf").select("leaf", "line_hash", F.when(as_head, F.col("head.line_hash")).otherwise(F.col("line_hash")).alias("template"))
-    kinds = stored(kinds, "lines")
-
-    placed = lines.select("id", "leaf", "line_hash").distinct().join(kinds, ["leaf", "line_hash"])
-    recurring = placed.where("id is not null").select("leaf", "template", "id").distinct().groupBy("leaf", "template").agg(
-        F.count("*").alias("documents"), F.min("id").alias("home")).where(F.col("documents") >= min_documents)
-    recurring = stored(kinds.join(recurring, ["leaf", "template"]).select("leaf", "line_hash", "home"), "lines")
+    live = stored(lines.where("id is not null").select("leaf", "id").distinct().groupBy("leaf").count().where(F.col("count") >= min_documents).select("leaf"), "lines")
+    placed = stored(lines.join(live, "leaf").groupBy("leaf", "line_hash", "id").agg(F.count("*").alias("n"), F.first("line").alias("line")), "lines")
+    templates = _recurring_templates(placed, min_documents)
+    homes = placed.join(templates, ["leaf", "line_hash"]).groupBy("template").agg(F.min("id").alias("home"))
+    recurring = stored(templates.join(spread(homes, "template"), "template").select("leaf", "line_hash", "home"), "lines")
 
     # Each document's dropped lines as bits, 64 lines to a number.
-    dropped = lines.join(recurring, ["leaf", "line_hash"]).where(~F.col("id").eqNullSafe(F.col("home")))
+    dropped = lines.join(recurring, ["leaf", "line_hash"]).where("id is null or id != home")
     bits = dropped.groupBy("id", "h", F.shiftright("pos", 6).alias("word")).agg(F.bit_or(F.expr("shiftleft(1L, pos & 63)")).alias("bits"))
     bits = bits.groupBy("id", "h").agg(F.map_from_entries(F.collect_list(F.struct("word", "bits"))).alias("words"), F.max("word").alias("last"))
     bits = bits.select("id", "h", F.transform(F.sequence(F.lit(0), "last"), lambda w: F.coalesce(F.col("words")[w], F.lit(0).cast("long"))).alias("bits"))

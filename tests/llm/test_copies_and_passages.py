@@ -119,6 +119,17 @@ def test_recurring_lines(spark):
     assert out.columns == ["doc_id", "text", "lines_dropped"]
 
 
+def test_leaf_holds_many_templates(spark):
+    # Made-up furniture: three families share their length and first words, and a changing word hides two of them.
+    names, days = ["Ann", "Bo", "Cy", "Di"], ["Monday", "Friday", "Sunday", "Tuesday"]
+    families = [lambda i: "Posted in the category Gardening by our team", lambda i: f"Posted in the forum by {names[i]} on Monday", lambda i: f"Posted in the blog of {names[i]} last week",
+                lambda i: "Posted in the shop by our staff during the day", lambda i: f"Posted in the club by {names[i]} late on {days[i]} night"]
+    rows = [(10 * f + i, f"{line(i)}\nown {'x' * (10 * f + i + 1)}") for f, line in enumerate(families) for i in range(4)]
+    rows += [(90, "Posted in the attic for nobody to see"), (91, "Posted in the den by Ed and in the den by Flo"), (92, "Posted in the forum by Ann at noon")]
+    out = {r.doc_id: r.lines_dropped for r in drop_recurring_lines(spark.createDataFrame(rows, "doc_id int, text string")).collect()}
+    assert out == {i: int(i < 90 and i % 10 > 0) for i, _ in rows}
+
+
 def test_empty_tables(spark, docs):
     none = docs.limit(0)
     for operator in (mark_exact_copies, near_copies, remove_repeated_passages, drop_recurring_lines):
