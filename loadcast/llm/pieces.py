@@ -18,7 +18,6 @@ from loadcast.llm.rolling import mix, range_hashes
 from loadcast.sources.tables import read_table
 
 MARK = "▁"  # stands for a blank in the vocabulary
-VARIANTS = 4  # ways a seed has to split a word; a text uses one of them throughout
 LONG = 64  # symbols of a unit that gets an agenda of its own
 TOGETHER = 1 << 14  # units merged in step, few enough to stay in a processor's cache
 SLICE_CHARS = 1 << 21  # texts encoded together; a longer text forms its own slice
@@ -162,8 +161,9 @@ def encode(pieces: Pieces, texts: list[str], seed: int = 0, dropout: float = 0.1
     """Ids of all texts end to end, and their number per text.
 
     A text is cut into units that no piece reaches across: blanks with the word
-    after them, and characters that are spelled in bytes. Each different unit is
-    merged once.
+    after them, and characters that are spelled in bytes. Every occurrence of a
+    unit draws its own skips, from the seed, its whole text and its place there.
+    Units without draws are merged once for all that are equal.
     """
     marked = [" " + t if t else t for t in texts]
     chars = np.frombuffer("".join(marked).encode("utf-32-le"), np.uint32)
@@ -179,10 +179,13 @@ def encode(pieces: Pieces, texts: list[str], seed: int = 0, dropout: float = 0.1
     start = np.flatnonzero(first)
     end = np.append(start[1:], len(chars))
     codes = chars.astype(np.uint64) + np.uint64(1)
-    variant = range_hashes(codes, bounds[:-1], bounds[1:]) % np.uint64(VARIANTS)
-    salt = mix(variant + np.uint64(VARIANTS * seed + 1))
-    text_of = np.searchsorted(bounds, start, "right") - 1
-    keys, example, which = np.unique(range_hashes(codes, start, end) ^ salt[text_of], return_index=True, return_inverse=True)
+    keys = range_hashes(codes, start, end)
+    if dropout > 0:
+        text_of = np.searchsorted(bounds, start, "right") - 1
+        place = (start - bounds[text_of]).astype(np.uint64)
+        own = mix(range_hashes(codes, bounds[:-1], bounds[1:]) ^ mix(np.full(len(texts), seed % 2**64, np.uint64) + np.uint64(1)))[text_of]
+        keys ^= np.where(end - start > 1, mix(own + place), np.uint64(0))
+    keys, example, which = np.unique(keys, return_index=True, return_inverse=True)
     begin, size = start[example], (end - start)[example]
 
     spelled, long_ = symbols[begin] < 0, size > LONG

@@ -131,6 +131,21 @@ def test_merging_in_step_equals_one_agenda_each(model_path):
     assert [p.tolist() for p in np.split(ids, np.cumsum(counts)[:-1])] == [merge_one(pieces, u, int(s), 0.2) for u, s in zip(units, salts)]
 
 
+def test_every_occurrence_draws_its_own_skips(model_path):
+    with open(model_path, "rb") as file:
+        pieces = load_pieces(file.read())
+    for texts in (["international " * 2000], ["international " + "x" * i for i in range(500)]):
+        ids, counts = encode(pieces, texts)
+        ends = np.cumsum(np.diff(pieces.bounds)[ids])
+        words, at = set(), 0
+        for text in decode(pieces, ids, counts):
+            for k in range(text.count(b"international")):
+                start, end = at + 14 * k, at + 14 * (k + 1)
+                words.add(tuple(ends[(ends > start) & (ends < end)] - start))
+            at += len(text) + 1
+        assert len(words) > 20
+
+
 def test_encoded_table_keeps_its_columns(spark, model_path):
     docs = spark.createDataFrame([(i, t, "old") for i, t in enumerate(ODD_TEXTS)], "doc int, text string, pieces string")
     rows = encode_texts(docs, model_path).collect()
