@@ -20,7 +20,7 @@ def _lines(docs: DataFrame, id_col: str, text_col: str) -> DataFrame:
     masked = F.when(F.col("line").rlike("[0-9]"), F.regexp_replace("line", number, "<*>")).otherwise(F.col("line"))
     first = F.split(F.concat(F.lit(" "), "line"), WORD, LEADING + 2)  # nothing, the leading tokens, the rest
     lines = lines.withColumn("line", masked).withColumn("first", first).where("first[1] != ''")
-    return lines.select("id", "h", "pos", "line", F.xxhash64(F.slice("first", 2, LEADING)).alias("lead"))
+    return lines.select("id", "h", "pos", "line", F.xxhash64(F.array_remove(F.slice("first", 2, LEADING), "")).alias("lead"))
 
 
 def _rare_places(kinds: DataFrame, min_documents: int) -> DataFrame:

@@ -130,6 +130,12 @@ def test_leaf_holds_many_templates(spark):
     assert out == {i: int(i < 90 and i % 10 > 0) for i, _ in rows}
 
 
+def test_blanks_after_a_recurring_line(spark):
+    rows = [(1, "Home"), (2, "Home "), (3, "Home\r"), (4, "About us"), (5, "About us\t"), (6, " About us\r")]
+    out = drop_recurring_lines(spark.createDataFrame(rows, "doc_id int, text string"))
+    assert {r.doc_id: r.lines_dropped for r in out.collect()} == {1: 0, 2: 1, 3: 1, 4: 0, 5: 1, 6: 1}
+
+
 def test_empty_tables(spark, docs):
     none = docs.limit(0)
     for operator in (mark_exact_copies, near_copies, remove_repeated_passages, drop_recurring_lines):
