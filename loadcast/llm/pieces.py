@@ -216,17 +216,22 @@ def decode(pieces: Pieces, ids: np.ndarray, counts: np.ndarray) -> list[bytes]:
     return [data[a + 1 : b] for a, b in zip(ends[:-1].tolist(), ends[1:].tolist())]
 
 
-def _slices(texts: list[str | None]) -> Iterator[tuple[int, int]]:
+def _slices(sizes: list[int]) -> Iterator[tuple[int, int]]:
     row = 0
-    while row < len(texts):
-        end, chars = row, 0
-        while end < len(texts) and (end == row or chars + len(texts[end] or "") <= SLICE_CHARS):
-            chars += len(texts[end] or "")
+    while row < len(sizes):
+        end, total = row, 0
+        while end < len(sizes) and (end == row or total + sizes[end] <= SLICE_CHARS):
+            total += sizes[end]
             end += 1
         yield row, end
         row = end
 
 
+def _stored_ids(lists: pa.ListArray) -> tuple[np.ndarray, np.ndarray]:
+    """Ids of a column end to end, and their number per row; null has none."""
+    return lists.flatten().to_numpy(zero_copy_only=False), lists.value_lengths().fill_null(0).to_numpy(zero_copy_only=False)
+
+
 def encode_texts(docs: DataFrame, model_path: str, text_col: str = "text", seed: int = 0, dropout: float = 0.1) -> DataFrame:
     """Add ``pieces``, the ids of each whole text, and ``lossless`` to all columns of ``docs``.
 
@@ -235,8 +240,8 @@ def encode_texts(docs: DataFrame, model_path: str, text_col: str = "text", seed:
     split in several ways across texts, and the same text and seed always give
     the same ids. Without dropout these are the model's own ids, except that
     the vocabulary's mark for blanks, if a text holds it, is spelled in bytes,
-    so that it isn't read back as a blank. ``lossless`` says that decoding gave
-    the text back. A null text has null in both columns, an empty one no ids.
+    so that it isn't read back as a blank. ``lossless`` says that decoding the
+    ids gives the text back. A null text has null in both columns, an empty one no ids.
     Columns with the added names are replaced.
     """
     with open(model_path, "rb") as file:
@@ -247,18 +252,39 @@ def encode_texts(docs: DataFrame, model_path: str, text_col: str = "text", seed:
         pieces = load_pieces(model)
         for batch in batches:
             texts = batch["text"].to_pylist()
-            for a, b in _slices(texts):
+            for a, b in _slices([len(t or "") for t in texts]):
                 own = [t or "" for t in texts[a:b]]
                 ids, counts = encode(pieces, own, seed, dropout)
                 null = pa.array([t is None for t in texts[a:b]])
-                same = [t.encode() == d for t, d in zip(own, decode(pieces, ids, counts))]
                 lists = pa.ListArray.from_arrays(pa.array(np.append(0, np.cumsum(counts)), pa.int32()), pa.array(ids, pa.int32()), mask=null)
+                same = [t.encode() == d for t, d in zip(own, decode(pieces, *_stored_ids(lists)))]
                 yield pa.RecordBatch.from_arrays([batch["doc"].slice(a, b - a), lists, pa.array(same, mask=null.to_numpy(zero_copy_only=False))], ["doc", "pieces", "lossless"])
 
     rows = docs.select(F.struct(*[F.col(c) for c in docs.columns]).alias("doc"), F.col(text_col).alias("text"))
     return rows.mapInArrow(run, f"doc {rows.schema['doc'].dataType.simpleString()}, pieces array<int>, lossless boolean").select("doc.*", "pieces", "lossless")
 
 
+def decode_texts(docs: DataFrame, model_path: str, pieces_col: str = "pieces") -> DataFrame:
+    """Add ``text``, which the ids in ``pieces_col`` stand for, to all columns of ``docs``.
+
+    The ids are those of ``encode_texts`` with the same model, whatever its seed
+    and dropout. Null ids give a null text. A column named ``text`` is replaced.
+    """
+    with open(model_path, "rb") as file:
+        model = file.read()
+    rows = docs.select(F.struct(*[F.col(c) for c in docs.columns if c != "text"]).alias("doc"), F.col(pieces_col).cast("array<int>").alias("pieces"))
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        pieces = load_pieces(model)
+        for batch in batches:
+            for a, b in _slices(batch["pieces"].value_lengths().fill_null(0).to_pylist()):
+                lists = batch["pieces"].slice(a, b - a)
+                texts = [t.decode() if known else None for t, known in zip(decode(pieces, *_stored_ids(lists)), lists.is_valid().to_pylist())]
+                yield pa.RecordBatch.from_arrays([batch["doc"].slice(a, b - a), pa.array(texts, pa.string())], ["doc", "text"])
+
+    return rows.mapInArrow(run, f"doc {rows.schema['doc'].dataType.simpleString()}, text string").select("doc.*", "text")
+
+
 def document_pieces(spark: SparkSession, folder: str, model_path: str | None = None) -> DataFrame:
     """The ids of all ``documents`` of a folder; the model is ``piece_bpe_32k.model`` in ``TOKENIZER_DIR`` unless given."""
     model_path = model_path or os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model")

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from loadcast.llm.chat import CONTROL, final_messages, format_messages, read_turns, unescape
 from loadcast.llm.language import codewords, document_languages, fit_language_model, predict_languages
 from loadcast.llm.nearest import top_matches
-from loadcast.llm.pieces import decode, encode, encode_texts, load_pieces, merge_all, merge_one
+from loadcast.llm.pieces import decode, decode_texts, encode, encode_texts, load_pieces, merge_all, merge_one
 from loadcast.llm.quality import document_quality, fit_quality_model, rising_fit, score_quality, with_statistics
 from loadcast.llm.source_mix import BLOCK_WORDS, mix_sources, share_out
 
@@ -152,3 +152,10 @@ def test_encoded_table_keeps_its_columns(spark, model_path):
     assert {r.doc: r.text for r in rows} == dict(enumerate(ODD_TEXTS))
     assert all(r.lossless if r.text is not None else r.pieces is None and r.lossless is None for r in rows)
     assert encode_texts(docs.limit(0), model_path).count() == 0
+
+
+def test_stored_ids_give_the_texts_back(spark, model_path, tmp_path):
+    docs = spark.createDataFrame(list(enumerate(ODD_TEXTS)), "doc int, text string")
+    encode_texts(docs, model_path, seed=3, dropout=0.3).drop("text").write.parquet(f"{tmp_path}/ids")
+    rows = decode_texts(spark.read.parquet(f"{tmp_path}/ids"), model_path).collect()
+    assert {r.doc: r.text for r in rows} == dict(enumerate(ODD_TEXTS)) and all(r.lossless for r in rows if r.text is not None)
