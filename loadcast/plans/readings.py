@@ -3,8 +3,8 @@
 from __future__ import annotations
 
 import datetime as dt
+import json
 
-from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -14,6 +14,7 @@ from loadcast.operators import daily as daily_ops
 from loadcast.operators import fill
 from loadcast.operators import readings as ops
 from loadcast.session import job_dir
+from loadcast.sources.results import commit_version, committed_version, new_version
 from loadcast.sources.tables import raw_readings, read_table, stored_readings
 
 CLEAN_COLUMNS = [METER, "datetime", "date", "date_raw", "time_raw", *MEASURES]
@@ -133,13 +134,23 @@ def write_clean(df: DataFrame, path: str) -> DataFrame:
     return spark.read.schema(df.schema).parquet(path).select(*CLEAN_COLUMNS)
 
 
-def clean_readings(spark: SparkSession, base: str) -> DataFrame:
-    """Clean reading table, written partitioned by day; returns the table as read back."""
-    return write_clean(clean(raw_readings(spark, base)), _clean_path(spark, base))
+def _reading_files(spark: SparkSession, base: str) -> str:
+    """What tells one state of the reading export from another: its files with their sizes and times of change."""
+    files = read_table(spark, base, "meter_readings").select("_metadata.file_path", "_metadata.file_size", "_metadata.file_modification_time").distinct()
+    found = files.agg(F.count("*").alias("files"), F.sum("file_size").alias("bytes"), F.bit_xor(F.xxhash64(*files.columns)).alias("hash")).first()
+    return json.dumps({"source": base.rstrip("/"), **found.asDict()}, sort_keys=True)
+
 
+def clean_readings(spark: SparkSession, base: str) -> DataFrame:
+    """Clean reading table, written partitioned by day; returns the table as read back.
 
-def _clean_path(spark: SparkSession, base: str) -> str:
-    return f"{job_dir(spark, 'clean_readings', base)}/readings"
+    Each run writes a new version and commits it with its row count and the
+    files it was made from. Earlier versions stay, for results that read them.
+    """
+    root, files, version = job_dir(spark, "clean_readings", base), _reading_files(spark, base), new_version()
+    readings = write_clean(clean(raw_readings(spark, base)), f"{root}/{version}/readings")
+    commit_version(spark, root, version, files, ["readings"])
+    return readings
 
 
 def unmetered_energy(spark: SparkSession, base: str) -> DataFrame:
@@ -177,12 +188,12 @@ def daily_features_from_clean(spark: SparkSession, base: str, first_day: dt.date
     """Daily features of the given days (all by default) from the table that ``clean_readings`` wrote.
 
     That table is stored by day, so no other day is read, and none has a
-    bearing on how gaps are filled. It is written first if it isn't there yet.
+    bearing on how gaps are filled. It is written first if it isn't there yet,
+    isn't whole, or was made from other files than the export has now.
     """
-    try:
-        readings = spark.read.parquet(_clean_path(spark, base))
-    except AnalysisException:
-        readings = clean_readings(spark, base)
+    root = job_dir(spark, "clean_readings", base)
+    version = committed_version(spark, root, _reading_files(spark, base), ["readings"])
+    readings = clean_readings(spark, base) if version is None else spark.read.parquet(f"{root}/{version}/readings")
     if first_day is not None:
         readings = readings.where(F.col("date") >= F.lit(first_day))
     if last_day is not None:

@@ -41,3 +41,14 @@ def test_daily_table_from_stored_readings(spark, data_root):
     first, last = dt.date(2022, 3, 1), dt.date(2022, 3, 31)
     days = [r.date for r in readings.daily_features_from_clean(spark, folder, first, last).select("date").distinct().collect()]
     assert days and first <= min(days) and max(days) <= last
+
+
+def test_daily_table_follows_new_readings(spark, data_root, tmp_path):
+    export = spark.read.parquet(f"{data_root}/sf0.001/meter_readings.parquet")
+    meters = [r[0] for r in export.select(METER).where(F.col(METER).isNotNull()).distinct().orderBy(METER).limit(2).collect()]
+    for n, meter in enumerate(meters, start=1):
+        export.where(F.col(METER) == meter).write.mode("append").parquet(f"{tmp_path}/meter_readings.parquet")
+        for _ in range(2):
+            daily = readings.daily_features_from_clean(spark, str(tmp_path))
+            assert {r[0] for r in daily.select(METER).distinct().collect()} == set(meters[:n])
+    assert len(meters) == 2 and len(list((tmp_path / "meter_readings.parquet").glob("*.parquet"))) >= 2
