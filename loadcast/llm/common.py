@@ -51,6 +51,11 @@ def spread(summary: DataFrame, *keys: str) -> DataFrame:
     return summary.repartition(F.xxhash64(*keys))
 
 
+def sent_if_small(table: DataFrame, rows: int = 1 << 22) -> DataFrame:
+    """``table`` (of a few numbers a row), to be sent to every task by a join that uses it, unless it has more than ``rows`` rows."""
+    return F.broadcast(table) if table.count() <= rows else table
+
+
 def word_count(text: str | Column) -> Column:
     """Number of words in a text; null has none."""
     text = F.col(text) if isinstance(text, str) else text

@@ -10,7 +10,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from loadcast.llm.common import spread, stored
+from loadcast.llm.common import sent_if_small, spread, stored
 from loadcast.llm.quality import rising_fit
 from loadcast.llm.rolling import _LOWER, column_bytes, mix, slices
 from loadcast.sources.tables import read_table
@@ -129,8 +129,8 @@ def _word_evidence(ratio: np.ndarray) -> np.ndarray:
     return np.log1p(TOXIC_WORDS * np.expm1(np.minimum(ratio, 50)))
 
 
-def _evidence_in_tasks(rows: DataFrame, ratios: DataFrame) -> DataFrame:
-    """``evidence`` of every ``row``, looked up in a table that each task holds."""
+def _evidence_in_tasks(docs: DataFrame, ratios: DataFrame) -> DataFrame:
+    """``docs`` with ``evidence``, looked up in a table that each task holds."""
     table = ratios.orderBy("gram").toPandas()
     known, ratio = np.append(table["gram"].to_numpy(np.int64), np.iinfo(np.int64).max), np.append(table["ratio"].to_numpy(np.float32), np.float32(0))
 
@@ -154,13 +154,14 @@ def _evidence_in_tasks(rows: DataFrame, ratios: DataFrame) -> DataFrame:
                     grams, first = word_grams(part, start, end)
                     evidence = _word_evidence(np.add.reduceat(look_up(grams), first, dtype=np.float64))
                     out[at + full] = np.add.reduceat(evidence, words[full]) / np.diff(words)[full]
-            yield pa.RecordBatch.from_arrays([batch["row"], pa.array(out)], ["row", "evidence"])
+            yield pa.RecordBatch.from_arrays([*batch.columns, pa.array(out)], [*batch.schema.names, "evidence"])
 
-    return rows.mapInArrow(weigh, "row long, evidence double")
+    kinds = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in docs.schema)
+    return docs.mapInArrow(weigh, f"{kinds}, evidence double")
 
 
-def _evidence_by_joins(rows: DataFrame, ratios: DataFrame) -> DataFrame:
-    """``evidence`` of every ``row`` from a table of any size: each different word is looked up once."""
+def _evidence_by_joins(docs: DataFrame, ratios: DataFrame) -> DataFrame:
+    """``docs`` with ``evidence`` from a table of any size: each different word is looked up once."""
 
     def words_of(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -173,7 +174,8 @@ def _evidence_by_joins(rows: DataFrame, ratios: DataFrame) -> DataFrame:
                     lists = pa.ListArray.from_arrays(pa.array(np.append(first, len(grams)), pa.int32()), pa.array(grams))
                     yield pa.RecordBatch.from_arrays([pa.array(row), lists], ["row", "grams"])
 
-    words = rows.mapInArrow(words_of, "row long, grams array<long>").groupBy("row", "grams").agg(F.count("*").alias("n"))
+    rows = stored(docs.select(F.struct("*").alias("doc"), F.monotonically_increasing_id().alias("row")), "toxicity")
+    words = rows.select("row", "doc.text").mapInArrow(words_of, "row long, grams array<long>").groupBy("row", "grams").agg(F.count("*").alias("n"))
     words = stored(words.withColumn("word", F.sha2(F.to_json("grams"), 256)), "toxicity")
     parts = words.groupBy("word").agg(F.first("grams").alias("grams")).select("word", F.explode("grams").alias("gram"))
     before = ratios.where("gram & 255 = 0").select(F.col("gram").alias("before"), F.col("ratio").alias("rest"))
@@ -181,11 +183,11 @@ def _evidence_by_joins(rows: DataFrame, ratios: DataFrame) -> DataFrame:
     ratio = F.sum(F.coalesce("ratio", "rest", F.lit(0.0)))
     evidence = parts.groupBy("word").agg(F.log1p(TOXIC_WORDS * F.expm1(F.least(ratio, F.lit(50.0)))).alias("evidence"))
     weighed = words.join(spread(evidence, "word"), "word").groupBy("row").agg((F.sum(F.col("evidence") * F.col("n")) / F.sum("n")).alias("evidence"))
-    return rows.select("row").join(weighed, "row", "left").withColumn("evidence", F.coalesce("evidence", F.lit(0.0)))
+    return rows.join(weighed, "row", "left").select("doc.*", F.coalesce("evidence", F.lit(0.0)).alias("evidence"))
 
 
-def _evidence(rows: DataFrame, ratios: DataFrame, table_rows: int) -> DataFrame:
-    return (_evidence_in_tasks if ratios.count() <= table_rows else _evidence_by_joins)(rows, ratios)
+def _evidence(docs: DataFrame, ratios: DataFrame, table_rows: int) -> DataFrame:
+    return (_evidence_in_tasks if ratios.count() <= table_rows else _evidence_by_joins)(docs, ratios)
 
 
 def _bin(evidence: Column) -> Column:
@@ -209,11 +211,10 @@ def fit_toxicity_model(docs: DataFrame, text_col: str = "text", label_col: str =
     curve over the same texts' evidence gives probabilities; without labelled
     texts every score is 0.
     """
-    rows = docs.where(F.col(label_col).isin(0, 1)).select(F.col(text_col).alias("text"), F.col(label_col).cast("int").alias("label"), F.monotonically_increasing_id().alias("row"))
-    rows = stored(rows, "toxicity")
+    rows = docs.where(F.col(label_col).isin(0, 1)).select(F.col(text_col).alias("text"), F.col(label_col).cast("int").alias("label"))
     ratios = stored(gram_ratios(stored(_gram_counts(rows), "toxicity")), "toxicity")
-    weighed = _evidence(rows.select("row", "text"), ratios, table_rows).join(rows.select("row", "label"), "row")
-    found = sorted(map(tuple, weighed.groupBy(_bin(F.col("evidence"))).agg(F.count("*"), F.sum("label")).collect()))
+    binned = _evidence(rows, ratios, table_rows).groupBy(_bin(F.col("evidence")))
+    found = sorted(map(tuple, binned.agg(F.count("*"), F.sum("label")).collect()))
     bins, n, toxic = np.array(found or [(0, 1, 0)], float).T
     return ToxicityModel(ratios, bins, rising_fit(n, toxic))
 
@@ -224,11 +225,13 @@ def score_toxicity(docs: DataFrame, model: ToxicityModel, text_col: str = "text"
     The evidence is the words' mean log-likelihood ratio, so it doesn't depend
     on a text's length. A text without letters, or null, has none.
     """
-    rows = stored(docs.drop("score").select(F.struct([c for c in docs.columns if c != "score"]).alias("doc"), F.monotonically_increasing_id().alias("row")), "toxicity")
+    others = [c for c in docs.columns if c not in ("score", text_col)]
+    rows = docs.select(F.struct(*others).alias("doc") if others else F.lit(0).alias("doc"), F.col(text_col).alias("text"))
+    weighed = _evidence(rows, model.ratios, table_rows)
     bounds, values = F.array(*map(F.lit, model.bins.tolist())), F.array(*map(F.lit, model.calibrated.tolist()))
     below = F.greatest(F.size(F.filter(bounds, lambda b: b <= _bin(F.col("evidence")))), F.lit(1))
-    evidence = _evidence(rows.select("row", F.col("doc")[text_col].alias("text")), model.ratios, table_rows)
-    return rows.join(evidence.select("row", F.element_at(values, below).alias("score")), "row").select("doc.*", "score")
+    kept = [F.col("text").alias(c) if c == text_col else F.col("doc")[c].alias(c) for c in docs.columns if c != "score"]
+    return weighed.select(*kept, F.element_at(values, below).alias("score"))
 
 
 def document_toxicity(spark: SparkSession, folder: str) -> DataFrame:
@@ -236,6 +239,6 @@ def document_toxicity(spark: SparkSession, folder: str) -> DataFrame:
     docs = read_table(spark, folder, "documents").select("doc_id", "text")
     part = F.crc32(F.col("doc_id").cast("string")) % 5
     labels = read_table(spark, folder, "labels").select("doc_id", F.col("toxic").alias("label"))
-    model = fit_toxicity_model(docs.where(part != 0).join(labels, "doc_id"))
+    model = fit_toxicity_model(docs.where(part != 0).join(sent_if_small(labels), "doc_id"))
     scored = score_toxicity(docs.withColumn("held_out", F.coalesce(part == 0, F.lit(False))), model).drop("text")
     return scored.withColumn("predicted", (F.col("score") >= 0.5).cast("int"))
