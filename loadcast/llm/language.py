@@ -20,13 +20,18 @@ SHARPNESS = 8.0  # how fast a bit's loss falls with the mean log-odds of a text'
 UNKNOWN = "und"
 
 
-def gram_buckets(data: np.ndarray) -> np.ndarray:
-    """Bucket of the n-gram that starts at each byte; A-Z count as lower case."""
+def gram_buckets(data: np.ndarray, bounds: np.ndarray) -> np.ndarray:
+    """Bucket of the n-gram that starts at each byte; A-Z count as lower case.
+
+    ``bounds`` are the texts' ends in ``data``. N-grams end with their text, so
+    the last ones are shorter.
+    """
     code = _LOWER_CODE[data]
+    left = np.repeat(bounds[1:], np.diff(bounds)) - np.arange(len(code))  # bytes from here to the text's end
     padded = np.append(code, np.zeros(GRAM - 1, np.uint64))
     out = code
     for k in range(1, GRAM):
-        out = out * np.uint64(0x9E3779B97F4A7C15) + padded[k : k + len(code)]
+        out = out * np.uint64(0x9E3779B97F4A7C15) + np.where(left > k, padded[k : k + len(code)], np.uint64(0))
     return (mix(out) & np.uint64(BUCKETS - 1)).astype(np.int32)
 
 
@@ -70,7 +75,7 @@ def fit_language_model(docs: DataFrame, text_col: str = "text", lang_col: str =
             data, bounds = column_bytes(batch["text"])
             langs = batch["lang"].to_pylist()
             for at, end, part, ends in slices(data, bounds):
-                buckets = gram_buckets(part)
+                buckets = gram_buckets(part, ends)
                 for lang, a, b in zip(langs[at:end], ends[:-1], ends[1:]):
                     totals[lang] = totals.get(lang, 0) + np.bincount(buckets[a:b], minlength=BUCKETS)
         for lang, counts in totals.items():
@@ -109,7 +114,7 @@ def predict_languages(docs: DataFrame, model: LanguageModel, text_col: str = "te
             for at, end, part, ends in slices(data, bounds):
                 full = np.flatnonzero(np.diff(ends))
                 if len(full):
-                    buckets = gram_buckets(part)
+                    buckets = gram_buckets(part, ends)
                     sums = np.stack([np.add.reduceat(w[buckets], ends[full], dtype=np.float64) for w in bits], axis=1)
                     margins[at + full] = sums / np.diff(ends)[full, None]
             loss = np.logaddexp(0, -SHARPNESS * margins[:, None, :] * model.words[None]).sum(axis=2)

@@ -64,7 +64,7 @@ def _running(rows: DataFrame, part: str, order: list[str], value: str, name: str
             .join(totals, ["source_no", part]).withColumn(name, F.col(name) + F.col("_before")).drop("_before"))
 
 
-def mix_sources(docs: DataFrame, id_col: str = "doc_id", source_col: str = "source", text_col: str = "text", weights: dict[str | None, float] | None = None, seed: int = 0) -> Mix:
+def mix_sources(docs: DataFrame, id_col: str = "doc_id", source_col: str = "source", text_col: str = "text", weights: dict[str | None, float] | None = None, seed: int = 0, key_col: str | None = None) -> Mix:
     """Mix all documents so that each source has its share of as many words as there are.
 
     A source's documents are shuffled and laid end to end, repeated up to
@@ -78,10 +78,12 @@ def mix_sources(docs: DataFrame, id_col: str = "doc_id", source_col: str = "sour
     ``rising_weights`` is the default. The list of sources must fit the driver,
     as the weights do. Null, empty and blank texts have no words and are never
     taken. Equal rows are mixed as rows of their own, and ids may be null. Other
-    columns are ignored. The same input files and seed give the same mix.
+    columns are ignored. The same rows and seed give the same mix, however the
+    rows are stored: their order follows a hash of their texts and of ``key_col``
+    (the id by default).
     """
     spark = docs.sparkSession
-    small = stored(docs.select(F.col(id_col).alias("id"), F.monotonically_increasing_id().alias("row"), word_count(text_col).alias("size"), F.col(source_col).alias("source")), "mix")
+    small = stored(docs.select(F.col(id_col).alias("id"), F.monotonically_increasing_id().alias("row"), F.xxhash64(F.lit(seed), F.col(key_col or id_col), text_col).alias("key"), word_count(text_col).alias("size"), F.col(source_col).alias("source")), "mix")
 
     found = {r["source"]: (r["size"], r["n"]) for r in small.groupBy("source").agg(F.sum("size").alias("size"), F.count("*").alias("n")).collect()}
     sizes = {s: size for s, (size, _) in found.items()}
@@ -96,12 +98,13 @@ def mix_sources(docs: DataFrame, id_col: str = "doc_id", source_col: str = "sour
 
     bits = max(1, (first - 1).bit_length())
     mirrored = F.conv(F.reverse(F.lpad(F.bin("id"), bits, "0")), 2, 10).cast("long")
-    ends = F.col("id") < F.col("first_slot") + F.col("slots")
-    slots = spark.range(first).join(F.broadcast(recipe), (F.col("id") >= F.col("first_slot")) & ends).select("source_no", mirrored.alias("position"), F.lit(1).alias("one"))
+    stretches = recipe.withColumn("from", F.explode(F.expr(f"filter(sequence(0, slots, {ROWS_TOGETHER}), x -> x < slots)"))).repartition("source_no", "from")
+    own = F.explode(F.sequence(F.col("first_slot") + F.col("from"), F.col("first_slot") + F.least(F.col("from") + ROWS_TOGETHER, "slots") - 1))
+    slots = stretches.select("source_no", own.alias("id")).select("source_no", mirrored.alias("position"), F.lit(1).alias("one"))
     slots = _running(slots.withColumn("part", F.expr(f"position div {ROWS_TOGETHER}")), "part", ["position"], "one", "block").select("source_no", "block", "position")
 
     parts = 1 + sum(n for _, n in found.values()) // ROWS_TOGETHER
-    laid = small.where("size > 0").withColumn("key", F.xxhash64(F.lit(seed), "row")).withColumn("part", F.pmod("key", F.lit(parts)))
+    laid = small.where("size > 0").withColumn("part", F.pmod("key", F.lit(parts)))
     laid = _running(laid, "part", ["key", "row"], "size", "start")
     turns = laid.withColumn("turn", F.explode(F.sequence(F.lit(0), F.lit(MAX_PASSES - 1))))
     turns = turns.withColumn("start", F.col("start") + F.col("turn") * F.col("source_size")).withColumn("end", F.least(F.col("start") + F.col("size"), "goal")).where("start < end")

@@ -37,6 +37,16 @@ def test_language_edge_cases(spark):
         assert min((a != b).sum() for i, a in enumerate(words) for b in words[:i]) >= 1
 
 
+def test_language_of_a_text_depends_on_nothing_else(spark):
+    rows = [(f"{w} {x} la", lang) for lang, words in {"fr": "le une dans", "es": "el una en", "de": "der eine im"}.items() for w in words.split() for x in words.split()]
+    model = fit_language_model(spark.createDataFrame(rows, "text string, lang string"))
+    seen = set()
+    for other in ["le", "el", "der", "dans eine", "x" * 50]:
+        texts = spark.createDataFrame([("la",), (other,), ("é",), ("a",)], "text string").coalesce(1)
+        seen.add(tuple((r.lang_pred, r.score) for r in predict_languages(texts, model).collect() if r.text != other))
+    assert len(seen) == 1
+
+
 def test_quality_of_held_out_documents(spark, data_root):
     labels = spark.read.parquet(f"{data_root}/sf0.01/labels.parquet")
     rows = document_quality(spark, f"{data_root}/sf0.01").where("held_out").join(labels, "doc_id").groupBy("quality").agg(F.avg("predicted")).collect()
@@ -81,6 +91,13 @@ def test_mix_reaches_its_targets_evenly(spark):
     assert mix_sources(docs.limit(0)).rows.count() == 0
 
 
+def test_mix_does_not_depend_on_how_rows_are_stored(spark):
+    rows = [(i if i % 10 else None, "ab"[i % 3 // 2], "w " * (i % 50 * 20)) for i in range(300)]
+    docs = spark.createDataFrame(rows, "doc_id int, source string, text string")
+    mixes = [Counter((r.id, r.size, r.taken) for r in mix_sources(x).rows.collect()) for x in (docs.coalesce(1), docs.repartition(7), docs.orderBy(F.desc("doc_id")))]
+    assert mixes[0] == mixes[1] == mixes[2]
+
+
 def test_shares_stop_at_three_passes():
     assert share_out({"a": 10, "b": 990}, {"a": 1, "b": 1}) == {"a": 30, "b": 970}
     assert share_out({"a": 0}, {"a": 1}) == {"a": 0}
