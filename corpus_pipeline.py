@@ -17,15 +17,17 @@ from loadcast.sources.tables import read_table
 
 
 def known_language(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Keep documents in a language that the labelled ones among them teach, and tell clearly."""
-    found = predict_languages(docs, fit_language_model(docs))
-    return found.where("lang_pred != 'und' and not ambiguous").select(*docs.columns)
+    """Keep documents in a language that the labelled ones among them teach, and tell clearly; those without letters go."""
+    found = predict_languages(docs.select(F.struct("*").alias("doc"), "text"), fit_language_model(docs))
+    return found.where("lang_pred != 'und' and not ambiguous").select("doc.*")
 
 
 def without_recurring_lines(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Drop recurring lines; a document that had nothing else goes."""
-    left = drop_recurring_lines(docs).where((F.col("lines_dropped") == 0) | (word_count("text") > 0)).drop("lines_dropped")
-    return left.withColumn("n_chars", F.length("text")).select(*docs.columns)
+    """Drop recurring lines; a document that had nothing else goes. ``n_chars`` follows the text."""
+    left = drop_recurring_lines(docs.select(F.struct("*").alias("doc"), "doc_id", "text"))
+    left = left.where((F.col("lines_dropped") == 0) | (word_count("text") > 0))
+    changed = {"text": F.col("text"), "n_chars": F.length("text").cast("long")}
+    return left.select(*[changed.get(c, F.col("doc")[c]).alias(c) for c in docs.columns])
 
 
 def _with_row(docs: DataFrame) -> DataFrame:
@@ -42,7 +44,7 @@ def without_near_copies(spark: SparkSession, docs: DataFrame, folder: str) -> Da
 def mixed(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Repeat or leave out documents so that sources have their shares; a document taken by half or more counts as taken."""
     rows = _with_row(docs)
-    taken = mix_sources(rows.select("row", "doc.source", "doc.text"), id_col="row").rows
+    taken = mix_sources(rows.select("row", "doc.doc_id", "doc.source", "doc.text"), id_col="row", key_col="doc_id").rows
     copies = taken.where("size > 0").select(F.col("id").alias("row"), F.round(F.col("taken") / F.col("size")).cast("int").alias("copies")).where("copies > 0")
     return rows.join(copies, "row").withColumn("copy", F.explode(F.sequence(F.lit(1), "copies"))).select("doc.*")
 
