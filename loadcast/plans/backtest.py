@@ -9,6 +9,8 @@ once per model and horizon; seeds are attached afterwards.
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -26,7 +28,7 @@ from loadcast.operators.weather import monthly_weather
 from loadcast.plans.usage import USAGE_COLUMNS
 from loadcast.plans.weather import site_weather_days, sites, stations
 from loadcast.session import job_dir
-from loadcast.sources.results import write_predictions, write_table
+from loadcast.sources.results import build, build_once, source_state, write_predictions, write_table
 from loadcast.sources.tables import read_table
 
 KEYS = [METER]
@@ -113,11 +115,18 @@ def naive_backtest(
     preds = naive_predictions(test, keys, day_col, target, horizons, input_days)
     seed_rows = F.explode(F.array(*[F.lit(s).cast("int") for s in seeds])).alias("seed")
     preds = preds.select(*keys, "model", "horizon", seed_rows, "sample_index", "step", "forecast_date", "ground_truth", "prediction")
-    write_predictions(preds, f"{out}/predictions")
-    written = preds.sparkSession.read.schema(preds.schema).parquet(f"{out}/predictions")
+    return write_runs(preds, out, keys)
+
+
+BACKTEST_TABLES = ["predictions", "metrics", "summary"]
+
+
+def write_runs(predictions: DataFrame, out: str, keys: list[str] = KEYS) -> DataFrame:
+    """Write predictions, and from them per-run metrics and the summary; returns the metrics as written."""
+    write_predictions(predictions, f"{out}/predictions")
+    written = predictions.sparkSession.read.schema(predictions.schema).parquet(f"{out}/predictions")
     metrics = write_table(run_metrics(written, keys).select(*keys, *METRIC_COLUMNS[1:]), f"{out}/metrics")
-    summary = report.metric_summary(run_ops.naive_run_defaults(metrics), keys)
-    write_table(summary, f"{out}/summary")
+    write_table(report.metric_summary(run_ops.naive_run_defaults(metrics), keys), f"{out}/summary")
     return metrics
 
 
@@ -126,10 +135,15 @@ def latest(spark: SparkSession, base: str) -> DataFrame:
     return latest_versions(df, [METER, "day"], "received_at", series_keys=[METER]).select(*USAGE_COLUMNS)
 
 
+def naive_runs(spark: SparkSession, base: str, on_short: str = "drop", how: Callable[..., str] = build_once) -> str:
+    """Folder of a naive backtest of the reads as they are now: an earlier one if there is one, unless ``how`` is ``build``."""
+    params = {"input_days": 90, "test_days": 365, "horizons": HORIZONS, "on_short": on_short} | source_state(spark, base, "daily_usage")
+    return how(spark, job_dir(spark, "backtest_naive", base), params, BACKTEST_TABLES, lambda out: naive_backtest(latest(spark, base), out, on_short=on_short))
+
+
 def backtest_naive(spark: SparkSession, base: str, on_short: str = "drop") -> DataFrame:
-    """Naive backtest of every meter at horizons 90 and 365 (seed 0)."""
-    out = job_dir(spark, "backtest_naive", base)
-    return naive_backtest(latest(spark, base), out, on_short=on_short).select(*METRIC_COLUMNS)
+    """Naive backtest of every meter at horizons 90 and 365 (seed 0). Each run writes a new version; earlier ones stay readable."""
+    return spark.read.parquet(f"{naive_runs(spark, base, on_short, build)}/metrics").select(*METRIC_COLUMNS)
 
 
 def backtest_naive_by_origin(spark: SparkSession, base: str) -> DataFrame:
@@ -168,11 +182,12 @@ def next_days(daily: DataFrame, metrics: DataFrame, input_days: int = 90) -> Dat
 def forecast_next_days(spark: SparkSession, base: str) -> DataFrame:
     """Forecast every meter's use for the 90 and 365 days after its newest read.
 
-    Writes the forecasts, and beside them the meters and horizons ``without_forecast``.
+    The best forecasters come from a finished backtest of the same reads, if
+    there is one. Writes the forecasts, and beside them the meters and horizons ``without_forecast``.
     """
     out = job_dir(spark, "forecast_next_days", base)
     daily = latest(spark, base)
-    forecasts = write_table(next_days(daily, backtest_naive(spark, base)), f"{out}/forecasts")
+    forecasts = write_table(next_days(daily, spark.read.parquet(f"{naive_runs(spark, base)}/metrics")), f"{out}/forecasts")
     wanted = daily.select(METER).distinct().withColumn("horizon", F.explode(F.array(*[F.lit(h) for h in HORIZONS])))
     write_table(wanted.join(forecasts.where("step = 1"), [METER, "horizon"], "left_anti"), f"{out}/without_forecast")
     return forecasts
@@ -199,9 +214,39 @@ def run_grid(spark: SparkSession, base: str) -> DataFrame:
     return grid
 
 
+def backtest_requests(spark: SparkSession, base: str) -> DataFrame:
+    """Backtest every accepted request for a naive forecaster on all meters.
+
+    All requests of a horizon are served by one run of its forecasters, which is
+    committed when it ends. So a suite that was stopped goes on with the
+    horizons it lacks, and runs on other reads are never taken for these.
+    Writes the requests' metrics and their summary; predictions stay with the
+    runs, by horizon and model.
+    """
+    grid, _ = run_ops.run_grid(read_table(spark, base, "run_requests"))
+    wanted = grid.where("is_baseline").select("request_id", "model", "horizon", "seed")
+    horizons = sorted(r["horizon"] for r in wanted.select("horizon").distinct().collect())  # days, 365 at most
+    root, state = job_dir(spark, "backtest_requests", base), source_state(spark, base, "daily_usage")
+    runs = None
+    for horizon in horizons:
+        params = {"input_days": 90, "test_days": 365, "horizon": horizon} | state
+        done = build_once(spark, f"{root}/runs", params, BACKTEST_TABLES, lambda out: naive_backtest(latest(spark, base), out, horizons=(horizon,)))
+        metrics = spark.read.parquet(f"{done}/metrics").drop("seed")
+        runs = metrics if runs is None else runs.unionByName(metrics)
+    columns = ["request_id", *METRIC_COLUMNS[:4], "windows", "cells", "mse", "mae"]
+    if runs is None:
+        return spark.createDataFrame([], "request_id long, meter_id string, model string, horizon int, seed int, windows int, cells long, mse double, mae double")
+
+    def write(out: str) -> None:
+        suite = write_table(wanted.join(runs, ["model", "horizon"]).select(*columns), f"{out}/metrics")
+        write_table(report.metric_summary(run_ops.naive_run_defaults(suite), KEYS), f"{out}/summary")
+
+    return spark.read.parquet(f"{build(spark, f'{root}/suites', state, ['metrics', 'summary'], write)}/metrics").select(*columns)
+
+
 def union_runs(spark: SparkSession, base: str) -> DataFrame:
-    """Naive backtest runs and archived learned runs as one run table."""
-    naive_runs = backtest_naive(spark, base)
+    """Naive backtest runs, finished earlier if the reads are the same, and archived learned runs as one run table."""
+    naive = spark.read.parquet(f"{naive_runs(spark, base)}/metrics")
     archived = report.canonicalise(read_table(spark, base, "run_metrics"))
     learned = archived.where(F.col("model").isin(run_ops.LEARNED_MODELS))
-    return run_ops.union_runs(naive_runs, learned, KEYS)
+    return run_ops.union_runs(naive, learned, KEYS)

@@ -14,7 +14,7 @@ from loadcast.operators.weather import monthly_weather
 from loadcast.plans.readings import clean, daily_table
 from loadcast.plans.weather import site_weather_days
 from loadcast.session import job_dir
-from loadcast.sources.results import commit_version, committed_version, new_version, write_table, write_table_set
+from loadcast.sources.results import build_once, source_state, write_table, write_table_set
 from loadcast.sources.tables import raw_readings, read_table
 from loadcast.sources.text import station_columns
 
@@ -102,7 +102,7 @@ SPLIT_TABLES = ["daily", "train", "test"]
 def load_or_prepare_splits(
     spark: SparkSession, base: str, test_days: int = 365, input_days: int = 90, out: str | None = None
 ) -> DataFrame:
-    """Reuse committed splits with the same T, L and source, otherwise rebuild and commit them.
+    """Reuse committed splits with the same T, L and reading files, otherwise rebuild and commit them.
 
     Each build writes a fresh version folder and is committed by appending
     one manifest row after all three tables are written, so a stop at any
@@ -111,15 +111,13 @@ def load_or_prepare_splits(
     Returns the full flagged table (weather mode none).
     """
     root = out or job_dir(spark, "load_or_prepare_splits", base)
-    params = json.dumps({"test_days": test_days, "input_days": input_days, "weather": "none", "source": base.rstrip("/")}, sort_keys=True)
-    version = committed_version(spark, root, params, SPLIT_TABLES)
-    if version is not None:
-        return spark.read.parquet(f"{root}/{version}/daily")
-    flagged = prepare(raw_readings(spark, base), test_days=test_days, input_days=input_days)
-    version = new_version()
-    columns = [c for c in flagged.columns if c not in ("in_train", "in_test")]
-    full = write_table(flagged, f"{root}/{version}/daily")
-    write_table(full.where("in_train").select(*columns), f"{root}/{version}/train")
-    write_table(full.where("in_test").select(*columns), f"{root}/{version}/test")
-    commit_version(spark, root, version, params, SPLIT_TABLES)
-    return spark.read.schema(flagged.schema).parquet(f"{root}/{version}/daily")
+    params = {"test_days": test_days, "input_days": input_days, "weather": "none"} | source_state(spark, base, "meter_readings")
+
+    def write(version: str) -> None:
+        flagged = prepare(raw_readings(spark, base), test_days=test_days, input_days=input_days)
+        columns = [c for c in flagged.columns if c not in ("in_train", "in_test")]
+        full = write_table(flagged, f"{version}/daily")
+        write_table(full.where("in_train").select(*columns), f"{version}/train")
+        write_table(full.where("in_test").select(*columns), f"{version}/test")
+
+    return spark.read.parquet(f"{build_once(spark, root, params, SPLIT_TABLES, write)}/daily")

@@ -3,9 +3,10 @@
 from __future__ import annotations
 
 import datetime as dt
-import json
+from collections.abc import Callable
+from urllib.parse import unquote
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from loadcast.columns import CALENDAR, DAILY_MEASURES, MEASURES, METER
@@ -13,8 +14,8 @@ from loadcast.functions.parsing import is_reading_time, reading_day
 from loadcast.operators import daily as daily_ops
 from loadcast.operators import fill
 from loadcast.operators import readings as ops
-from loadcast.session import job_dir
-from loadcast.sources.results import commit_version, committed_version, new_version
+from loadcast.session import job_dir, scratch_dir
+from loadcast.sources.results import build, build_once, source_state, write_table
 from loadcast.sources.tables import raw_readings, read_table, stored_readings
 
 CLEAN_COLUMNS = [METER, "datetime", "date", "date_raw", "time_raw", *MEASURES]
@@ -29,8 +30,12 @@ def parsed_readings(raw: DataFrame) -> DataFrame:
 
 
 def clean(raw: DataFrame) -> DataFrame:
-    """The clean reading table: parsed, coerced and gap-filled in elapsed time per meter."""
-    df = parsed_readings(raw)
+    """The clean reading table: parsed, coerced and gap-filled in elapsed time per meter.
+
+    The parsed readings are written first, because the fill reads them twice.
+    """
+    df = parsed_readings(raw).select(*CLEAN_COLUMNS)
+    df = write_table(df, scratch_dir(raw.sparkSession, "parsed-readings"))
     df = fill.interpolate_time(df, [METER], "datetime", MEASURES, bucket_col="date")
     return df.select(*CLEAN_COLUMNS)
 
@@ -65,18 +70,26 @@ def coerce_numeric(spark: SparkSession, base: str) -> DataFrame:
 def limit_readings(spark: SparkSession, base: str, n: int = 10000) -> DataFrame:
     """The first ``n`` raw rows in stored order, with their 0-based ``file_row``.
 
-    Files are taken in path order. Each file can contribute at most ``n``
-    rows, so rows are first cut by their index within the file; a small
-    table of per-file counts then gives each file its offset.
+    Files are taken in path order, and only as many as hold ``n`` rows are read.
     """
-    path = f"{base.rstrip('/')}/meter_readings.parquet"
-    return first_rows(stored_readings(spark, path), n)
+    return first_rows(stored_readings(spark, first_files(spark, f"{base.rstrip('/')}/meter_readings.parquet", n)), n)
+
+
+def first_files(spark: SparkSession, path: str, n: int) -> list[str]:
+    """The first files of a Parquet table, in path order, that together have at least ``n`` rows; all if there aren't as many.
+
+    Rows are counted from the files' footers, one more file, then two, then four.
+    """
+    files = sorted(spark.read.parquet(path).inputFiles())
+    taken, rows, step = 0, 0, 1
+    while rows < n and taken < len(files):
+        rows += spark.read.parquet(*map(unquote, files[taken : taken + step])).count()
+        taken, step = taken + step, 2 * step
+    return [unquote(f) for f in files[: max(1, taken)]]
 
 
 def first_rows(stored: DataFrame, n: int) -> DataFrame:
     """First ``n`` rows of a table with ``file_path`` and ``row_index``, in file order."""
-    from pyspark.sql import Window
-
     head = stored.where(F.col("row_index") < n)
     counts = stored.groupBy("file_path").agg(F.count(F.lit(1)).alias("_rows"))
     before = Window.orderBy("file_path").rowsBetween(Window.unboundedPreceding, -1)
@@ -120,25 +133,14 @@ def day_bucket(spark: SparkSession, base: str) -> DataFrame:
     return parsed_readings(raw_readings(spark, base)).select(METER, "datetime", "date")
 
 
-METER_GROUPS = 4  # files of a day in the clean reading table
-
-
 def write_clean(df: DataFrame, path: str) -> DataFrame:
     """Write the clean reading table partitioned by day and read it back.
 
-    Rows are dealt out by day and one of a few groups of meters first, so a day
-    has a few files and a busy day is split across tasks.
+    Spark gathers each day's rows in one task, so that a day is one file, and
+    adaptive execution splits the days that are too large for that.
     """
-    spark = df.sparkSession
-    df.repartition("date", F.pmod(F.xxhash64(METER), F.lit(METER_GROUPS))).write.mode("overwrite").partitionBy("date").parquet(path)
-    return spark.read.schema(df.schema).parquet(path).select(*CLEAN_COLUMNS)
-
-
-def _reading_files(spark: SparkSession, base: str) -> str:
-    """What tells one state of the reading export from another: its files with their sizes and times of change."""
-    files = read_table(spark, base, "meter_readings").select("_metadata.file_path", "_metadata.file_size", "_metadata.file_modification_time").distinct()
-    found = files.agg(F.count("*").alias("files"), F.sum("file_size").alias("bytes"), F.bit_xor(F.xxhash64(*files.columns)).alias("hash")).first()
-    return json.dumps({"source": base.rstrip("/"), **found.asDict()}, sort_keys=True)
+    df.hint("rebalance", F.col("date")).write.mode("overwrite").partitionBy("date").parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path).select(*CLEAN_COLUMNS)
 
 
 def clean_readings(spark: SparkSession, base: str) -> DataFrame:
@@ -147,10 +149,14 @@ def clean_readings(spark: SparkSession, base: str) -> DataFrame:
     Each run writes a new version and commits it with its row count and the
     files it was made from. Earlier versions stay, for results that read them.
     """
-    root, files, version = job_dir(spark, "clean_readings", base), _reading_files(spark, base), new_version()
-    readings = write_clean(clean(raw_readings(spark, base)), f"{root}/{version}/readings")
-    commit_version(spark, root, version, files, ["readings"])
-    return readings
+    return _stored_clean(spark, base, build)
+
+
+def _stored_clean(spark: SparkSession, base: str, how: Callable[..., str]) -> DataFrame:
+    """The clean reading table of a version that ``how`` (``build`` or ``build_once``) gives."""
+    root, state = job_dir(spark, "clean_readings", base), source_state(spark, base, "meter_readings")
+    version = how(spark, root, state, ["readings"], lambda out: write_clean(clean(raw_readings(spark, base)), f"{out}/readings"))
+    return spark.read.parquet(f"{version}/readings").select(*CLEAN_COLUMNS)
 
 
 def unmetered_energy(spark: SparkSession, base: str) -> DataFrame:
@@ -191,9 +197,7 @@ def daily_features_from_clean(spark: SparkSession, base: str, first_day: dt.date
     bearing on how gaps are filled. It is written first if it isn't there yet,
     isn't whole, or was made from other files than the export has now.
     """
-    root = job_dir(spark, "clean_readings", base)
-    version = committed_version(spark, root, _reading_files(spark, base), ["readings"])
-    readings = clean_readings(spark, base) if version is None else spark.read.parquet(f"{root}/{version}/readings")
+    readings = _stored_clean(spark, base, build_once)
     if first_day is not None:
         readings = readings.where(F.col("date") >= F.lit(first_day))
     if last_day is not None:

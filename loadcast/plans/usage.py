@@ -15,6 +15,7 @@ from loadcast.operators import scaling
 from loadcast.operators import split as split_ops
 from loadcast.operators import windows as win
 from loadcast.session import job_dir
+from loadcast.sources.keyed import KeyedTable
 from loadcast.sources.results import write_table_set
 from loadcast.sources.tables import read_table
 
@@ -42,11 +43,10 @@ def test_windows(spark: SparkSession, base: str, horizon: int = H_DAYS, features
 
 def upsert_daily_usage(spark: SparkSession, base: str) -> DataFrame:
     """Merge all daily reads into an empty keyed table; returns the merged table."""
-    from loadcast.sources.keyed import KeyedTable
-
-    table = KeyedTable(f"{job_dir(spark, 'upsert_daily_usage', base)}/usage", [METER, "day"], "received_at", "day")
-    table.reset(spark, read_table(spark, base, "daily_usage").select(*USAGE_COLUMNS).schema)
-    table.merge(read_table(spark, base, "daily_usage").select(*USAGE_COLUMNS))
+    reads = read_table(spark, base, "daily_usage").select(*USAGE_COLUMNS)
+    table = KeyedTable(f"{job_dir(spark, 'upsert_daily_usage', base)}/usage", [METER, "day"], "received_at", "day", reads.schema)
+    table.reset(spark)
+    table.merge(reads)
     return table.read(spark).select(*USAGE_COLUMNS)
 
 

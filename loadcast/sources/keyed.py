@@ -1,70 +1,72 @@
 """A Parquet table keyed by series and day, merged batch by batch.
 
-Rows are stored in one folder per month of their day. A merge reads only
-the months its batch touches (partition pruning), keeps the latest version
-per key over old and new rows, cuts the lineage with a reliable checkpoint
-in the shared checkpoint folder, and overwrites just those months. Months
-the batch does not touch are never rewritten. Merging a batch is
-idempotent: applying it again, in any order or split, gives the same table.
+A merge writes new versions of the months its batch touches and then commits
+them with one small file, which lists the version of every month. So a merge
+takes effect as a whole or not at all: after a stop the table is as it was, and
+the batch can be merged again. Merging a batch twice, in any order or split,
+gives the same table. Earlier versions stay, for readers that still use them.
+One writer at a time is expected.
 """
 
 from __future__ import annotations
 
+import json
+
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from loadcast.operators.daily import latest_versions
-from loadcast.session import shared_dir
+from loadcast.session import scratch_dir
+from loadcast.sources.results import new_version, write_table
 
 PART = "_month"
 
 
 class KeyedTable:
-    def __init__(self, path: str, keys: list[str], version_col: str, day_col: str):
+    def __init__(self, path: str, keys: list[str], version_col: str, day_col: str, schema: T.StructType):
         self.path = path
         self.keys = keys
         self.version_col = version_col
         self.day_col = day_col
-        self.schema: T.StructType | None = None
-
-    def _stored_schema(self, schema: T.StructType) -> T.StructType:
-        return T.StructType(list(schema.fields) + [T.StructField(PART, T.StringType())])
-
-    def reset(self, spark: SparkSession, schema: T.StructType) -> None:
-        """Replace the table by an empty one with this schema."""
         self.schema = schema
-        empty = spark.createDataFrame([], self._stored_schema(schema))
-        empty.write.mode("overwrite").partitionBy(PART).parquet(self.path)
 
-    def _stored(self, spark: SparkSession) -> DataFrame:
+    def _newest(self, spark: SparkSession) -> tuple[int, dict[str, str]]:
+        """Number of the last commit, and the folder of every month as of then."""
         try:
-            return spark.read.schema(self._stored_schema(self.schema)).parquet(self.path)
+            row = spark.read.schema("number long, months string").json(f"{self.path}/_commits").orderBy(F.desc("number")).first()
         except AnalysisException:
-            return spark.createDataFrame([], self._stored_schema(self.schema))
+            row = None
+        return (row["number"], json.loads(row["months"])) if row else (0, {})
+
+    def _commit(self, spark: SparkSession, number: int, months: dict[str, str]) -> None:
+        row = spark.createDataFrame([(number, json.dumps(months, sort_keys=True))], "number long, months string")
+        row.coalesce(1).write.mode("append").json(f"{self.path}/_commits")
+
+    def _read(self, spark: SparkSession, months: dict[str, str]) -> DataFrame:
+        if not months:
+            return spark.createDataFrame([], self.schema)
+        return spark.read.schema(self.schema).parquet(*[f"{self.path}/{version}/{PART}={month}" for month, version in sorted(months.items())])
+
+    def reset(self, spark: SparkSession) -> None:
+        """Make the table empty."""
+        self._commit(spark, self._newest(spark)[0] + 1, {})
 
     def read(self, spark: SparkSession) -> DataFrame:
-        return self._stored(spark).drop(PART)
+        return self._read(spark, self._newest(spark)[1])
 
     def merge(self, batch: DataFrame) -> None:
-        spark = batch.sparkSession
-        shared_dir(spark)
-        if self.schema is None:
-            self.schema = batch.schema
-        cols = [f.name for f in self.schema.fields]
-        new = batch.select(*cols).withColumn(PART, F.date_format(F.col(self.day_col), "yyyyMM"))
-        # Months are bounded by the calendar span, so their list is small.
-        months = [r[0] for r in new.select(PART).distinct().collect()]
-        if not months:
+        """Add a batch's rows; of rows with equal keys the latest version stays."""
+        spark, columns = batch.sparkSession, self.schema.fieldNames()
+        month = F.date_format(F.col(self.day_col), "yyyyMM").alias(PART)
+        new = write_table(batch.select(*columns), scratch_dir(spark, "merge"))  # so that the batch is computed once
+        touched = [r[0] for r in new.select(month).distinct().collect()]  # bounded by the calendar
+        if not touched:
             return
-        old = self._stored(spark).where(F.col(PART).isin(months))
-        merged = latest_versions(old.unionByName(new), [*self.keys, PART], self.version_col)
-        merged = merged.select(*cols, PART).checkpoint(eager=True)
-        (
-            merged.repartition(PART, *self.keys)
-            .write.mode("overwrite")
-            .option("partitionOverwriteMode", "dynamic")
-            .partitionBy(PART)
-            .parquet(self.path)
-        )
+        number, months = self._newest(spark)
+        old = self._read(spark, {m: v for m, v in months.items() if m in touched})
+        merged, version = latest_versions(old.unionByName(new), self.keys, self.version_col), new_version()
+        merged = merged.select(*columns, month)
+        merged.repartition(PART, *self.keys).write.partitionBy(PART).parquet(f"{self.path}/{version}")
+        self._commit(spark, number + 1, months | {m: version for m in touched})

@@ -3,13 +3,17 @@
 from __future__ import annotations
 
 import datetime as dt
+import json
 import uuid
+from collections.abc import Callable
 
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from loadcast.sources.tables import read_table
+
 
 def write_table(df: DataFrame, path: str, text: bool = False, partition_by: list[str] | None = None) -> DataFrame:
     """Overwrite ``path`` with ``df`` (Parquet, or headed ';' text) and return it read back typed."""
@@ -77,6 +81,30 @@ def commit_version(spark: SparkSession, root: str, version: str, params: str, ta
     spark.createDataFrame(row, MANIFEST_SCHEMA).coalesce(1).write.mode("append").json(f"{root}/_manifest")
 
 
+def source_state(spark: SparkSession, base: str, *tables: str) -> dict[str, str]:
+    """What tells one state of the given tables from another: their files with sizes and times of change."""
+    state = {"source": base.rstrip("/")}
+    for name in tables:
+        files = read_table(spark, base, name).select("_metadata.file_path", "_metadata.file_size", "_metadata.file_modification_time").distinct()
+        found = files.agg(F.count("*").alias("files"), F.sum("file_size").alias("bytes"), F.bit_xor(F.xxhash64(*files.columns)).alias("hash")).first()
+        state[name] = " ".join(str(x) for x in found)
+    return state
+
+
+def build(spark: SparkSession, root: str, params: dict, tables: list[str], write: Callable[[str], object]) -> str:
+    """Have ``write`` fill a new version folder with ``tables``, commit it, and return it. Earlier versions stay, for results that read them."""
+    version = new_version()
+    write(f"{root}/{version}")
+    commit_version(spark, root, version, json.dumps(params, sort_keys=True), tables)
+    return f"{root}/{version}"
+
+
+def build_once(spark: SparkSession, root: str, params: dict, tables: list[str], write: Callable[[str], object]) -> str:
+    """The newest whole version made with the same ``params``, or else a new one, as ``build`` makes it."""
+    version = committed_version(spark, root, json.dumps(params, sort_keys=True), tables)
+    return build(spark, root, params, tables, write) if version is None else f"{root}/{version}"
+
+
 PREDICTION_SCHEMA = T.StructType(
     [
         T.StructField("run_id", T.LongType()),

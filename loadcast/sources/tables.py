@@ -20,9 +20,9 @@ def raw_readings(spark: SparkSession, base: str) -> DataFrame:
     return missing_to_null(df, [c for c in df.columns if c != "meter_id"])
 
 
-def stored_readings(spark: SparkSession, path: str) -> DataFrame:
+def stored_readings(spark: SparkSession, files: list[str]) -> DataFrame:
     """Raw readings with their file and 0-based row position in the stored file."""
-    df = spark.read.parquet(path)
+    df = spark.read.parquet(*files)
     cols = df.columns
     return missing_to_null(
         df.select(

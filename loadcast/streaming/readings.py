@@ -2,13 +2,12 @@
 
 from __future__ import annotations
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
 from loadcast.columns import AVERAGED, MEASURES, METER
 from loadcast.operators import readings as ops
-from loadcast.sources.keyed import KeyedTable
 from loadcast.sources.text import READING_SCHEMA
 
 READING_COLUMNS = [METER, "datetime", "date", *MEASURES]
@@ -42,14 +41,14 @@ def _run(query, trigger_once: bool) -> None:
         query.awaitTermination()
 
 
-def ingest_readings(spark: SparkSession, landing: str, out: str, checkpoints: str, trigger_once: bool = True) -> DataFrame:
+def ingest_readings(spark: SparkSession, landing: str, out: str, checkpoints: str, trigger_once: bool = True, files_per_batch: int | None = None) -> DataFrame:
     """Append parsed readings to ``out/readings`` and quarantine unparseable rows in ``out/quarantine``.
 
     Both sinks are Parquet file sinks, whose commit log makes each file's
     rows land exactly once across restarts from ``checkpoints``. Readings
     are not filled here: a later file may still fill a gap.
     """
-    parsed = parse_stream(reading_stream(spark, landing))
+    parsed = parse_stream(reading_stream(spark, landing, files_per_batch))
     trigger = {"availableNow": True} if trigger_once else {"processingTime": "30 seconds"}
     good = (
         parsed.where(F.col("datetime").isNotNull())
@@ -71,39 +70,42 @@ def ingest_readings(spark: SparkSession, landing: str, out: str, checkpoints: st
     )
     _run(good, trigger_once)
     _run(bad, trigger_once)
-    return spark.read.parquet(f"{out}/readings").select(*READING_COLUMNS)
+    kinds = [f"{METER} string", "datetime timestamp_ntz", "date date", *[f"{c} double" for c in MEASURES]]
+    try:
+        return spark.read.schema(", ".join(kinds)).parquet(f"{out}/readings")
+    except AnalysisException:  # nothing has arrived yet
+        return spark.createDataFrame([], ", ".join(kinds))
 
 
-def daily_running_totals(spark: SparkSession, landing: str, out: str, checkpoints: str, trigger_once: bool = True) -> DataFrame:
+def daily_running_totals(spark: SparkSession, landing: str, out: str, checkpoints: str, trigger_once: bool = True, files_per_batch: int | None = None) -> DataFrame:
     """Per meter and day: reading count, sums and means, updated as readings stream in.
 
-    Late rows update their own day, however late they arrive, so the
-    aggregation keeps one state row per meter and day (no watermark). Each
-    micro-batch emits the days it changed with their new totals, and those
-    rows replace the stored ones in a keyed table; totals are absolute, so
-    replaying a batch after a restart writes the same values again.
+    Each batch writes its own part of the totals below ``out/parts``, and reading
+    adds the parts up. So the stream keeps no state, late rows count for their
+    day however late they arrive, and a batch that is replayed after a restart
+    replaces its part.
     """
-    parsed = parse_stream(reading_stream(spark, landing)).where(F.col("datetime").isNotNull())
-    totals = parsed.groupBy(METER, "date").agg(
-        F.count(F.lit(1)).alias("readings"),
-        *[F.coalesce(F.sum(c), F.lit(0.0)).alias(c) for c in DAILY_SUMS],
-        *[F.avg(c).alias(c) for c in AVERAGED],
-    )
-    table = KeyedTable(f"{out}/daily", [METER, "date"], "batch_version", "date")
+    values = [*DAILY_SUMS, *AVERAGED]
 
-    def merge(batch: DataFrame, batch_id: int) -> None:
-        table.merge(batch.withColumn("batch_version", F.lit(batch_id).cast("bigint")))
+    def add(batch: DataFrame, batch_id: int) -> None:
+        known = [F.count(c).alias(f"{c}_known") for c in AVERAGED]
+        part = batch.groupBy(METER, "date").agg(F.count(F.lit(1)).alias("readings"), *[F.sum(c).alias(c) for c in values], *known)
+        part.write.mode("overwrite").parquet(f"{out}/parts/batch={batch_id}")
 
+    parsed = parse_stream(reading_stream(spark, landing, files_per_batch)).where(F.col("datetime").isNotNull())
     trigger = {"availableNow": True} if trigger_once else {"processingTime": "30 seconds"}
-    query = (
-        totals.writeStream.outputMode("update")
-        .foreachBatch(merge)
-        .option("checkpointLocation", f"{checkpoints}/daily")
-        .trigger(**trigger)
-        .start()
-    )
+    query = parsed.writeStream.foreachBatch(add).option("checkpointLocation", f"{checkpoints}/daily").trigger(**trigger).start()
     _run(query, trigger_once)
-    cols = [METER, "date", "readings", *DAILY_SUMS, *AVERAGED]
-    schema = totals.schema.add("batch_version", T.LongType())
-    table.schema = schema
-    return table.read(spark).select(*cols)
+    return read_running_totals(spark, out)
+
+
+def read_running_totals(spark: SparkSession, out: str) -> DataFrame:
+    """The totals that ``daily_running_totals`` has written so far."""
+    kinds = [f"{METER} string", "date date", "readings long", *[f"{c} double" for c in (*DAILY_SUMS, *AVERAGED)], *[f"{c}_known long" for c in AVERAGED]]
+    try:
+        parts = spark.read.schema(", ".join(kinds)).parquet(f"{out}/parts")
+    except AnalysisException:  # nothing has arrived yet
+        parts = spark.createDataFrame([], ", ".join(kinds))
+    sums = [F.coalesce(F.sum(c), F.lit(0.0)).alias(c) for c in DAILY_SUMS]
+    means = [F.try_divide(F.sum(c), F.sum(f"{c}_known")).alias(c) for c in AVERAGED]
+    return parts.groupBy(METER, "date").agg(F.sum("readings").alias("readings"), *sums, *means)

@@ -26,8 +26,7 @@ def upsert_usage(spark: SparkSession, landing: str, out: str, checkpoints: str,
     restart from ``checkpoints`` leaves the table unchanged. A batch takes all
     files that have landed, or at most ``files_per_batch``.
     """
-    table = KeyedTable(f"{out}/usage", [METER, "day"], "received_at", "day")
-    table.schema = USAGE_SCHEMA
+    table = KeyedTable(f"{out}/usage", [METER, "day"], "received_at", "day", USAGE_SCHEMA)
 
     def merge(batch: DataFrame, batch_id: int) -> None:
         table.merge(batch.select(*USAGE_SCHEMA.fieldNames()))

@@ -187,28 +187,31 @@ def test_multiscale_stats_and_patches(spark):
 
 
 def test_station_weighting(spark):
-    rows = [("near", "201001", 48.7786, 2.2906, 100.0, 4.0, 2.0, 1.0, 3.0), ("far", "201001", 48.8786, 2.3906, 1000.0, 14.0, 12.0, 11.0, 13.0), ("nopos", "201001", None, 2.0, 5000.0, 1.0, 1.0, 1.0, 1.0)]
-    st = spark.createDataFrame(rows, "NUM_POSTE string, AAAAMM string, LAT double, LON double, RR double, NBJRR1 double, NBJRR5 double, NBJRR10 double, NBJBROU double")
+    # Made-up stations: one at the default place with weight 1, one 10 km north of it with weight 1/100.
+    north = 48.7786 + math.degrees(10 / 6371)
+    rows = [("here", "202207", 48.7786, 2.2906, 50.0, 2.0), ("north", "202207", north, 2.2906, 5050.0, 12.0), ("nowhere", "202207", 48.0, None, 9000.0, 30.0)]
+    st = spark.createDataFrame(rows, "NUM_POSTE string, AAAAMM string, LAT double, LON double, RR double, NBJRR1 double").withColumns({c: F.col("NBJRR1") for c in ("NBJRR5", "NBJRR10", "NBJBROU")})
     r = weather.idw_monthly(st).collect()[0]
-    assert r.weather_rain_mm == pytest.approx(10.504974, abs=1e-5)
-    assert r.weather_fog_days == pytest.approx(3.056108, abs=1e-5)
-    one = weather.idw_monthly(st.where("NUM_POSTE = 'near'").withColumn("RR", F.lit(123.0))).collect()[0]
-    assert one.weather_rain_mm == pytest.approx(12.3)
+    assert r.weather_rain_mm == pytest.approx((5 + 505 / 100) / 1.01, rel=1e-4)
+    assert r.weather_fog_days == pytest.approx((2 + 12 / 100) / 1.01, rel=1e-4)
+    assert weather.idw_monthly(st.where("NUM_POSTE = 'north'")).collect()[0].weather_rain_mm == pytest.approx(505)
     d = st.select(weather.haversine_km(F.lit(48.7786), F.lit(2.2906), F.col("LAT"), F.col("LON")).alias("d")).collect()
-    assert d[1].d == pytest.approx(13.312668, abs=1e-5)
+    assert d[0].d == 0 and d[1].d == pytest.approx(10, rel=1e-4) and d[2].d is None
 
 
 def test_monthly_join_fills_missing_month_by_position(spark):
-    days = spark.createDataFrame([("a", dt.date(2010, 1, 31) + dt.timedelta(days=i)) for i in range(30)], "meter_id string, day date")
-    monthly = spark.createDataFrame([("201001", 0.0, 0.0, 0.0, 0.0, 0.0), ("201003", 29.0, 0.0, 0.0, 0.0, 0.0)], "month string, weather_rain_mm double, weather_rain_days_1mm double, weather_rain_days_5mm double, weather_rain_days_10mm double, weather_fog_days double")
+    # Made-up rain: March has 10, May 41, and April's 30 days lie between them.
+    columns = "month string, weather_rain_mm double"
+    rest = {c: F.lit(0.0) for c in ("weather_rain_days_1mm", "weather_rain_days_5mm", "weather_rain_days_10mm", "weather_fog_days")}
+    monthly = spark.createDataFrame([("202203", 10.0), ("202205", 41.0)], columns).withColumns(rest)
+    days = spark.createDataFrame([("m", dt.date(2022, 3, 31) + dt.timedelta(days=i)) for i in range(32)], "meter_id string, day date")
     out = weather.join_monthly_covariates(days, monthly, ["meter_id"], "day", 0).orderBy("day").collect()
-    assert [r.weather_rain_mm for r in out[1:29]] == pytest.approx([float(i) for i in range(1, 29)])
-    lag = spark.createDataFrame([("201001", 10.0, 4.0, 2.0, 1.0, 3.0), ("201002", 20.0, 5.0, 3.0, 2.0, 4.0)], monthly.schema)
-    feb = spark.createDataFrame([("a", dt.date(2010, 2, 1)), ("a", dt.date(2010, 2, 2))], "meter_id string, day date")
-    assert [r.weather_rain_mm for r in weather.join_monthly_covariates(feb, lag, ["meter_id"], "day", 0).collect()] == [20, 20]
-    assert [r.weather_rain_mm for r in weather.join_monthly_covariates(feb, lag, ["meter_id"], "day", 1).collect()] == [10, 10]
+    assert [r.weather_rain_mm for r in out] == pytest.approx([10.0 + i for i in range(32)])
+    summer = spark.createDataFrame([("202207", 7.0), ("202208", 9.0)], columns).withColumns(rest)
+    august = spark.createDataFrame([("m", dt.date(2022, 8, 15))], "meter_id string, day date")
+    assert [weather.join_monthly_covariates(august, summer, ["meter_id"], "day", lag).first().weather_rain_mm for lag in (0, 1)] == [9, 7]
     with pytest.raises(ValueError):
-        weather.join_monthly_covariates(feb, lag, ["meter_id"], "day", -1)
+        weather.join_monthly_covariates(august, summer, ["meter_id"], "day", -1)
 
 
 def test_latest_versions_is_order_free(spark):

@@ -80,7 +80,7 @@ def test_quarantine_and_parsing_share_out_all_readings(spark, data_root):
         assert {r[0] for r in bad.select("failed").distinct().collect()} <= {"Date", "Time", "both"}
 
 
-def test_select_features_names_the_target_first_and_in_fixed_order(spark, data_root):
-    rows = select_features(spark, f"{data_root}/sf0.001").collect()
-    names = [v for r in rows for v in r if isinstance(v, str)]
-    assert "global_active_power" in names and len(names) == len(set(names))
+def test_select_features_keep_their_order_whatever_the_tables(spark, tmp_path):
+    names = ["voltage", "sub_metering_2", "other", "global_active_power", "global_reactive_power"]
+    spark.range(1).select(*[F.lit(1.0).alias(c) for c in names]).write.parquet(f"{tmp_path}/daily_usage.parquet")
+    assert [tuple(r) for r in select_features(spark, str(tmp_path)).collect()] == list(enumerate(["global_active_power", "global_reactive_power", "voltage", "sub_metering_2"]))
