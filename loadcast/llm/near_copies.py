@@ -18,6 +18,7 @@ from loadcast.sources.tables import read_table
 BAND_ROWS = 5  # signature coordinates of a band
 MISSED = 1e-6  # chance that a pair just at the threshold shares no band
 BLOCK_SHINGLES = 400_000  # of the documents compared in one task, on either side
+BLOCK_TEXTS = 1_500  # documents on either side; a task compares each pair of them
 
 
 def shingle_sets(texts: pa.Array, words: int) -> Iterator[list[np.ndarray]]:
@@ -76,18 +77,18 @@ def linked_to(sets: list[np.ndarray], percent: int) -> np.ndarray:
     shared = np.bincount(column) > 1
     number = np.cumsum(shared) - 1
     owner, column = owner[shared[column]], number[column[shared[column]]]
-    common = np.zeros((len(sets), len(sets)), np.int64)
+    common = np.zeros((len(sets), len(sets)), np.float32)  # whole numbers, far below 2**24
     step = max(1, 4_000_000 // len(sets))
     for a in range(0, int(number[-1]) + 1 if len(number) else 0, step):
         lo, hi = np.searchsorted(column, [a, a + step])
         present = np.zeros((len(sets), min(step, int(number[-1]) + 1 - a)), np.float32)
         present[owner[lo:hi], column[lo:hi] - a] = 1
-        common += (present @ present.T).astype(np.int64)
-    links = 100 * common >= percent * (sizes[:, None] + sizes[None, :] - common)
+        common += present @ present.T
+    links = np.stack([(100 + percent) * own.astype(np.int64) >= percent * (size + sizes) for own, size in zip(common, sizes)])
     np.fill_diagonal(links, True)
     label = np.arange(len(sets))
     while True:
-        least = np.where(links, label[None, :], len(sets)).min(axis=1)
+        least = np.array([label[own].min() for own in links])
         least = least[least]
         if (least == label).all():
             return label
@@ -153,7 +154,7 @@ def near_copies(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text",
 def _compare(source: DataFrame, rows: DataFrame, classes: DataFrame, clusters: DataFrame, words: int, percent: int) -> DataFrame:
     """Links (``a``, ``b``) that connect what belongs together in each cluster of classes."""
     members = clusters.join(classes.select("node", "n"), "node")
-    blocks = members.groupBy("component").agg(F.ceil(F.sum("n") / BLOCK_SHINGLES).cast("int").alias("blocks"))
+    blocks = members.groupBy("component").agg(F.ceil(F.greatest(F.sum("n") / BLOCK_SHINGLES, F.count("*") / BLOCK_TEXTS)).cast("int").alias("blocks"))
     members = members.join(spread(blocks, "component"), "component").withColumn("block", F.pmod(F.xxhash64("node"), F.col("blocks")).cast("int"))
     members = members.join(rows.select(F.col("row").alias("node"), "id", "h"), "node").select("node", "component", "blocks", "block", F.col("id").alias("own_id"), F.col("h").alias("own_h"))
     texts = source.join(members, (F.col("h") == F.col("own_h")) & F.col("id").eqNullSafe(F.col("own_id")))
