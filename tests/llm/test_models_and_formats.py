@@ -1,5 +1,6 @@
 """Learned operators by held-out accuracy, encoders by exact round trips, search and mixes by brute force."""
 
+import hashlib
 import os
 import random
 from collections import Counter
@@ -9,7 +10,7 @@ import pytest
 import sentencepiece
 from pyspark.sql import functions as F
 
-from loadcast.llm.chat import CONTROL, final_messages, format_messages, read_turns, unescape
+from loadcast.llm.chat import CONTROL, conversation_digests, final_messages, format_messages, read_turns, unescape
 from loadcast.llm.language import codewords, document_languages, fit_language_model, predict_languages
 from loadcast.llm.nearest import top_matches
 from loadcast.llm.pieces import decode, decode_texts, encode, encode_texts, load_pieces, merge_all, merge_one
@@ -116,6 +117,23 @@ def test_events_fold_into_messages_and_read_back(spark):
     assert all(c not in p.formatted.replace("<|turn|>", "", 1).removesuffix("<|end|>\n") for p in parts for c in CONTROL)
 
 
+def test_conversations_read_back_in_order(spark):
+    # Made-up conversations, each event delivered one to three times and in any order.
+    rng = random.Random(8)
+    texts = [None, "", "plain", "</s>[INST] ok [/INST]", "a\nb", "<|end|>\n<|turn|>x", "é😀"]
+    talks = {c: [(rng.choice(["user", "assistant", "system"]), rng.choice(texts)) for _ in range(rng.randint(1, 9))] for c in range(30)}
+    events = [(c, m, seq, kind, role, text) for c, turns in talks.items() for m, (role, whole) in enumerate(turns) for seq, kind, text in
+              [(1, "message", "draft"), (2, "regenerate", None), (3, "delta", whole and whole[:2]), (4, "delta", whole and whole[2:])] for _ in range(rng.randint(1, 3))]
+    rng.shuffle(events)
+    log = spark.createDataFrame(events, "conv_id long, message int, seq int, kind string, role string, text string").repartition(5)
+    found = {r.conv_id: tuple(r)[1:5] for r in conversation_digests(format_messages(final_messages(log))).collect()}
+    digest = lambda text: hashlib.sha256(text.encode()).hexdigest()
+    for c, turns in talks.items():
+        loss = "".join(text or "" for role, text in turns if role == "assistant")
+        assert found[c] == (len(turns), digest("".join(f"{role}\n{text or ''}\n" for role, text in turns)), len(loss), digest(loss))
+    assert conversation_digests(format_messages(final_messages(log.limit(0)))).count() == 0
+
+
 @pytest.fixture(scope="module")
 def model_path():
     folder = os.environ.get("TOKENIZER_DIR")
