@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from loadcast.columns import MEASURES, METER, RAW_TO_CANONICAL
 from loadcast.functions.parsing import elapsed_micros, parse_reading_time, to_number
+from loadcast.operators.daily import complete_calendar
 
 
 def canonical_columns(raw: DataFrame) -> DataFrame:
@@ -81,3 +82,17 @@ def order_series(
 def with_elapsed(df: DataFrame, time_col: str = "datetime", out: str = "_t") -> DataFrame:
     """Add the timestamp as a long of microseconds, for range frames and interpolation."""
     return df.withColumn(out, elapsed_micros(F.col(time_col)))
+
+
+def day_coverage(readings: DataFrame, measure: str = "global_active_power", keys: list[str] = [METER], time_col: str = "datetime") -> DataFrame:
+    """Per series and day, from its first to its last reading: how many ``minutes`` have a reading, and how many a ``measure``.
+
+    Minutes are kept as bits, 64 to a number. Tasks combine the bits they have
+    before the shuffle, and repeated readings change nothing.
+    """
+    minute = F.hour(time_col) * 60 + F.minute(time_col)
+    marked = readings.select(*keys, F.to_date(time_col).alias("date"), F.floor(minute / 64).alias("word"), F.call_function("shiftleft", F.lit(1).cast("long"), minute % 64).alias("bit"), F.col(measure).isNotNull().alias("known"))
+    words = marked.groupBy(*keys, "date", "word").agg(F.bit_or("bit").alias("any"), F.bit_or(F.when(F.col("known"), F.col("bit")).otherwise(0)).alias("measured"))
+    counts = words.groupBy(*keys, "date").agg(F.sum(F.bit_count("any")).alias("minutes"), F.sum(F.bit_count("measured")).alias("measured_minutes"))
+    whole = complete_calendar(counts, keys, "date").fillna(0, ["minutes", "measured_minutes"])
+    return whole.select(*keys, "date", F.col("minutes").cast("int"), F.col("measured_minutes").cast("int"), (F.col("measured_minutes") / 1440).alias("measured_share"))

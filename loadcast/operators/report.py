@@ -89,3 +89,16 @@ def mean_forecast_curve(sample: DataFrame, keys: list[str]) -> DataFrame:
 def truth_curve(curve: DataFrame, keys: list[str]) -> DataFrame:
     """One truth line per series, horizon and date: the mean over models of their mean truth."""
     return curve.groupBy(*keys, "horizon", "forecast_date").agg(F.avg("truth_mean").alias("truth"))
+
+
+def compare_models(summary: DataFrame, keys: list[str], reference: str = "last_value") -> DataFrame:
+    """Per horizon and known model: its mean skill against ``reference``, and on how many series it is best.
+
+    A series' skill is the share of the reference's ``mse_mean`` that the model
+    saves; it exists where that is above 0. Models that tie for the best all win.
+    """
+    known = summary.where(F.col("model").isin(MODEL_ORDER)).select(*keys, "horizon", "model", "mse_mean")
+    each = known.groupBy(*keys, "horizon").agg(F.min("mse_mean").alias("least"), F.max(F.when(F.col("model") == reference, F.col("mse_mean"))).alias("reference"))
+    skill = F.when(F.col("reference") > 0, 1 - F.col("mse_mean") / F.col("reference"))
+    return known.join(each, [*keys, "horizon"]).groupBy("horizon", "model").agg(
+        F.count("*").alias("meters"), F.count(skill).alias("compared"), F.avg(skill).alias("skill_mean"), F.count_if(F.col("mse_mean") == F.col("least")).alias("wins"))

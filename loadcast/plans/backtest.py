@@ -193,6 +193,25 @@ def forecast_next_days(spark: SparkSession, base: str) -> DataFrame:
     return forecasts
 
 
+def error_range(predictions: DataFrame, keys: list[str], outside: float = 0.05) -> DataFrame:
+    """The errors (truth minus prediction) that a share of at most ``outside`` lies below (``low_error``) and above (``high_error``), and their number."""
+    error = (F.col("ground_truth") - F.col("prediction")).alias("error")
+    sorted_ = predictions.select(*keys, error).where("error is not null").groupBy(*keys).agg(F.array_sort(F.collect_list("error")).alias("errors"))
+    cells = F.size("errors")
+    skipped = F.floor(cells * F.lit(outside) + 1e-9).cast("int")
+    return sorted_.select(*keys, F.get("errors", skipped).alias("low_error"), F.get("errors", cells - 1 - skipped).alias("high_error"), cells.cast("long").alias("cells"))
+
+
+def forecast_ranges(spark: SparkSession, base: str) -> DataFrame:
+    """The forecasts of the coming days, each with a range that held 90 % of the same forecaster's errors in the meter's backtest."""
+    keys = [METER, "horizon", "model"]
+    tested = spark.read.parquet(f"{naive_runs(spark, base)}/predictions")
+    forecasts = forecast_next_days(spark, base)
+    ranges = error_range(tested.join(forecasts.select(*keys).distinct(), keys, "left_semi"), keys)
+    low, high = (F.col("prediction") + F.col(e) for e in ("low_error", "high_error"))
+    return forecasts.join(ranges, keys).select(METER, "horizon", "step", "forecast_date", "model", "prediction", low.alias("low"), high.alias("high"), "cells")
+
+
 def backtest_weather_lagged(spark: SparkSession, base: str) -> DataFrame:
     """Naive backtest over daily reads enriched with the previous month's site weather.
 

@@ -178,6 +178,11 @@ def complete_calendar(spark: SparkSession, base: str) -> DataFrame:
     return daily_ops.complete_calendar(df, [METER], "date").select(METER, "date", *DAILY_MEASURES)
 
 
+def day_coverage(spark: SparkSession, base: str) -> DataFrame:
+    """How much of each meter's day was really measured; sums of days with few measured minutes are too low or rest on filled values."""
+    return ops.day_coverage(parsed_readings(raw_readings(spark, base)))
+
+
 def write_daily(df: DataFrame, path: str) -> DataFrame:
     """Write a daily table partitioned by meter (one file per meter) and read it back."""
     df.repartition(METER).write.mode("overwrite").partitionBy(METER).parquet(path)

@@ -156,3 +156,12 @@ STREAMED_DAILY_TOTALS = (
     + ", ".join(f"coalesce(sum({c}), 0) AS {c}" for c in ["global_active_power", "global_reactive_power", "sub_metering_1", "sub_metering_2", "sub_metering_3"])
     + ", avg(voltage) AS voltage, avg(global_intensity) AS global_intensity FROM valid GROUP BY meter_id, date"
 )
+
+DAY_COVERAGE = (
+    "WITH " + PARSED_READINGS_CTE
+    + ", seen AS (SELECT meter_id, date, count(DISTINCT date_trunc('minute', datetime)) AS minutes, "
+    + "count(DISTINCT CASE WHEN global_active_power IS NOT NULL THEN date_trunc('minute', datetime) END) AS measured FROM valid GROUP BY ALL)"
+    + ", bounds AS (SELECT meter_id, min(date) AS lo, max(date) AS hi FROM seen GROUP BY meter_id)"
+    + ", days AS (SELECT meter_id, CAST(unnest(generate_series(lo, hi, INTERVAL 1 DAY)) AS DATE) AS date FROM bounds)"
+    + " SELECT meter_id, date, coalesce(minutes, 0) AS minutes, coalesce(measured, 0) AS measured_minutes, coalesce(measured, 0) / 1440 AS measured_share FROM days LEFT JOIN seen USING (meter_id, date)"
+)

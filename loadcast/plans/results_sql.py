@@ -157,3 +157,11 @@ UNION_RUNS = (
     " UNION ALL SELECT meter_id, model, horizon, seed, mse, mae, best_val_loss, best_epoch, epochs_run, seconds, preset, checkpoint "
     f"FROM runs WHERE model IN ({_LEARNED})"
 )
+
+COMPARE_MODELS = (
+    "WITH " + SUMMARY_CTE + ", known AS (SELECT * FROM summary WHERE model IN (" + ", ".join(f"'{m}'" for m in MODEL_ORDER) + "))"
+    + ", skills AS (SELECT k.horizon, k.model, CASE WHEN r.mse_mean > 0 THEN 1 - k.mse_mean / r.mse_mean END AS skill, "
+    + "k.mse_mean = min(k.mse_mean) OVER (PARTITION BY k.meter_id, k.horizon) AS best "
+    + "FROM known k LEFT JOIN known r ON r.meter_id = k.meter_id AND r.horizon = k.horizon AND r.model = 'last_value')"
+    + " SELECT horizon, model, count(*) AS meters, count(skill) AS compared, avg(skill) AS skill_mean, count(*) FILTER (best) AS wins FROM skills GROUP BY horizon, model"
+)

@@ -19,6 +19,7 @@ CASES = [
     ("daily_rollup", readings.daily_rollup, readings_sql.DAILY_ROLLUP, ["meter_id", "date"]),
     ("complete_calendar", readings.complete_calendar, readings_sql.COMPLETE_CALENDAR, ["meter_id", "date"]),
     ("daily_features", readings.daily_features, readings_sql.DAILY_FEATURES, ["meter_id", "date"]),
+    ("day_coverage", readings.day_coverage, readings_sql.DAY_COVERAGE, ["meter_id", "date"]),
 ]
 
 

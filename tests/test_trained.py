@@ -138,6 +138,17 @@ def test_earlier_results_stay_readable_and_new_reads_count(spark, tmp_path):
     assert sorted(map(tuple, first.collect())) == before != sorted(map(tuple, backtest.backtest_naive(spark, folder).collect()))
 
 
+def test_range_holds_nine_tenths_of_the_errors(spark):
+    rows = [("m", 5.0, 5.0 - e) for e in range(1, 21)] + [("m", None, 1.0), ("n", 3.0, 1.0), ("o", None, 1.0)]
+    found = backtest.error_range(spark.createDataFrame(rows, "meter_id string, ground_truth double, prediction double"), ["meter_id"])
+    assert sorted(map(tuple, found.collect())) == [("m", 2.0, 19.0, 20), ("n", 2.0, 2.0, 1)]
+
+
+def test_forecasts_have_ranges(spark, folder):
+    rows = backtest.forecast_ranges(spark, folder).collect()
+    assert len(rows) == backtest.forecast_next_days(spark, folder).count() and all(r.low <= r.high and r.cells for r in rows)
+
+
 def test_splits_follow_the_reading_files(spark, tmp_path):
     def write(days):
         rows = [("m", f"{d.day}/{d.month}/{d.year}", "12:00:00", *["1.5"] * 7) for d in (START + dt.timedelta(i) for i in range(days))]
