@@ -20,7 +20,7 @@ from loadcast.sources.tables import read_table
 MARK = "▁"  # stands for a blank in the vocabulary
 LONG = 64  # symbols of a unit that gets an agenda of its own
 TOGETHER = 1 << 14  # units merged in step, few enough to stay in a processor's cache
-SLICE_CHARS = 1 << 21  # texts encoded together; a longer text forms its own slice
+SLICE_CHARS = 1 << 19  # texts encoded together; a longer text forms its own slice
 _NEVER = 1 << 30  # rank of neighbours that don't merge
 
 
