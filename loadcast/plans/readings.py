@@ -136,11 +136,15 @@ def day_bucket(spark: SparkSession, base: str) -> DataFrame:
 def write_clean(df: DataFrame, path: str) -> DataFrame:
     """Write the clean reading table partitioned by day and read it back.
 
-    Spark gathers each day's rows in one task, so that a day is one file, and
-    adaptive execution splits the days that are too large for that.
+    A day's rows go to one task, so that a day is one file. With many shuffle
+    partitions, as large exports need, they go to several, by meter. The number
+    of tasks is fixed, because creating files takes longer than filling them.
     """
-    df.hint("rebalance", F.col("date")).write.mode("overwrite").partitionBy("date").parquet(path)
-    return df.sparkSession.read.schema(df.schema).parquet(path).select(*CLEAN_COLUMNS)
+    spark = df.sparkSession
+    tasks = max(int(spark.conf.get("spark.sql.shuffle.partitions")), spark.sparkContext.defaultParallelism)
+    meters = F.pmod(F.xxhash64(METER), F.lit(1 + tasks // 365))
+    df.repartition(tasks, "date", meters).write.mode("overwrite").partitionBy("date").parquet(path)
+    return spark.read.schema(df.schema).parquet(path).select(*CLEAN_COLUMNS)
 
 
 def clean_readings(spark: SparkSession, base: str) -> DataFrame:
