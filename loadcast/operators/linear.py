@@ -31,16 +31,22 @@ def window_inputs(history: np.ndarray, last_day: np.ndarray) -> np.ndarray:
     return np.column_stack([np.ones(len(history)), history, np.sin(angle), np.cos(angle), np.sin(2 * angle), np.cos(2 * angle)])
 
 
-def solve_ridge(values: np.ndarray, input_len: int, horizon: int, penalty: float) -> np.ndarray | None:
+def _with_covariates(values: np.ndarray, covariates: np.ndarray, input_len: int, windows: int) -> np.ndarray:
+    """Inputs of the first ``windows`` windows: a one, the history, and each covariate (a column of ``covariates``) on the same days."""
+    cut = np.lib.stride_tricks.sliding_window_view(np.column_stack([values, covariates]), input_len, axis=0)[:windows]
+    return np.column_stack([np.ones(windows), cut.reshape(windows, -1)])
+
+
+def solve_ridge(values: np.ndarray, input_len: int, horizon: int, penalty: float, covariates: np.ndarray | None = None) -> np.ndarray | None:
     """Weights with the least squared error over all windows of a series, None if it has no window.
 
-    The normal equations only hold sums of products of the series with itself, lagged.
+    The normal equations only hold sums of products of the series with itself, lagged, and with its ``covariates``.
     """
     if len(values) < input_len + horizon:
         return None
     windows = np.lib.stride_tricks.sliding_window_view(values, input_len + horizon)
-    inputs = np.column_stack([np.ones(len(windows)), windows[:, :input_len]])
-    equations = inputs.T @ inputs + np.diag([0.0] + [penalty] * input_len)
+    inputs = _with_covariates(values, np.empty((len(values), 0)) if covariates is None else covariates, input_len, len(windows))
+    equations = inputs.T @ inputs + np.diag([0.0] + [penalty] * (inputs.shape[1] - 1))
     return np.linalg.solve(equations, inputs.T @ windows[:, input_len:])
 
 
@@ -204,3 +210,45 @@ def forecast_windows(test: DataFrame, models: DataFrame, key: str, day_col: str,
         return forecast(series, [(m["horizon"], np.array(m["weights"])) for m in own.to_pylist()] if len(series) else [])
 
     return rows.groupBy(key).cogroup(models.select(key, "horizon", "weights").groupBy(key)).applyInArrow(each, columns)
+
+
+def covariate_errors(series: DataFrame, key: str, day_col: str, value: str, truth: str, sets: dict[str, list[str]], input_len: int, horizons: tuple[int, ...], penalty: float) -> DataFrame:
+    """Squared error of a ridge regression of each series that also sees covariates, for each of several ``sets`` of them.
+
+    ``series`` is as in ``forecast_windows``, with ``in_train``, ``in_test`` and
+    the sets' columns, scaled and never null. A forecast sees the covariates of
+    its input days only. Returns ``key``, ``horizon`` and, named like each set,
+    the mean over all known cells of the test windows, null if there is none.
+    Series without a training window at a horizon have no row. Each series is
+    fitted and scored by one task, and no prediction leaves it.
+    """
+    kind = series.schema[key].dataType.simpleString()
+    columns = f"`{key}` {kind}, horizon int, " + ", ".join(f"`{name}` double" for name in sets)
+    schema = to_arrow_schema(StructType.fromDDL(columns))
+
+    def measure(rows: pa.Table) -> pa.Table:
+        rows = rows.sort_by(day_col)
+        values, truths = rows[value].to_numpy().astype(float), rows[truth].to_numpy().astype(float)
+        train, test = (np.flatnonzero(rows[part].to_numpy()) for part in ("in_train", "in_test"))
+        std, mean = rows["target_std"][0].as_py(), rows["target_mean"][0].as_py()
+        found = []
+        for horizon in horizons:
+            n = len(test) - input_len - horizon + 1
+            if n < 1 or len(train) < input_len + horizon:
+                continue
+            ahead = np.lib.stride_tricks.sliding_window_view(truths[test], horizon)[input_len:]
+            errors = {}
+            for name, used in sets.items():
+                covariates = np.column_stack([rows[c].to_numpy() for c in used])
+                weights = solve_ridge(values[train], input_len, horizon, penalty, covariates[train])
+                away = _with_covariates(values[test], covariates[test], input_len, n) @ weights * std + mean - ahead
+                known = away[~np.isnan(away)]
+                errors[name] = float((known**2).mean()) if len(known) else None
+            found.append({key: rows[key][0].as_py(), "horizon": horizon} | errors)
+        return pa.Table.from_pylist(found, schema)
+
+    used = dict.fromkeys(c for names in sets.values() for c in names)
+    rows = series.select(key, day_col, value, truth, "in_train", "in_test", "target_mean", "target_std", *used)
+    # A fixed number of tasks: the series are small but take long, so they mustn't be merged by size.
+    tasks = int(series.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    return rows.repartition(tasks, key).groupBy(key).applyInArrow(measure, columns)

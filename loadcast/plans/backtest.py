@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 from loadcast.columns import MEASURES, METER, TARGET, WEATHER
 from loadcast.functions.names import BASELINES
 from loadcast.operators import baselines as naive
+from loadcast.operators import course
 from loadcast.operators import evaluate
 from loadcast.operators import report
 from loadcast.operators import runs as run_ops
@@ -193,6 +194,21 @@ def forecast_next_days(spark: SparkSession, base: str) -> DataFrame:
     return forecasts
 
 
+def forecast_new_meters(spark: SparkSession, base: str, test_days: int = 365, input_days: int = 90) -> DataFrame:
+    """Forecast the coming year of meters with too few reads for a backtest, by the yearly course of all others.
+
+    Writes the course and the forecasts, and beside them the new meters ``without_forecast``.
+    """
+    out = job_dir(spark, "forecast_new_meters", base)
+    rows = series_positions(latest(spark, base).select(METER, "day", TARGET), KEYS, "day")
+    established = F.col("n") > test_days + input_days
+    shape = write_table(course.yearly_course(rows.where(established), KEYS, "day", TARGET), f"{out}/course")
+    new = rows.where(~established)
+    forecasts = write_table(course.follow_course(new, shape, KEYS, "day", TARGET, 365), f"{out}/forecasts")
+    write_table(new.select(METER).distinct().join(forecasts.where("step = 1"), METER, "left_anti"), f"{out}/without_forecast")
+    return forecasts
+
+
 def error_range(predictions: DataFrame, keys: list[str], outside: float = 0.05) -> DataFrame:
     """The errors (truth minus prediction) that a share of at most ``outside`` lies below (``low_error``) and above (``high_error``), and their number."""
     error = (F.col("ground_truth") - F.col("prediction")).alias("error")

@@ -9,13 +9,15 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from loadcast.columns import METER, TARGET
+from loadcast.columns import METER, TARGET, WEATHER
 from loadcast.operators import linear
 from loadcast.operators.evaluate import flatten_predictions
 from loadcast.operators.fill import interpolate_rows
 from loadcast.operators.scaling import fit_scaler
 from loadcast.operators.split import chronological_split
+from loadcast.operators.weather import monthly_weather
 from loadcast.plans.backtest import BACKTEST_TABLES, HORIZONS, KEYS, latest, write_runs
+from loadcast.plans.weather import site_weather_days, sites, stations
 from loadcast.session import job_dir
 from loadcast.sources.results import build, build_once, source_state, write_table
 
@@ -122,3 +124,39 @@ def score_forecasters(spark: SparkSession, base: str) -> DataFrame:
     models = model_table(spark, base)
     ridge = _scored(ridge_use(spark, base), models.where("model = 'ridge'"), "ridge")
     return ridge.unionByName(_scored(pooled_use(spark, base), models.where("model = 'pooled_linear'").drop(METER), "pooled_linear"))
+
+
+def scaled_weather(use: DataFrame, site_monthly: DataFrame, lag_months: int, prefix: str) -> DataFrame:
+    """Each meter day's site weather of an earlier month, scaled as on the meter's training days; 0 where there is none.
+
+    The five columns are named like the weather's own, after ``prefix``.
+    """
+    days = site_weather_days(use.select(METER, "day", "in_train"), site_monthly, "day", lag_months)
+    scale = fit_scaler(days.where("in_train"), KEYS, WEATHER, WEATHER[0])
+    scaled = [F.coalesce((F.col(w) - F.col(f"{w}_mean")) / F.col(f"{w}_std"), F.lit(0.0)).alias(f"{prefix}{w}") for w in WEATHER]
+    return days.join(scale, METER).select(METER, "day", *scaled)
+
+
+def weather_gain(spark: SparkSession, base: str) -> DataFrame:
+    """Whether site weather improves each meter's ridge regression, by its squared error on the test days.
+
+    ``mse_none`` is the plain backtest's, taken from a finished one of the same
+    reads if there is one. ``mse_lagged`` also sees the previous month's
+    weather. ``mse_current`` sees the same month's, which a real forecast can't
+    know in full: it bounds what better weather data could bring.
+    """
+    plain = spark.read.parquet(f"{ridge_runs(spark, base)}/metrics").select(METER, "horizon", "cells", F.col("mse").alias("mse_none"))
+    out = job_dir(spark, "weather_gain", base)
+
+    def write(version: str) -> None:
+        use = write_table(ridge_use(spark, base), f"{version}/use")
+        site_monthly = write_table(monthly_weather(sites(spark, base).join(use.select(METER).distinct(), METER, "left_semi"), stations(spark, base)), f"{version}/weather")
+        sets = {"mse_lagged": 1, "mse_current": 0}
+        series = use
+        for name, lag in sets.items():
+            series = series.join(scaled_weather(use, site_monthly, lag, f"{name}_"), [METER, "day"])
+        errors = linear.covariate_errors(series, METER, "day", "value", "truth", {name: [f"{name}_{w}" for w in WEATHER] for name in sets}, INPUT_DAYS, HORIZONS, RIDGE_PENALTY)
+        write_table(plain.join(errors, [METER, "horizon"], "left").select(METER, "horizon", "cells", "mse_none", *sets), f"{version}/gain")
+
+    version = build(spark, out, source_state(spark, base, "daily_usage", "station_months", "meter_sites"), ["gain"], write)
+    return spark.read.parquet(f"{version}/gain")

@@ -129,3 +129,15 @@ WINDOW_CHANNELS = (
 )
 
 WRITE_SPLITS = "WITH " + split_cte() + " SELECT meter_id, day, " + ", ".join(MEASURES) + " FROM flagged WHERE in_test"
+
+FORECAST_NEW_METERS = "WITH " + LATEST_CTE + """
+, pos AS (SELECT meter_id, day, global_active_power AS v, month(day) AS m, isodow(day) AS w,
+    row_number() OVER (PARTITION BY meter_id ORDER BY day DESC) AS back, count(*) OVER (PARTITION BY meter_id) AS n FROM latest)
+, year AS (SELECT * FROM pos WHERE n > 455 AND back <= 365)
+, level AS (SELECT meter_id, avg(v) AS mean FROM year GROUP BY meter_id HAVING avg(v) > 0)
+, shape AS (SELECT m, w, avg(v / mean) AS shape FROM year JOIN level USING (meter_id) GROUP BY m, w HAVING count(v) > 0)
+, new AS (SELECT meter_id, sum(v) FILTER (v IS NOT NULL AND shape IS NOT NULL) / sum(shape) FILTER (v IS NOT NULL) AS level, max(day) AS newest
+    FROM pos LEFT JOIN shape USING (m, w) WHERE n <= 455 GROUP BY meter_id HAVING sum(shape) FILTER (v IS NOT NULL) > 0)
+, ahead AS (SELECT *, newest + step AS forecast_date FROM new, (SELECT CAST(unnest(range(1, 366)) AS INTEGER) AS step))
+SELECT meter_id, step, forecast_date, level * shape AS prediction
+FROM ahead LEFT JOIN shape ON m = month(forecast_date) AND w = isodow(forecast_date)"""

@@ -86,6 +86,17 @@ MONTHLY_WEATHER_RADIUS = (
     + " SELECT * FROM site_monthly"
 )
 
+_WEIGHT = "1 / pow(greatest(" + _haversine("s.latitude", "s.longitude", "v.LAT", "v.LON") + ", 1), 2)"
+
+WEATHER_COVERAGE = "WITH " + VALID_CTE + " " + " UNION ALL ".join(
+    f"""SELECT s.meter_id, m.month, '{out}' AS field, count(DISTINCT v.NUM_POSTE) AS stations, coalesce(sum({_WEIGHT}) FILTER (v.NUM_POSTE IS NOT NULL), 0) AS weight
+    FROM meter_sites s CROSS JOIN (SELECT DISTINCT AAAAMM AS month FROM stations_ok) m
+    LEFT JOIN stations_ok v ON v.AAAAMM = m.month AND v.{f} IS NOT NULL AND v.LAT IS NOT NULL AND v.LON IS NOT NULL
+        AND s.latitude IS NOT NULL AND s.longitude IS NOT NULL
+    GROUP BY s.meter_id, m.month"""
+    for f, out in STATION_FIELDS.items()
+)
+
 LAGGED_MONTH_KEY = (
     "SELECT day, lag, strftime(day - to_months(lag), '%Y%m') AS month "
     "FROM (SELECT DISTINCT day FROM daily_usage), (SELECT unnest([0, 1]) AS lag)"

@@ -6,8 +6,9 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from loadcast.columns import MEASURES
-from loadcast.operators import linear
+from loadcast.columns import MEASURES, STATION_FIELDS, WEATHER
+from loadcast.operators import course, linear
+from loadcast.operators.weather import monthly_weather
 from loadcast.plans import backtest, prepare, trained
 
 START = dt.date(2021, 1, 1)
@@ -32,6 +33,10 @@ def folder(spark, tmp_path_factory):
     write_usage(spark, out, {1: 1000, 2: 860, 3: 470, 4: 300})
     requests = [(1, "last_value", 30), (2, "Last-Value", 30), (3, "moving_average", 90), (4, "lstm", 90), (5, "last_value", 500)]
     spark.createDataFrame([(i, m, h, i, "smoke", dt.datetime(2025, 1, 1)) for i, m, h in requests], "request_id long, model string, horizon int, seed int, preset string, requested_at timestamp_ntz").write.parquet(f"{out}/run_requests.parquet")
+    spark.createDataFrame([("m1", 48.0, 2.0), ("m2", None, 2.0), ("m3", 48.0, 2.0)], "meter_id string, latitude double, longitude double").write.parquet(f"{out}/meter_sites.parquet")
+    rng = np.random.default_rng(0)
+    months = [("s", 48.0, 2.1, f"{y}{m:02}", *rng.uniform(0, 20, 4).tolist(), None) for y in (2021, 2022, 2023) for m in range(1, 13)]
+    spark.createDataFrame(months, "NUM_POSTE string, LAT double, LON double, AAAAMM string, " + ", ".join(f"{f} double" for f in STATION_FIELDS)).write.parquet(f"{out}/station_months.parquet")
     return out
 
 
@@ -67,6 +72,54 @@ def test_ridge_backtest_equals_least_squares(spark, folder):
             assert np.allclose([r.mse, r.mae], [np.nanmean(error**2), np.nanmean(np.abs(error))])
 
 
+def test_weather_gain_equals_least_squares(spark, folder):
+    found = {(r.meter_id, r.horizon): r for r in trained.weather_gain(spark, folder).collect()}
+    plain = {(r.meter_id, r.horizon): r for r in trained.backtest_ridge(spark, folder).collect()}
+    assert set(found) == set(plain) and all((r.cells, r.mse_none) == (plain[k].cells, pytest.approx(plain[k].mse)) for k, r in found.items())
+    for h in (90, 365):  # the second meter's site has no position, so no weather
+        assert found["m2", h].mse_lagged == pytest.approx(found["m2", h].mse_none) and found["m2", h].mse_current == pytest.approx(found["m2", h].mse_none)
+
+    days = 1000
+    truth = np.array([np.nan if v is None else v for v in use_of(1, days)])
+    known = np.flatnonzero(~np.isnan(truth))
+    mean, std = np.nanmean(truth[: days - 365]), np.nanstd(truth[: days - 365])
+    z = (np.interp(np.arange(days), known, truth[known]) - mean) / std
+    sites, stations = (spark.read.parquet(f"{folder}/{t}.parquet") for t in ("meter_sites", "station_months"))
+    monthly = {r.month: [r[w] for w in WEATHER[:4]] for r in monthly_weather(sites, stations).where("meter_id = 'm1'").collect()}
+    for name, lag in (("mse_lagged", 1), ("mse_current", 0)):
+        months = [divmod(d.year * 12 + d.month - 1 - lag, 12) for d in (START + dt.timedelta(i) for i in range(days))]
+        weather = np.array([monthly.get(f"{y}{m + 1:02}", monthly["202101"]) for y, m in months])  # the month before the first is filled with it
+        weather = (weather - weather[: days - 365].mean(axis=0)) / weather[: days - 365].std(axis=0)
+        for h in (90, 365):
+            def inputs(part):
+                return np.array([np.concatenate([z[part][i : i + 90], weather[part][i : i + 90].ravel()]) for i in range(len(z[part]) - 90 - h + 1)])
+
+            def ahead(values):
+                return np.lib.stride_tricks.sliding_window_view(values, h)[90:]
+
+            train, test = slice(0, days - 365), slice(days - 455, days)
+            x, y = inputs(train), ahead(z[train])
+            centre, level = x.mean(axis=0), y.mean(axis=0)
+            weights = np.linalg.lstsq(np.vstack([x - centre, 10 * np.eye(450)]), np.vstack([y - level, np.zeros((450, h))]), rcond=None)[0]
+            error = ((inputs(test) - centre) @ weights + level) * std + mean - ahead(truth[test])
+            assert found["m1", h][name] == pytest.approx(np.nanmean(error**2), rel=1e-6)
+
+
+def test_new_series_follow_the_course_of_others(spark):
+    # Made-up reads: use doubles on Sundays; the newest series has no known value, and Fridays are unknown everywhere.
+    def reads(name, days, level):
+        dates = [START + dt.timedelta(i) for i in range(days)]
+        return [(name, d, None if d.weekday() == 4 or not level else level * (2.0 if d.weekday() == 6 else 1.0)) for d in dates]
+
+    rows = spark.createDataFrame(reads("long", 365, 10.0) + reads("zero", 365, None), "meter_id string, day date, use double").selectExpr("*", "365 as n", "dayofyear(day) as rn")
+    shape = course.yearly_course(rows, ["meter_id"], "day", "use")
+    assert shape.count() == 72
+    new = spark.createDataFrame(reads("new", 10, 3.0) + reads("silent", 10, None), "meter_id string, day date, use double")
+    found = course.follow_course(new, shape, ["meter_id"], "day", "use", 40).orderBy("step").collect()
+    assert [(r.meter_id, r.step, r.forecast_date) for r in found] == [("new", s, START + dt.timedelta(9 + s)) for s in range(1, 41)]
+    assert all(r.prediction is None if r.forecast_date.weekday() == 4 else r.prediction == pytest.approx(6 if r.forecast_date.weekday() == 6 else 3) for r in found)
+
+
 def test_pooled_forecaster(spark, folder):
     found = {(r.meter_id, r.horizon): r for r in trained.fit_forecasters_pooled(spark, folder).collect()}
     assert set(found) == {(m, h) for m in ("m1", "m2", "m3") for h in (90, 365)} and found["m3", 90].train_windows == 0

@@ -2,7 +2,7 @@
 
 import pytest
 
-from loadcast.plans import usage, usage_sql
+from loadcast.plans import backtest, usage, usage_sql
 from tests.oracle import assert_same, duck
 
 CASES = [
@@ -22,6 +22,7 @@ CASES = [
     ("multiscale_stats", usage.multiscale_stats, usage_sql.MULTISCALE_STATS),
     ("window_patches", usage.window_patches, usage_sql.WINDOW_PATCHES),
     ("window_channels", usage.window_channels, usage_sql.WINDOW_CHANNELS),
+    ("forecast_new_meters", backtest.forecast_new_meters, usage_sql.FORECAST_NEW_METERS),
     ("write_splits", usage.write_splits, usage_sql.WRITE_SPLITS),
 ]
 
