@@ -130,6 +130,25 @@ def test_leaf_holds_many_templates(spark):
     assert out == {i: int(i < 90 and i % 10 > 0) for i, _ in rows}
 
 
+def test_templates_with_several_variable_places(spark):
+    # Made-up furniture: 50 templates in few leaves, 1 to 3 places of which vary, among lines of their own with the same words.
+    rng = random.Random(3)
+    shared, fields = ([f"{c}{a}{b}" for a in "abcdefgh" for b in "abcdefgh"[:n]] for c, n in (("c", 8), ("v", 3)))
+    heads, rows = ["sent from our", "posted in the", "see more about"], []
+    for t in range(50):
+        length = rng.choice([10, 15])
+        line = rng.choice(heads).split() + rng.choices(shared, k=length - 3)
+        places = rng.sample(range(3, length), 1 + t % (length // 5))
+        for _ in range(8):
+            for place in places:
+                line[place] = rng.choice(fields)
+            rows.append((len(rows), " ".join(line)))
+    rows += [(len(rows) + i, " ".join(rng.choice(heads).split() + rng.choices(shared + fields, k=rng.choice([7, 12])))) for i in range(400)]
+    dropped = {r.doc_id: r.lines_dropped for r in drop_recurring_lines(spark.createDataFrame(rows, "doc_id int, text string")).collect()}
+    assert sum(dropped[i] for i in range(400)) >= 0.9 * 50 * 7
+    assert not any(dropped[i] for i in range(400, 800))
+
+
 def test_blanks_after_a_recurring_line(spark):
     rows = [(1, "Home"), (2, "Home "), (3, "Home\r"), (4, "About us"), (5, "About us\t"), (6, " About us\r")]
     out = drop_recurring_lines(spark.createDataFrame(rows, "doc_id int, text string"))
