@@ -32,3 +32,8 @@ CASES = [
 def test_matches_reference_sql(spark, data_root, folder, name, job, sql):
     base = f"{data_root}/{folder}"
     assert_same(job(spark, base), duck(base), sql)
+
+
+def test_new_meters_match_reference_sql(spark, data_root):
+    base = f"{data_root}/sf0.1"  # the smaller tables have no new meters
+    assert assert_same(backtest.forecast_new_meters(spark, base), duck(base), usage_sql.FORECAST_NEW_METERS)
