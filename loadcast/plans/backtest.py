@@ -28,8 +28,8 @@ from loadcast.operators.fill import interpolate_rows
 from loadcast.operators.weather import monthly_weather
 from loadcast.plans.usage import USAGE_COLUMNS
 from loadcast.plans.weather import site_weather_days, sites, stations
-from loadcast.session import job_dir
-from loadcast.sources.results import build, build_once, source_state, write_predictions, write_table
+from loadcast.session import job_dir, scratch_dir, spread
+from loadcast.sources.results import build, build_once, source_state, write_prediction_parts, write_table
 from loadcast.sources.tables import read_table
 
 KEYS = [METER]
@@ -107,25 +107,25 @@ def naive_backtest(
     """Backtest the naive models; write predictions, per-run metrics and the summary under ``out``.
 
     Predictions are written partitioned by horizon and model, and the
-    metrics are computed from the written table, so the windows are built
-    once. Returns the per-run metrics as written.
+    metrics are computed from the written table. The test days are written
+    first: they are few, and each horizon and model reads them. Returns the
+    per-run metrics as written.
     """
     check_horizons(horizons, test_days)
     flagged = split_ops.chronological_split(daily, keys, day_col, test_days, input_days, on_short)
-    test = flagged.where("in_test")
-    preds = naive_predictions(test, keys, day_col, target, horizons, input_days)
+    test = write_table(flagged.where("in_test").select(*keys, day_col, target), scratch_dir(daily.sparkSession, "test-days"))
     seed_rows = F.explode(F.array(*[F.lit(s).cast("int") for s in seeds])).alias("seed")
-    preds = preds.select(*keys, "model", "horizon", seed_rows, "sample_index", "step", "forecast_date", "ground_truth", "prediction")
-    return write_runs(preds, out, keys)
+    columns = [*keys, "model", "horizon", seed_rows, "sample_index", "step", "forecast_date", "ground_truth", "prediction"]
+    parts = {(h, m): naive_predictions(spread(test, *keys), keys, day_col, target, (h,), input_days, (m,)).select(*columns) for h in horizons for m in BASELINES}
+    return write_runs(parts, out, keys)
 
 
 BACKTEST_TABLES = ["predictions", "metrics", "summary"]
 
 
-def write_runs(predictions: DataFrame, out: str, keys: list[str] = KEYS) -> DataFrame:
-    """Write predictions, and from them per-run metrics and the summary; returns the metrics as written."""
-    write_predictions(predictions, f"{out}/predictions")
-    written = predictions.sparkSession.read.schema(predictions.schema).parquet(f"{out}/predictions")
+def write_runs(parts: dict[tuple[int, str], DataFrame], out: str, keys: list[str] = KEYS) -> DataFrame:
+    """Write the predictions of each horizon and model, and from them per-run metrics and the summary; returns the metrics as written."""
+    written = write_prediction_parts(parts, f"{out}/predictions")
     metrics = write_table(run_metrics(written, keys).select(*keys, *METRIC_COLUMNS[1:]), f"{out}/metrics")
     write_table(report.metric_summary(run_ops.naive_run_defaults(metrics), keys), f"{out}/summary")
     return metrics

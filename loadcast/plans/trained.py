@@ -18,7 +18,7 @@ from loadcast.operators.split import chronological_split
 from loadcast.operators.weather import monthly_weather
 from loadcast.plans.backtest import BACKTEST_TABLES, HORIZONS, KEYS, latest, write_runs
 from loadcast.plans.weather import site_weather_days, sites, stations
-from loadcast.session import job_dir
+from loadcast.session import job_dir, scratch_dir
 from loadcast.sources.results import build, build_once, source_state, write_table
 
 INPUT_DAYS, TEST_DAYS = 90, 365
@@ -46,6 +46,10 @@ def _scored(use: DataFrame, models: DataFrame, model: str) -> DataFrame:
     return flatten_predictions(windows.withColumn("model", F.lit(model)), [METER, "horizon", "model"]).withColumn("seed", F.lit(0))
 
 
+def _scored_parts(use: DataFrame, models: DataFrame, model: str) -> dict[tuple[int, str], DataFrame]:
+    return {(h, model): _scored(use, models.where(F.col("horizon") == h), model) for h in HORIZONS}
+
+
 def ridge_use(spark: SparkSession, base: str) -> DataFrame:
     """Daily use with gaps filled linearly."""
     daily = latest(spark, base)
@@ -64,11 +68,11 @@ def ridge_runs(spark: SparkSession, base: str, how: Callable[..., str] = build_o
     settings = {"penalty": RIDGE_PENALTY, "input_days": INPUT_DAYS, "test_days": TEST_DAYS}
 
     def write(out: str) -> None:
-        use = ridge_use(spark, base)
+        use = write_table(ridge_use(spark, base), scratch_dir(spark, "scaled-use"))
         fitted = linear.fit_ridge(use.where("in_train"), METER, "day", "value", INPUT_DAYS, HORIZONS, RIDGE_PENALTY)
         fitted = fitted.withColumns({"model": F.lit("ridge"), "seed": F.lit(0), "settings": F.lit(json.dumps(settings)), "history": F.lit(None), "best_epoch": F.lit(None), "best_val_loss": F.lit(None)})
         models = write_table(fitted.to(StructType.fromDDL(MODEL_SCHEMA)), f"{out}/models")
-        write_runs(_scored(use, models, "ridge"), out)
+        write_runs(_scored_parts(use, models, "ridge"), out)
 
     params = settings | {"horizons": HORIZONS} | source_state(spark, base, "daily_usage")
     return how(spark, job_dir(spark, "backtest_ridge", base), params, ["models", *BACKTEST_TABLES], write)
@@ -96,7 +100,7 @@ def pooled_runs(spark: SparkSession, base: str, how: Callable[..., str] = build_
             rows.append((None, "pooled_linear", horizon, 0, json.dumps(settings), None, model.weights.tolist(), model.history, model.best_epoch, model.best_loss))
         write_table(counts, f"{out}/train_windows")
         models = write_table(spark.createDataFrame(rows, MODEL_SCHEMA), f"{out}/models")
-        write_runs(_scored(use, models.drop(METER), "pooled_linear"), out)
+        write_runs(_scored_parts(use, models.drop(METER), "pooled_linear"), out)
 
     params = settings | {"horizons": HORIZONS} | source_state(spark, base, "daily_usage")
     return how(spark, job_dir(spark, "fit_forecasters_pooled", base), params, ["use", "train_windows", "models", *BACKTEST_TABLES], write)

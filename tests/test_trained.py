@@ -10,6 +10,7 @@ from loadcast.columns import MEASURES, STATION_FIELDS, WEATHER
 from loadcast.operators import course, linear
 from loadcast.operators.weather import monthly_weather
 from loadcast.plans import backtest, prepare, trained
+from loadcast.sources.results import write_prediction_parts
 
 START = dt.date(2021, 1, 1)
 USAGE = "meter_id string, day date, received_at timestamp_ntz, " + ", ".join(f"{c} double" for c in MEASURES)
@@ -213,3 +214,11 @@ def test_splits_follow_the_reading_files(spark, tmp_path):
     assert first.count() == 460 and prepare.load_or_prepare_splits(spark, str(tmp_path)).inputFiles() == first.inputFiles()
     write(465)
     assert prepare.load_or_prepare_splits(spark, str(tmp_path)).count() == 465 and first.count() == 460
+
+
+def test_predictions_are_written_where_they_were_made(spark, tmp_path):
+    rows = spark.range(0, 900, numPartitions=3).selectExpr("id", "90 as horizon", "'ridge' as model", "spark_partition_id() as task")
+    written = write_prediction_parts({(90, "ridge"): rows, (365, "ridge"): rows.withColumn("horizon", F.lit(365))}, str(tmp_path / "p"))
+    assert written.groupBy("horizon", "model").count().orderBy("horizon").collect() == [(90, "ridge", 900), (365, "ridge", 900)]
+    files = written.select("horizon", "task", F.input_file_name().alias("file")).distinct()
+    assert files.count() == 6 and files.select("file").distinct().count() == 6  # no row has left its task
