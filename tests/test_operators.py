@@ -220,3 +220,15 @@ def test_latest_versions_is_order_free(spark):
     once = sorted(daily.latest_versions(df).collect())
     twice = sorted(daily.latest_versions(df.union(df).repartition(3)).collect())
     assert once == twice and [r.v for r in once] == [None, 5.0]
+
+
+def plan_of(df):
+    return df._jdf.queryExecution().executedPlan().toString()
+
+
+def test_gap_fill_shuffles_rows_as_they_came(spark):
+    rows = spark.createDataFrame([("a", dt.datetime(2021, 1, 1, 0, m), v, 1.0) for m, v in enumerate([None, 1.0, None])], "k string, at timestamp_ntz, v double, w double")
+    filled = fill.interpolate_time(rows, ["k"], "at", ["v", "w"])
+    shuffled = plan_of(filled).split("REPARTITION_BY_NUM")[1].split("Exchange")[0]
+    assert "struct" not in shuffled  # window inputs are several times as wide as the rows
+    assert [(r.v, r.w) for r in filled.orderBy("at").collect()] == [(1.0, 1.0)] * 3
