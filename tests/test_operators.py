@@ -232,3 +232,22 @@ def test_gap_fill_shuffles_rows_as_they_came(spark):
     shuffled = plan_of(filled).split("REPARTITION_BY_NUM")[1].split("Exchange")[0]
     assert "struct" not in shuffled  # window inputs are several times as wide as the rows
     assert [(r.v, r.w) for r in filled.orderBy("at").collect()] == [(1.0, 1.0)] * 3
+
+
+def test_number_is_parsed_once(spark):
+    df = spark.createDataFrame([("1e999",), ("-1e999",), ("-2.5",), ("2d",), (None,)], "v string")
+    parsed = coerce_numeric(df, ["v"])
+    assert plan_of(parsed).count("RLIKE") == 1
+    assert [r.v for r in parsed.collect()] == [None, None, -2.5, None, None]
+
+
+@pytest.mark.parametrize("job", ["interpolate_time", "fill_forward_backward"])
+def test_gap_fill_jobs_parse_readings_once(spark, tmp_path, job):
+    from loadcast.columns import RAW_TO_CANONICAL
+    from loadcast.plans import readings
+
+    cells = [("a", "1/1/2021", f"0:0{m}:00", *[v] * 7) for m, v in enumerate(["1", "?", "3"])]
+    spark.createDataFrame(cells, ["meter_id", *RAW_TO_CANONICAL]).write.parquet(f"{tmp_path}/meter_readings.parquet")
+    filled = getattr(readings, job)(spark, str(tmp_path))
+    assert "RLIKE" not in plan_of(filled)  # it reads parsed readings, both for the rows and for each day's first and last values
+    assert [r.voltage for r in filled.orderBy("datetime").collect()] == [1, 2 if job == "interpolate_time" else 1, 3]
