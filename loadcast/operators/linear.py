@@ -20,6 +20,7 @@ from pyspark.sql.types import StructType
 
 from loadcast.operators.split import validation_split
 from loadcast.operators.windows import sliding_windows
+from loadcast.session import spread
 
 STEPS_PER_EPOCH = 10
 YEAR = 365.25
@@ -69,7 +70,7 @@ def fit_ridge(train: DataFrame, key: str, day_col: str, value: str, input_len: i
         })
 
     kind = train.schema[key].dataType.simpleString()
-    return train.select(key, day_col, value).groupBy(key).applyInArrow(fit, f"`{key}` {kind}, horizon int, train_windows int, weights array<array<double>>")
+    return spread(train.select(key, day_col, value), key).groupBy(key).applyInArrow(fit, f"`{key}` {kind}, horizon int, train_windows int, weights array<array<double>>")
 
 
 @dataclass
@@ -161,7 +162,7 @@ def fit_shared(train: DataFrame, keys: list[str], day_col: str, value: str, inpu
     tasks. They are read once: the summed moments give the gradient at any
     weights. Also returns each series' number of ``train_windows``.
     """
-    windows = validation_split(sliding_windows(train, keys, day_col, [value], value, input_len, horizon), keys)
+    windows = validation_split(sliding_windows(spread(train, *keys), keys, day_col, [value], value, input_len, horizon), keys)
     rows = windows.select(F.flatten("x").alias("history"), "y", F.unix_date(F.element_at("input_dates", -1)).alias("last_day"), "is_validation")
     moments = _moments(rows, input_len, horizon)
     counts = windows.where("not is_validation").groupBy(*keys).agg(F.count("*").cast("int").alias("train_windows"))
@@ -202,14 +203,14 @@ def forecast_windows(test: DataFrame, models: DataFrame, key: str, day_col: str,
         return pa.concat_tables(parts) if parts else nothing
 
     nothing = to_arrow_schema(StructType.fromDDL(columns)).empty_table()
-    rows = test.select(key, day_col, value, truth, "target_mean", "target_std")
+    rows = spread(test.select(key, day_col, value, truth, "target_mean", "target_std"), key)
     if shared is not None:
         return rows.groupBy(key).applyInArrow(lambda series: forecast(series, shared), columns)
 
     def each(series: pa.Table, own: pa.Table) -> pa.Table:
         return forecast(series, [(m["horizon"], np.array(m["weights"])) for m in own.to_pylist()] if len(series) else [])
 
-    return rows.groupBy(key).cogroup(models.select(key, "horizon", "weights").groupBy(key)).applyInArrow(each, columns)
+    return rows.groupBy(key).cogroup(spread(models.select(key, "horizon", "weights"), key).groupBy(key)).applyInArrow(each, columns)
 
 
 def covariate_errors(series: DataFrame, key: str, day_col: str, value: str, truth: str, sets: dict[str, list[str]], input_len: int, horizons: tuple[int, ...], penalty: float) -> DataFrame:
@@ -249,6 +250,4 @@ def covariate_errors(series: DataFrame, key: str, day_col: str, value: str, trut
 
     used = dict.fromkeys(c for names in sets.values() for c in names)
     rows = series.select(key, day_col, value, truth, "in_train", "in_test", "target_mean", "target_std", *used)
-    # A fixed number of tasks: the series are small but take long, so they mustn't be merged by size.
-    tasks = int(series.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    return rows.repartition(tasks, key).groupBy(key).applyInArrow(measure, columns)
+    return spread(rows, key).groupBy(key).applyInArrow(measure, columns)

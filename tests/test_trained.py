@@ -222,3 +222,10 @@ def test_predictions_are_written_where_they_were_made(spark, tmp_path):
     assert written.groupBy("horizon", "model").count().orderBy("horizon").collect() == [(90, "ridge", 900), (365, "ridge", 900)]
     files = written.select("horizon", "task", F.input_file_name().alias("file")).distinct()
     assert files.count() == 6 and files.select("file").distinct().count() == 6  # no row has left its task
+
+
+def test_few_short_series_are_fitted_by_many_tasks(spark):
+    train = spark.range(400).selectExpr("concat('m', id % 4) as meter_id", "date_add(date'2021-01-01', int(id div 4)) as day", "cast(id % 7 as double) as value")
+    fitted = linear.fit_ridge(train, "meter_id", "day", "value", 10, (5,), 1.0)
+    assert fitted.rdd.getNumPartitions() >= 8
+    assert fitted.count() == 4
