@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from loadcast.llm.common import WORD, maybe_repeated, repeat_filter, spread, stored
@@ -13,14 +13,19 @@ SIMILAR = 0.8  # share of its tokens that a line has in common with its template
 MIN_DOCUMENTS = 3
 
 
+def _masked(text: str) -> Column:
+    """A text with every token that has a digit replaced by one mark."""
+    number = r"[^ \t-\r0-9]*+[0-9][^ \t-\r]*+"
+    return F.when(F.col(text).rlike("[0-9]"), F.regexp_replace(text, number, "<*>")).otherwise(F.col(text))
+
+
 def _lines(docs: DataFrame, id_col: str, text_col: str) -> DataFrame:
-    """Every line with words: its document, place, words with numbers masked, and a hash of its leading tokens."""
+    """Every line with words: its document, place, text, and a hash of its leading tokens, numbers masked."""
     lines = docs.select(F.col(id_col).alias("id"), F.xxhash64(text_col).alias("h"), F.posexplode(F.split(text_col, "\n")).alias("pos", "line"))
-    number = r"[^ \t-\r0-9]*+[0-9][^ \t-\r]*+"
-    masked = F.when(F.col("line").rlike("[0-9]"), F.regexp_replace("line", number, "<*>")).otherwise(F.col("line"))
+    lines = lines.where(F.col("line").rlike(r"[^ \t-\r]"))
     first = F.split(F.concat(F.lit(" "), "line"), WORD, LEADING + 2)  # nothing, the leading tokens, the rest
-    lines = lines.withColumn("line", masked).withColumn("first", first).where("first[1] != ''")
-    return lines.select("id", "h", "pos", "line", F.xxhash64(F.array_remove(F.slice("first", 2, LEADING), "")).alias("lead"))
+    lines = lines.withColumn("first", F.array_join(F.array_remove(F.slice(first, 2, LEADING), ""), " "))
+    return lines.select("id", "h", "pos", "line", F.xxhash64(_masked("first")).alias("lead"))
 
 
 def _rare_places(kinds: DataFrame, min_documents: int) -> DataFrame:
@@ -99,7 +104,7 @@ def drop_recurring_lines(docs: DataFrame, id_col: str = "doc_id", text_col: str
     """
     leads = _lines(docs, id_col, text_col).select(F.col("lead").alias("h"), "id").where("id is not null").distinct()
     shared = maybe_repeated(_lines(docs, id_col, text_col), "lead", stored(repeat_filter(leads), "lines")).where("maybe")
-    tokens = shared.withColumn("tokens", F.array_remove(F.split("line", WORD), ""))
+    tokens = shared.withColumn("line", _masked("line")).withColumn("tokens", F.array_remove(F.split("line", WORD), ""))
     leaf = F.xxhash64(F.size("tokens"), F.slice("tokens", 1, LEADING))
     lines = tokens.select("id", "h", "pos", leaf.alias("leaf"), F.array_join("tokens", " ").alias("line"))
     lines = stored(lines.withColumn("line_hash", F.xxhash64("line")), "lines")

@@ -13,7 +13,7 @@ from loadcast.llm.common import maybe_repeated, repeat_filter
 from loadcast.llm.exact_copies import mark_exact_copies
 from loadcast.llm.graph import connected_components
 from loadcast.llm.near_copies import linked_to, near_copies
-from loadcast.llm.recurring_lines import drop_recurring_lines
+from loadcast.llm.recurring_lines import _lines, drop_recurring_lines
 from loadcast.llm.repeated_passages import remove_repeated_passages
 from loadcast.llm.rolling import column_bytes, slices, word_hashes
 
@@ -149,6 +149,13 @@ def test_templates_with_several_variable_places(spark):
     assert not any(dropped[i] for i in range(400, 800))
 
 
+def test_lines_are_split_into_words_once(spark):
+    docs = spark.createDataFrame([(1, "Total 5 items in the box\n \n12 b")], "doc_id int, text string")
+    lines = _lines(docs, "doc_id", "text")
+    assert lines._jdf.queryExecution().optimizedPlan().toString().count("split(concat(") == 1
+    assert [(r.pos, r.line) for r in lines.collect()] == [(0, "Total 5 items in the box"), (2, "12 b")]
+
+
 def test_blanks_after_a_recurring_line(spark):
     rows = [(1, "Home"), (2, "Home "), (3, "Home\r"), (4, "About us"), (5, "About us\t"), (6, " About us\r")]
     out = drop_recurring_lines(spark.createDataFrame(rows, "doc_id int, text string"))
