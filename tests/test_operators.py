@@ -6,6 +6,7 @@ leakage between keys.
 
 import datetime as dt
 import math
+import random
 
 import pytest
 from pyspark.sql import functions as F
@@ -67,6 +68,33 @@ def series(spark, values, minutes=True):
     return spark.createDataFrame(rows, "meter_id string, datetime timestamp_ntz, v double")
 
 
+def test_fills_find_the_nearest_known_values_among_repeated_times(spark):
+    draw = random.Random(5)
+    start = dt.datetime(2020, 1, 1, 23)
+    rows = [(i, "a", start + dt.timedelta(minutes=draw.randrange(150)), *[draw.choice([None, float(draw.randrange(9))]) if draw.random() < 0.5 else float(i % 7) for _ in "vw"]) for i in range(260)]
+    df = spark.createDataFrame(rows, "i int, meter_id string, datetime timestamp_ntz, v double, w double")
+    linear = {r.i: r for r in fill.interpolate_time(df, ["meter_id"], "datetime", ["v", "w"]).collect()}
+    carried = {r.i: r for r in fill.fill_forward_backward(df, ["meter_id"], "datetime", ["v", "w"]).collect()}
+    assert len(linear) == len(carried) == len(rows)
+    for place, name in ((3, "v"), (4, "w")):
+        known = [(r[2], r[place]) for r in rows if r[place] is not None]
+        for r in rows:
+            before, after = max((k for k in known if k[0] <= r[2]), default=None), min((k for k in known if k[0] >= r[2]), default=None)
+            last, line = (before or after)[1], (before or after)[1]
+            if before and after and before[0] < after[0]:
+                line += (after[1] - before[1]) * ((r[2] - before[0]) / (after[0] - before[0]))
+            assert carried[r[0]][name] == (last if r[place] is None else r[place])
+            assert linear[r[0]][name] == pytest.approx(line if r[place] is None else r[place])
+
+
+def test_fills_pass_complete_rows_on_without_moving_them(spark):
+    df = series(spark, [(0, None), (1, 1), (2, 5)]).withColumn("note", F.lit("x"))
+    for operator in (fill.interpolate_time, fill.fill_forward_backward):
+        plan = operator(df, ["meter_id"], "datetime", ["v"])._jdf.queryExecution().optimizedPlan()
+        assert plan.nodeName() == "Union"
+        assert not any(step in plan.children().head().toString() for step in ("Repartition", "Window", "Join"))
+
+
 def test_interpolate_time_and_fill_forward_backward(spark):
     df = series(spark, [(0, None), (1, 1), (2, None), (5, 9), (6, None)])
     got = sorted((r.meter_id, r.datetime, r.v) for r in fill.interpolate_time(df, ["meter_id"], "datetime", ["v"]).collect())
