@@ -51,26 +51,35 @@ def solve_ridge(values: np.ndarray, input_len: int, horizon: int, penalty: float
     return np.linalg.solve(equations, inputs.T @ windows[:, input_len:])
 
 
-def fit_ridge(train: DataFrame, key: str, day_col: str, value: str, input_len: int, horizons: tuple[int, ...], penalty: float) -> DataFrame:
+TEST_COLUMNS = "test_days array<date>, test_values array<double>, test_truths array<double>, target_mean double, target_std double"
+
+
+def fit_ridge(series: DataFrame, key: str, day_col: str, value: str, input_len: int, horizons: tuple[int, ...], penalty: float, truth: str | None = None) -> DataFrame:
     """``key``, ``horizon``, ``train_windows`` and ``weights`` of each series and horizon with training windows.
 
     ``value`` is scaled and never null. Each series is fitted by one task; daily
     series are short. The penalty spares the intercept.
+
+    With ``truth``, ``series`` also has ``in_train``, ``in_test``, ``target_mean``
+    and ``target_std``. Only its training days are fitted, and each model keeps
+    the test days (``TEST_COLUMNS``), for ``forecast_own_windows``.
     """
+    kind = series.schema[key].dataType.simpleString()
+    columns = f"`{key}` {kind}, horizon int, train_windows int, weights array<array<double>>" + (f", {TEST_COLUMNS}" if truth else "")
+    schema = to_arrow_schema(StructType.fromDDL(columns))
 
-    def fit(series: pa.Table) -> pa.Table:
-        values = series.sort_by(day_col)[value].to_numpy().astype(float)
+    def fit(rows: pa.Table) -> pa.Table:
+        rows = rows.sort_by(day_col)
+        train, kept = rows, {}
+        if truth:
+            train, test = rows.filter(rows["in_train"]), rows.filter(rows["in_test"])
+            kept = {"test_days": test[day_col].to_pylist(), "test_values": test[value].to_pylist(), "test_truths": test[truth].to_pylist()} | {c: rows[c][0].as_py() for c in ("target_mean", "target_std")}
+        values = train[value].to_numpy().astype(float)
         fitted = [(h, solve_ridge(values, input_len, h, penalty)) for h in horizons]
-        fitted = [(h, w) for h, w in fitted if w is not None]
-        return pa.table({
-            key: pa.array([series[key][0].as_py()] * len(fitted), series.schema.field(key).type),
-            "horizon": pa.array([h for h, _ in fitted], pa.int32()),
-            "train_windows": pa.array([len(values) - input_len - h + 1 for h, _ in fitted], pa.int32()),
-            "weights": pa.array([w.tolist() for _, w in fitted], pa.list_(pa.list_(pa.float64()))),
-        })
+        return pa.Table.from_pylist([{key: rows[key][0].as_py(), "horizon": h, "train_windows": len(values) - input_len - h + 1, "weights": w.tolist()} | kept for h, w in fitted if w is not None], schema)
 
-    kind = train.schema[key].dataType.simpleString()
-    return spread(train.select(key, day_col, value), key).groupBy(key).applyInArrow(fit, f"`{key}` {kind}, horizon int, train_windows int, weights array<array<double>>")
+    used = [truth, "in_train", "in_test", "target_mean", "target_std"] if truth else []
+    return spread(series.select(key, day_col, value, *used), key).groupBy(key).applyInArrow(fit, columns)
 
 
 @dataclass
@@ -169,48 +178,70 @@ def fit_shared(train: DataFrame, keys: list[str], day_col: str, value: str, inpu
     return descend(moments[False], moments[True], epochs, patience, min_delta), counts
 
 
+def _forecast_columns(table: DataFrame, key: str) -> str:
+    return f"`{key}` {table.schema[key].dataType.simpleString()}, horizon int, sample_index int, forecast_dates array<date>, y array<double>, prediction array<double>"
+
+
+def _forecasts(name: pa.Scalar, horizon: int, weights: np.ndarray, days: np.ndarray, values: np.ndarray, truths: np.ndarray, mean: float, std: float, input_len: int, schema: pa.Schema) -> pa.Table:
+    """Forecasts of every window of one series, whose ``days`` are numbers since 1970, by one model."""
+    n = max(0, len(values) - input_len - horizon + 1)
+    if n == 0:
+        return schema.empty_table()
+    history = np.lib.stride_tricks.sliding_window_view(values, input_len)[:n]
+    inputs = window_inputs(history, days[input_len - 1 :][:n])[:, : len(weights)]
+    found = inputs @ weights * std + mean
+    ahead = np.arange(n)[:, None] + input_len + np.arange(horizon)
+    ends = pa.array(np.arange(n + 1) * horizon, pa.int32())
+    y = truths[ahead].ravel()
+    columns = [
+        pa.array([name.as_py()] * n, name.type), pa.array(np.full(n, horizon), pa.int32()), pa.array(np.arange(n), pa.int32()),
+        pa.ListArray.from_arrays(ends, pa.array(days[ahead].ravel()).cast(pa.date32())),
+        pa.ListArray.from_arrays(ends, pa.array(y, mask=np.isnan(y))), pa.ListArray.from_arrays(ends, pa.array(found.ravel()))]
+    return pa.table(columns, names=schema.names)
+
+
 def forecast_windows(test: DataFrame, models: DataFrame, key: str, day_col: str, value: str, truth: str, input_len: int) -> DataFrame:
-    """Forecast every window of each series with its own ``models``, in original units.
+    """Forecast every window of each series with the few ``models`` that all series share, in original units.
 
     ``test`` also has ``target_mean`` and ``target_std``, by which ``value`` was
-    scaled. ``models`` has ``weights`` by ``horizon``; if it lacks ``key``, its
-    few models are for all series. Returns ``key``, ``horizon``,
-    ``sample_index``, ``forecast_dates``, ``y`` (the truth as given) and
-    ``prediction``.
+    scaled. ``models`` has ``weights`` by ``horizon``. Returns ``key``,
+    ``horizon``, ``sample_index``, ``forecast_dates``, ``y`` (the truth as
+    given) and ``prediction``.
     """
-    shared = None if key in models.columns else [(r["horizon"], np.array(r["weights"])) for r in models.select("horizon", "weights").collect()]
-    kind = test.schema[key].dataType.simpleString()
-    columns = f"`{key}` {kind}, horizon int, sample_index int, forecast_dates array<date>, y array<double>, prediction array<double>"
+    shared = [(r["horizon"], np.array(r["weights"])) for r in models.select("horizon", "weights").collect()]
+    columns = _forecast_columns(test, key)
+    schema = to_arrow_schema(StructType.fromDDL(columns))
 
-    def forecast(series: pa.Table, own: list[tuple[int, np.ndarray]]) -> pa.Table:
+    def forecast(series: pa.Table) -> pa.Table:
         series = series.sort_by(day_col)
         values, truths, days = series[value].to_numpy().astype(float), series[truth].to_numpy().astype(float), series[day_col].combine_chunks().cast(pa.int32()).to_numpy()
-        parts = []
-        for horizon, weights in own:
-            n = len(values) - input_len - horizon + 1
-            if n < 1:
-                continue
-            history = np.lib.stride_tricks.sliding_window_view(values, input_len)[:n]
-            inputs = window_inputs(history, days[input_len - 1 :][:n])[:, : len(weights)]
-            found = inputs @ weights * series["target_std"][0].as_py() + series["target_mean"][0].as_py()
-            ahead = np.arange(n)[:, None] + input_len + np.arange(horizon)
-            ends = pa.array(np.arange(n + 1) * horizon, pa.int32())
-            y = truths[ahead].ravel()
-            parts.append(pa.table({
-                key: pa.array([series[key][0].as_py()] * n, series.schema.field(key).type), "horizon": pa.array(np.full(n, horizon), pa.int32()), "sample_index": pa.array(np.arange(n), pa.int32()),
-                "forecast_dates": pa.ListArray.from_arrays(ends, pa.array(days[ahead].ravel()).cast(pa.date32())),
-                "y": pa.ListArray.from_arrays(ends, pa.array(y, mask=np.isnan(y))), "prediction": pa.ListArray.from_arrays(ends, pa.array(found.ravel()))}))
-        return pa.concat_tables(parts) if parts else nothing
-
-    nothing = to_arrow_schema(StructType.fromDDL(columns)).empty_table()
+        mean, std = series["target_mean"][0].as_py(), series["target_std"][0].as_py()
+        return pa.concat_tables([schema.empty_table(), *(_forecasts(series[key][0], h, w, days, values, truths, mean, std, input_len, schema) for h, w in shared)])
+
     rows = spread(test.select(key, day_col, value, truth, "target_mean", "target_std"), key)
-    if shared is not None:
-        return rows.groupBy(key).applyInArrow(lambda series: forecast(series, shared), columns)
+    return rows.groupBy(key).applyInArrow(forecast, columns)
+
 
-    def each(series: pa.Table, own: pa.Table) -> pa.Table:
-        return forecast(series, [(m["horizon"], np.array(m["weights"])) for m in own.to_pylist()] if len(series) else [])
+def forecast_own_windows(models: DataFrame, key: str, input_len: int) -> DataFrame:
+    """Forecast the test windows that each series' own models keep (see ``fit_ridge``); returns what ``forecast_windows`` does.
 
-    return rows.groupBy(key).cogroup(spread(models.select(key, "horizon", "weights"), key).groupBy(key)).applyInArrow(each, columns)
+    Weights are far larger than the days they forecast, so each model is applied
+    where it is read, and nothing is shuffled.
+    """
+    columns = _forecast_columns(models, key)
+    schema = to_arrow_schema(StructType.fromDDL(columns))
+
+    def forecast(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for i in range(len(batch)):
+                model = {c: batch[c][i] for c in batch.schema.names}
+                weights = model["weights"].values
+                days, values, truths = (model[c].values for c in ("test_days", "test_values", "test_truths"))
+                yield from _forecasts(
+                    model[key], model["horizon"].as_py(), weights.flatten().to_numpy(zero_copy_only=False).reshape(len(weights), -1), days.cast(pa.int32()).to_numpy(zero_copy_only=False), values.to_numpy(zero_copy_only=False),
+                    truths.to_numpy(zero_copy_only=False).astype(float), model["target_mean"].as_py(), model["target_std"].as_py(), input_len, schema).to_batches()
+
+    return models.select(key, "horizon", "weights", "test_days", "test_values", "test_truths", "target_mean", "target_std").mapInArrow(forecast, columns)
 
 
 def covariate_errors(series: DataFrame, key: str, day_col: str, value: str, truth: str, sets: dict[str, list[str]], input_len: int, horizons: tuple[int, ...], penalty: float) -> DataFrame:

@@ -41,13 +41,16 @@ def scaled_use(daily: DataFrame, filled: DataFrame) -> DataFrame:
     return rows.withColumn("value", F.coalesce((F.col("value") - F.col("target_mean")) / F.col("target_std"), F.lit(0.0)))
 
 
-def _scored(use: DataFrame, models: DataFrame, model: str) -> DataFrame:
-    windows = linear.forecast_windows(use.where("in_test"), models, METER, "day", "value", "truth", INPUT_DAYS)
+def _flat(windows: DataFrame, model: str) -> DataFrame:
     return flatten_predictions(windows.withColumn("model", F.lit(model)), [METER, "horizon", "model"]).withColumn("seed", F.lit(0))
 
 
-def _scored_parts(use: DataFrame, models: DataFrame, model: str) -> dict[tuple[int, str], DataFrame]:
-    return {(h, model): _scored(use, models.where(F.col("horizon") == h), model) for h in HORIZONS}
+def _scored_ridge(models: DataFrame) -> DataFrame:
+    return _flat(linear.forecast_own_windows(models, METER, INPUT_DAYS), "ridge")
+
+
+def _scored_pooled(use: DataFrame, models: DataFrame) -> DataFrame:
+    return _flat(linear.forecast_windows(use.where("in_test"), models, METER, "day", "value", "truth", INPUT_DAYS), "pooled_linear")
 
 
 def ridge_use(spark: SparkSession, base: str) -> DataFrame:
@@ -63,31 +66,42 @@ def pooled_use(spark: SparkSession, base: str) -> DataFrame:
     return scaled_use(daily, daily.withColumn(TARGET, F.last(TARGET, ignorenulls=True).over(so_far)))
 
 
-def ridge_runs(spark: SparkSession, base: str, how: Callable[..., str] = build_once) -> str:
-    """Folder with a ridge regression for each meter and horizon (``models``) and its backtest."""
+def ridge_models(spark: SparkSession, base: str, how: Callable[..., str] = build_once) -> str:
+    """Folder with a ridge regression for each meter and horizon (``models``), each with the test days it is to forecast."""
     settings = {"penalty": RIDGE_PENALTY, "input_days": INPUT_DAYS, "test_days": TEST_DAYS}
 
     def write(out: str) -> None:
         use = write_table(ridge_use(spark, base), scratch_dir(spark, "scaled-use"))
-        fitted = linear.fit_ridge(use.where("in_train"), METER, "day", "value", INPUT_DAYS, HORIZONS, RIDGE_PENALTY)
+        fitted = linear.fit_ridge(use, METER, "day", "value", INPUT_DAYS, HORIZONS, RIDGE_PENALTY, "truth")
         fitted = fitted.withColumns({"model": F.lit("ridge"), "seed": F.lit(0), "settings": F.lit(json.dumps(settings)), "history": F.lit(None), "best_epoch": F.lit(None), "best_val_loss": F.lit(None)})
-        models = write_table(fitted.to(StructType.fromDDL(MODEL_SCHEMA)), f"{out}/models")
-        write_runs(_scored_parts(use, models, "ridge"), out)
+        write_table(fitted.to(StructType.fromDDL(f"{MODEL_SCHEMA}, {linear.TEST_COLUMNS}")), f"{out}/models")
 
     params = settings | {"horizons": HORIZONS} | source_state(spark, base, "daily_usage")
-    return how(spark, job_dir(spark, "backtest_ridge", base), params, ["models", *BACKTEST_TABLES], write)
+    return how(spark, job_dir(spark, "ridge_models", base), params, ["models"], write)
+
+
+def _backtest(spark: SparkSession, base: str, job: str, models: str, how: Callable[..., str], score: Callable[[int], DataFrame], model: str) -> str:
+    """Folder with the backtest of the forecasters in the folder ``models``; ``score`` gives the predictions of a horizon."""
+    return how(spark, job_dir(spark, job, base), {"models": models}, BACKTEST_TABLES, lambda out: write_runs({(h, model): score(h) for h in HORIZONS}, out))
+
+
+def ridge_runs(spark: SparkSession, base: str, how: Callable[..., str] = build_once) -> str:
+    """Folder with the backtest of the ridge regressions."""
+    folder = ridge_models(spark, base, how)
+    models = spark.read.parquet(f"{folder}/models")
+    return _backtest(spark, base, "backtest_ridge", folder, how, lambda h: _scored_ridge(models.where(F.col("horizon") == h)), "ridge")
 
 
 def backtest_ridge(spark: SparkSession, base: str) -> DataFrame:
     """Fit a ridge regression on each meter's own history and backtest it at horizons 90 and 365."""
     out = ridge_runs(spark, base, build)
-    fitted = spark.read.parquet(f"{out}/models").select(METER, "horizon", "train_windows")
+    fitted = spark.read.parquet(f"{ridge_models(spark, base)}/models").select(METER, "horizon", "train_windows")
     runs = spark.read.parquet(f"{out}/metrics").select(METER, "horizon", "windows", "cells", "mse", "mae")
     return fitted.join(runs, [METER, "horizon"]).select(*RUN_COLUMNS)
 
 
-def pooled_runs(spark: SparkSession, base: str, how: Callable[..., str] = build_once) -> str:
-    """Folder with one forecaster per horizon for all meters (``models``), its training windows per meter, and its backtest."""
+def pooled_models(spark: SparkSession, base: str, how: Callable[..., str] = build_once) -> str:
+    """Folder with one forecaster per horizon for all meters (``models``), the scaled ``use`` they learn from and forecast, and their training windows per meter."""
     settings = {"epochs": EPOCHS, "patience": PATIENCE, "min_delta": MIN_DELTA, "input_days": INPUT_DAYS, "test_days": TEST_DAYS}
 
     def write(out: str) -> None:
@@ -99,17 +113,23 @@ def pooled_runs(spark: SparkSession, base: str, how: Callable[..., str] = build_
             counts = windows if counts is None else counts.unionByName(windows)
             rows.append((None, "pooled_linear", horizon, 0, json.dumps(settings), None, model.weights.tolist(), model.history, model.best_epoch, model.best_loss))
         write_table(counts, f"{out}/train_windows")
-        models = write_table(spark.createDataFrame(rows, MODEL_SCHEMA), f"{out}/models")
-        write_runs(_scored_parts(use, models.drop(METER), "pooled_linear"), out)
+        write_table(spark.createDataFrame(rows, MODEL_SCHEMA), f"{out}/models")
 
     params = settings | {"horizons": HORIZONS} | source_state(spark, base, "daily_usage")
-    return how(spark, job_dir(spark, "fit_forecasters_pooled", base), params, ["use", "train_windows", "models", *BACKTEST_TABLES], write)
+    return how(spark, job_dir(spark, "pooled_models", base), params, ["use", "train_windows", "models"], write)
+
+
+def pooled_runs(spark: SparkSession, base: str, how: Callable[..., str] = build_once) -> str:
+    """Folder with the backtest of the forecasters for all meters."""
+    folder = pooled_models(spark, base, how)
+    use, models = (spark.read.parquet(f"{folder}/{t}") for t in ("use", "models"))
+    return _backtest(spark, base, "fit_forecasters_pooled", folder, how, lambda h: _scored_pooled(use, models.where(F.col("horizon") == h)), "pooled_linear")
 
 
 def fit_forecasters_pooled(spark: SparkSession, base: str) -> DataFrame:
     """Train one forecaster per horizon on the windows of all meters together, and backtest it on every meter."""
     out = pooled_runs(spark, base, build)
-    counts = spark.read.parquet(f"{out}/train_windows")
+    counts = spark.read.parquet(f"{pooled_models(spark, base)}/train_windows")
     runs = spark.read.parquet(f"{out}/metrics").select(METER, "horizon", "windows", "cells", "mse", "mae")
     return runs.join(counts, [METER, "horizon"], "left").withColumn("train_windows", F.coalesce("train_windows", F.lit(0))).select(*RUN_COLUMNS)
 
@@ -119,15 +139,19 @@ def model_table(spark: SparkSession, base: str) -> DataFrame:
 
     A forecaster for all meters has no ``meter_id``. What isn't trained yet is trained first.
     """
-    ridge, pooled = (spark.read.parquet(f"{runs(spark, base)}/models") for runs in (ridge_runs, pooled_runs))
+    columns = StructType.fromDDL(MODEL_SCHEMA).names
+    ridge, pooled = (spark.read.parquet(f"{models(spark, base)}/models").select(*columns) for models in (ridge_models, pooled_models))
     return ridge.unionByName(pooled)
 
 
 def score_forecasters(spark: SparkSession, base: str) -> DataFrame:
-    """Predictions of every forecaster in the model table for all test windows, in original units."""
-    models = model_table(spark, base)
-    ridge = _scored(ridge_use(spark, base), models.where("model = 'ridge'"), "ridge")
-    return ridge.unionByName(_scored(pooled_use(spark, base), models.where("model = 'pooled_linear'").drop(METER), "pooled_linear"))
+    """Predictions of every forecaster in the model table for all test windows, in original units.
+
+    The scaled test days are those stored with the forecasters, which are always of the reads as they are now.
+    """
+    own, shared = ridge_models(spark, base), pooled_models(spark, base)
+    ridge = _scored_ridge(spark.read.parquet(f"{own}/models"))
+    return ridge.unionByName(_scored_pooled(spark.read.parquet(f"{shared}/use"), spark.read.parquet(f"{shared}/models")))
 
 
 def scaled_weather(use: DataFrame, site_monthly: DataFrame, lag_months: int, prefix: str) -> DataFrame:

@@ -229,3 +229,16 @@ def test_few_short_series_are_fitted_by_many_tasks(spark):
     fitted = linear.fit_ridge(train, "meter_id", "day", "value", 10, (5,), 1.0)
     assert fitted.rdd.getNumPartitions() >= 8
     assert fitted.count() == 4
+
+
+def test_weights_are_not_shuffled_when_applied(spark, folder):
+    models = spark.read.parquet(f"{trained.ridge_models(spark, folder)}/models")
+    forecasts = linear.forecast_own_windows(models, "meter_id", 90)
+    assert "Exchange" not in forecasts._jdf.queryExecution().executedPlan().toString()
+    assert {tuple(r) for r in forecasts.groupBy("meter_id", "horizon").count().collect()} == {("m1", 90, 276), ("m2", 90, 276), ("m1", 365, 1), ("m2", 365, 1)}
+
+
+def test_model_table_is_filled_without_a_backtest(spark, tmp_path, monkeypatch):
+    write_usage(spark, str(tmp_path), {1: 860})
+    monkeypatch.setattr(trained, "write_runs", lambda *_: pytest.fail("backtested"))
+    assert trained.model_table(spark, str(tmp_path)).count() == 4
