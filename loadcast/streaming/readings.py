@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from loadcast.columns import AVERAGED, MEASURES, METER
+from loadcast.functions.parsing import parse_reading_time
 from loadcast.operators import readings as ops
 from loadcast.sources.text import READING_SCHEMA
 
@@ -31,7 +32,7 @@ def reading_stream(spark: SparkSession, landing: str, files_per_batch: int | Non
 def parse_stream(raw: DataFrame) -> DataFrame:
     """Canonical names, parsed timestamp (null when it does not parse), coerced measures, day."""
     df = ops.canonical_columns(raw)
-    df = df.withColumn("datetime", ops.parse_reading_time(F.col("date_raw"), F.col("time_raw")))
+    df = df.withColumn("datetime", parse_reading_time(F.col("date_raw"), F.col("time_raw")))
     df = ops.coerce_numeric(df)
     return ops.day_bucket(df)
 

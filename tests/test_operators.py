@@ -262,6 +262,14 @@ def test_gap_fill_shuffles_rows_as_they_came(spark):
     assert [(r.v, r.w) for r in filled.orderBy("at").collect()] == [(1.0, 1.0)] * 3
 
 
+def test_times_are_checked_once(spark):
+    days = ["1/1/2021", "28/02/0000", "29/2/2020", "29/2/2021", "31/4/2021", "31/12/9999", "0/1/2021", "1/13/2021", "1/1/21", None]
+    df = spark.createDataFrame([(d, t) for d in days for t in ("0:00:00", "23:59:59", "24:00:00", None)], "date_raw string, time_raw string")
+    parsed = parse_timestamps(df)
+    assert "RLIKE" not in plan_of(parsed).split("Filter")[0]  # the form is checked where rows are dropped, not again for the rows that stay
+    assert sorted(str(r.datetime) for r in parsed.select(F.col("datetime").cast("string")).collect()) == [f"{d} {t}" for d in ("0000-02-28", "2020-02-29", "2021-01-01", "9999-12-31") for t in ("00:00:00", "23:59:59")]
+
+
 def test_number_is_parsed_once(spark):
     df = spark.createDataFrame([("1e999",), ("-1e999",), ("-2.5",), ("2d",), (None,)], "v string")
     parsed = coerce_numeric(df, ["v"])
